@@ -83,12 +83,23 @@ def decode_change_events(log: DataFrame) -> DataFrame:
     )
 
 
+def first_entity_text(value: Column) -> Column:
+    """The first member's element, base64-decoded to UTF-8 text; null when
+    the envelope, the member list or the element does not decode."""
+    v = J.parse(value.cast("string"))
+    element = J.string(v, "zSetEntries[0].element")
+    return base64_text(element)
+
+
 def entities(log: DataFrame) -> DataFrame:
     """Decoded entities that parse as JSON objects: record id, timestamp,
-    ``entity`` text and ``e`` (its VARIANT)."""
-    d = decode_envelope(F.col("value"))
-    out = log.select(*RECORD_ID, "timestamp", d["entity"].alias("entity"))
-    out = out.withColumn("e", J.parse("entity"))
+    ``entity`` text and ``e`` (its VARIANT).
+
+    Each step is its own projection behind a null filter, which keeps the
+    generated code of every stage small.
+    """
+    out = log.select(*RECORD_ID, "timestamp", first_entity_text(F.col("value")).alias("entity"))
+    out = out.filter(F.col("entity").isNotNull()).withColumn("e", J.parse("entity"))
     return out.filter(J.is_object(F.col("entity"), F.col("e")))
 
 

@@ -62,7 +62,7 @@ def kind(v: str | Column, name: str | None = None) -> Column:
 def present(v: str | Column, name: str) -> Column:
     """The member exists and is not JSON null."""
     node = F.variant_get(_c(v), _path(name), "variant")
-    return node.isNotNull() & (F.schema_of_variant(node) != "VOID")
+    return node.isNotNull() & ~F.is_variant_null(node)
 
 
 def as_text(v: str | Column, name: str) -> Column:
@@ -71,23 +71,29 @@ def as_text(v: str | Column, name: str) -> Column:
     return F.when(present(v, name), F.try_variant_get(_c(v), _path(name), "string"))
 
 
+def _schema(v: str | Column, name: str) -> Column:
+    return F.schema_of_variant(F.variant_get(_c(v), _path(name), "variant"))
+
+
 def string(v: str | Column, name: str) -> Column:
     """A string member; null when absent or of another JSON type."""
-    return F.when(kind(v, name) == "string", F.try_variant_get(_c(v), _path(name), "string"))
+    return F.when(_schema(v, name) == "STRING", F.try_variant_get(_c(v), _path(name), "string"))
 
 
 def integer(v: str | Column, name: str, dtype: str = "bigint") -> Column:
     """A JSON integer member; null when absent, fractional or not a number."""
-    return F.when(kind(v, name) == "integer", F.try_variant_get(_c(v), _path(name), dtype))
+    is_int = _schema(v, name).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$")
+    return F.when(is_int, F.try_variant_get(_c(v), _path(name), dtype))
 
 
 def number(v: str | Column, name: str, dtype: str = "double") -> Column:
     """Any JSON number member as ``dtype``; a quoted number gives null."""
-    return F.when(kind(v, name).isin("integer", "number"), F.try_variant_get(_c(v), _path(name), dtype))
+    is_num = _schema(v, name).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$")
+    return F.when(is_num, F.try_variant_get(_c(v), _path(name), dtype))
 
 
 def boolean(v: str | Column, name: str) -> Column:
-    return F.when(kind(v, name) == "boolean", F.try_variant_get(_c(v), _path(name), "boolean"))
+    return F.when(_schema(v, name) == "BOOLEAN", F.try_variant_get(_c(v), _path(name), "boolean"))
 
 
 def shape(text: str | Column, parsed: str | Column) -> Column:

@@ -3,7 +3,7 @@
 Every query gets its own checkpoint folder, which holds the source progress,
 the state store and the commit log, so a restarted query resumes where it
 stopped. Folders live under the session's ``spark.checkpoint.dir``, a folder
-shared by the whole cluster; jobs never fall back to a machine-local path.
+shared by the whole cluster.
 """
 
 from __future__ import annotations
