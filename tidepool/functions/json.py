@@ -123,3 +123,10 @@ def _shape_type(node: Column) -> Column:
         .when(schema.startswith("ARRAY"), "array")
         .otherwise("number")
     )
+
+
+def member(v: str | Column, name: str) -> Column:
+    """A member as VARIANT, keeping its JSON type; SQL null when absent or
+    JSON null, so ``to_json`` of a struct of members leaves it out."""
+    node = F.variant_get(_c(v), _path(name), "variant")
+    return F.when(node.isNotNull() & ~F.is_variant_null(node), node)
