@@ -114,3 +114,21 @@ def current_window(windowed: DataFrame, key: str | list[str], cols: list[str]) -
     picked = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("window_start")).alias("__r")
     keys = [key] if isinstance(key, str) else key
     return windowed.groupBy(*keys).agg(picked).select(*keys, "__r.*")
+
+
+def running_max_before(df: DataFrame, part: list[str], order: str, value: str, bucket: Column, name: str) -> DataFrame:
+    """For each row, the largest ``value`` among earlier rows (by ``order``)
+    of its partition ``part``; null for the first.
+
+    Same bucketed prefix as ``running_total``: bucket maxima carry the
+    earlier buckets, a window inside each (part, bucket) the rest, and
+    ``bucket`` must rise with ``order``.
+    """
+    b = df.withColumn("__b", bucket)
+    maxima = b.groupBy(*part, "__b").agg(F.max(value).alias("__bm"))
+    earlier = Window.partitionBy(*part).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.withColumn("__prev", F.max("__bm").over(earlier)).drop("__bm")
+    inside = Window.partitionBy(*part, "__b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = b.withColumn("__inner", F.max(value).over(inside))
+    out = rows.join(carried, [*part, "__b"], "inner")
+    return out.withColumn(name, F.greatest("__prev", "__inner")).drop("__b", "__prev", "__inner")
