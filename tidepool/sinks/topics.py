@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.sources.log import LOG_SCHEMA
 from tidepool.streaming.runner import start_to_files
 
 DEFAULT_PARTITIONS = 4
@@ -69,7 +70,7 @@ def publish(df: DataFrame, path: str, topic: str | Column, checkpoint: str | Non
 
 def read_published(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
     """Read an offline topic folder back as ``key, value`` text (and topic)."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(LOG_SCHEMA).parquet(path)
     if topic is not None:
         df = df.filter(F.col("topic") == topic)
     return df.select(
