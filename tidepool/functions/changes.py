@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
-from tidepool.sources.log import RECORD_ID
+from tidepool.sources.log import RECORD_ID, filter_materialized
 
 CHANGE_TOPIC = "redis-server"
 
@@ -95,12 +95,13 @@ def entities(log: DataFrame) -> DataFrame:
     """Decoded entities that parse as JSON objects: record id, timestamp,
     ``entity`` text and ``e`` (its VARIANT).
 
-    Each step is its own projection behind a null filter, which keeps the
-    generated code of every stage small.
+    Each step is its own projection and the filter goes through
+    ``filter_materialized``, so the envelope and the entity are each parsed
+    once per record.
     """
     out = log.select(*RECORD_ID, "timestamp", first_entity_text(F.col("value")).alias("entity"))
-    out = out.filter(F.col("entity").isNotNull()).withColumn("e", J.parse("entity"))
-    return out.filter(J.is_object(F.col("entity"), F.col("e")))
+    out = out.select("*", J.parse("entity").alias("e"))
+    return filter_materialized(out, F.col("entity").isNotNull() & J.is_object(F.col("entity"), F.col("e")))
 
 
 def entity_type(e: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
-from tidepool.sources.log import RECORD_ID, of_topic, of_topics
+from tidepool.sources.log import RECORD_ID, filter_materialized, of_topic, of_topics
 
 
 def json_records(log: DataFrame, topic: str | list[str] | None = None, objects_only: bool = True) -> DataFrame:
@@ -24,9 +24,10 @@ def json_records(log: DataFrame, topic: str | list[str] | None = None, objects_o
         "timestamp",
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
-    ).withColumn("v", J.parse("value"))
+    )
+    out = out.select("*", J.parse("value").alias("v"))
     if objects_only:
-        out = out.filter(J.is_object(F.col("value"), F.col("v")))
+        out = filter_materialized(out, J.is_object(F.col("value"), F.col("v")))
     return out
 
 

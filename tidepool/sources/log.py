@@ -21,10 +21,12 @@ from pyspark.sql.types import (
     BinaryType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 LOG_SCHEMA = StructType(
@@ -100,13 +102,34 @@ def matching_topics(log: DataFrame, pattern: str) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies of a record are identical, so which copy survives does not matter.
-    Apply it after narrowing the columns: the shuffle then moves only the
-    decoded fields, and map-side partial aggregation drops most copies before
-    the exchange. The key is the record id, so no value of the payload can
-    make one task hot.
+    Copies of a record are identical, and every column a job derives from a
+    record is a deterministic function of it, so de-duplicating whole rows
+    equals de-duplicating by record id. Whole-row ``distinct`` runs as a hash
+    aggregate with map-side partial aggregation (copies mostly vanish before
+    the exchange), where ``dropDuplicates`` on the id would keep the other
+    columns in a slower sort-based ``first`` aggregate. Apply it after
+    narrowing the columns, so only the decoded fields are shuffled; the key
+    is the record id, so no payload value can make one task hot. Streams
+    keep seen ids in state, so they de-duplicate by the id alone (the
+    narrowest state key), as do rows with columns that cannot be grouped.
     """
-    return df.dropDuplicates(RECORD_ID)
+    groupable = all(not isinstance(f.dataType, (VariantType, MapType)) for f in df.schema.fields)
+    return df.distinct() if groupable and not df.isStreaming else df.dropDuplicates(RECORD_ID)
+
+
+def filter_materialized(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that earlier projections computed, evaluating them
+    once.
+
+    Catalyst pushes an ordinary filter below the projections it reads from
+    and substitutes each referenced column by its whole expression, so a
+    filter on a decoded payload would decode it again for every condition
+    (and grow the generated code past what the JIT compiles). Passing the
+    rows through a one-element ``inline`` generator keeps the projection
+    below it, computed once per row; later filters stop at the generator.
+    """
+    packed = F.array(F.struct(*[F.col(c) for c in df.columns], condition.alias("__keep")))
+    return df.select(F.inline(F.filter(packed, lambda r: r["__keep"]))).drop("__keep")
 
 
 def text(col: str | Column) -> Column:
