@@ -14,6 +14,7 @@ from tidepool.functions import changes as C
 from tidepool.functions import json as J
 from tidepool.functions.columns import month_form_utc, utc_day
 from tidepool.operators.aggregates import latest_by_key
+from tidepool.operators.joins import find_unmatched
 from tidepool.operators.maintenance import decrypt_with_keys, encrypt_by_subject
 from tidepool.operators.records import json_records, sql_over_view
 from tidepool.operators.windows import running_total
@@ -373,3 +374,36 @@ FROM ({Q.json_objects('broker_log', DEPOSITS)}) d
 LEFT JOIN (SELECT DISTINCT subject FROM subject_keys) k ON {Q.text('accountNumber', 'd.v')} = k.subject
 WHERE {Q.present('accountNumber', 'd.v')}
 """
+
+
+def orphan_atm_withdrawals(log: DataFrame) -> DataFrame:
+    """ATM withdrawal records whose transaction id matches no bank
+    withdrawal (null ids included), for reconciliation."""
+    w = json_records(log, WITHDRAWALS).select(J.integer("v", "transactionId").alias("transactionId"))
+    w = w.filter(F.col("transactionId").isNotNull())
+    a = json_records(log, ATM_WITHDRAWALS)
+    a = distinct_records(
+        a.select(
+            *RECORD_ID,
+            J.integer("v", "transactionId").alias("transactionId"),
+            J.string("v", "transactionDate").alias("transactionDate"),
+            J.string("v", "atmLocation").alias("atmLocation"),
+        )
+    )
+    return find_unmatched(a, w, "transactionId").select(
+        "topic", "partition", "offset", "transactionId", "transactionDate", "atmLocation"
+    )
+
+
+def orphan_atm_withdrawals_job(spark: SparkSession, tables: str) -> DataFrame:
+    return orphan_atm_withdrawals(load_log(spark, tables, "broker_log"))
+
+
+ORPHAN_ATM_WITHDRAWALS_SQL = f"""
+SELECT topic, "partition", "offset", {Q.integer('transactionId')} AS transactionId,
+       {Q.string('transactionDate')} AS transactionDate, {Q.string('atmLocation')} AS atmLocation
+FROM ({Q.json_objects('broker_log', ATM_WITHDRAWALS)}) a
+WHERE {Q.integer('transactionId')} IS NULL OR {Q.integer('transactionId')} NOT IN (
+  SELECT {Q.integer('transactionId')} FROM ({Q.json_objects('broker_log', WITHDRAWALS)})
+  WHERE {Q.integer('transactionId')} IS NOT NULL)
+"""

@@ -176,3 +176,30 @@ RISK_BY_BIRTH_YEAR_SQL = f"""
 SELECT c.email, c.birthYear, r.customer, r.score
 FROM ({CUSTOMER_BIRTH_YEARS_SQL}) c JOIN ({RISK_SCORES_SQL}) r ON c.email = r.customer
 """
+
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
+
+RISK_BY_BIRTH_YEAR_DAILY_SQL = f"""
+WITH c AS (
+  SELECT email, birthYear FROM (
+    SELECT json_extract_string(entity, '$.email') AS email,
+           split_part(json_extract_string(entity, '$.birthDay'), '-', 1) AS birthYear,
+           row_number() OVER (PARTITION BY json_extract_string(entity, '$.email')
+                              ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM ({CUSTOMER_ENTITIES_SQL}) WHERE coalesce(json_type(entity, '$.email'), 'NULL') <> 'NULL'
+  ) WHERE rn = 1
+), r AS (
+  SELECT customer, score,
+         CASE WHEN regexp_matches(riskDate, '{_ISO_INSTANT}') THEN TRY_CAST(riskDate AS TIMESTAMPTZ) END AS rt
+  FROM (
+    SELECT DISTINCT ON (topic, "partition", "offset") try(decode(value)) AS v FROM broker_log WHERE topic = 'risk-events'
+  ), LATERAL (SELECT json_extract_string(v, '$.customer') AS customer,
+                     CASE WHEN json_type(v, '$.score') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+                          THEN CAST(json_extract(v, '$.score') AS DOUBLE) END AS score,
+                     json_extract_string(v, '$.riskDate') AS riskDate)
+  WHERE json_valid(v) AND json_type(v) = 'OBJECT' AND coalesce(json_type(v, '$.customer'), 'NULL') <> 'NULL'
+)
+SELECT c.birthYear, CAST(timezone('UTC', r.rt) AS DATE) AS risk_day, count(*) AS events,
+       count(DISTINCT r.customer) AS customers, avg(r.score) AS avg_score
+FROM r JOIN c ON r.customer = c.email WHERE r.rt IS NOT NULL GROUP BY ALL
+"""

@@ -613,3 +613,53 @@ ROUTE_ENTRIES_BY_STATION_SQL = f"""
 SELECT 'transit.station.entries.' || {_slug_sql(Q.text('station_name'))} AS topic, k AS key, v AS value
 FROM ({Q.json_objects('transit_log', TURNSTILE)}) WHERE {Q.present('station_name')}
 """
+
+
+def day_type(day: Column) -> Column:
+    """Ridership day type of a date: weekday, saturday or sunday_holiday."""
+    wd = F.weekday(day)
+    return F.when(wd < 5, "weekday").when(wd == 5, "saturday").otherwise("sunday_holiday")
+
+
+def ridership_gap(log: DataFrame, seed: DataFrame, curve: DataFrame) -> DataFrame:
+    """Observed entries per 5-minute step next to the expected ones, per
+    station, day type and hour.
+
+    observed_per_step is the station's entries in that hour over all days of
+    that type seen in the turnstile topic (days without entries count as
+    zero), divided by the 12 steps of an hour; ratio is observed over
+    expected, null when nothing is expected.
+    """
+    e = turnstile_entries(log).select("station_id", utc_day("timestamp").alias("day"), utc_hour("timestamp").alias("hour"))
+    e = e.withColumn("day_type", day_type(F.col("day")))
+    days = e.groupBy("day_type").agg(F.count_distinct("day").alias("days"))
+    observed = e.groupBy("station_id", "day_type", "hour").agg(F.count(F.lit(1)).alias("entries"))
+    observed = observed.join(days, "day_type", "inner").withColumn(
+        "observed_per_step", F.col("entries") / F.col("days") / F.lit(STEPS_PER_HOUR)
+    )
+    expected = expected_ridership(seed, curve)
+    j = expected.join(observed, ["station_id", "day_type", "hour"], "left")
+    obs = F.coalesce(F.col("observed_per_step"), F.lit(0.0))
+    return j.select(
+        "station_id", "day_type", "hour", "expected_entries", obs.alias("observed_per_step"),
+        F.when(F.col("expected_entries") > 0, obs / F.col("expected_entries")).alias("ratio"),
+    )
+
+
+def ridership_gap_job(spark: SparkSession, tables: str) -> DataFrame:
+    return ridership_gap(load_log(spark, tables, "transit_log"), load(spark, tables, "ridership_seed"),
+                         load(spark, tables, "ridership_curve"))
+
+
+RIDERSHIP_GAP_SQL = f"""
+WITH e AS (SELECT station_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+                  CAST(hour(timezone('UTC', "timestamp")) AS INTEGER) AS hour FROM ({_TURNSTILE}) WHERE station_id IS NOT NULL),
+t AS (SELECT *, CASE WHEN isodow(day) <= 5 THEN 'weekday' WHEN isodow(day) = 6 THEN 'saturday' ELSE 'sunday_holiday' END AS day_type FROM e),
+d AS (SELECT day_type, count(DISTINCT day) AS days FROM t GROUP BY day_type),
+o AS (SELECT t.station_id, t.day_type, t.hour, count(*) / any_value(d.days) / 12.0 AS observed_per_step
+      FROM t JOIN d USING (day_type) GROUP BY ALL),
+x AS ({EXPECTED_RIDERSHIP_SQL})
+SELECT x.station_id, x.day_type, x.hour, x.expected_entries, coalesce(o.observed_per_step, 0.0) AS observed_per_step,
+       CASE WHEN x.expected_entries > 0 THEN coalesce(o.observed_per_step, 0.0) / x.expected_entries END AS ratio
+FROM x LEFT JOIN o ON x.station_id = o.station_id AND x.day_type = o.day_type AND x.hour = o.hour
+"""
