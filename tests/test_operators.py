@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import T0, at, log_df
 from tidepool.operators.aggregates import approx_distinct
 from tidepool.operators.maintenance import compact, retain
-from tidepool.operators.windows import hopping, running_max_before, running_total, sessions, trailing_window
+from tidepool.operators.windows import hopping, running_max_before, running_total, sessions, sessions_bucketed, trailing_window
 from tidepool.plans import logs, purchases, transit
 
 
@@ -160,3 +160,30 @@ def test_late_purchases_are_dropped_per_partition(spark):
     rows = [p(0, 1, 200), p(0, 2, 130), p(0, 3, 141), p(1, 1, 130)]
     got = {(r["window_start"].hour, r["purchases"], r["dropped"]) for r in purchases.late_purchase_windows(log_df(spark, rows)).collect()}
     assert got == {(3, 1, 0), (2, 2, 1)}
+
+
+def test_bucketed_sessions_match_a_sequential_pass(spark):
+    rng = random.Random(21)
+    events = []
+    for n in range(600):
+        user = rng.choice(["a", "b", "c"])
+        minutes = rng.choice([rng.randrange(0, 3 * 24 * 60), 24 * 60 - 10, 24 * 60 + 20, 24 * 60 + 50, 2 * 24 * 60 - 1])
+        events.append((user, T0 + timedelta(minutes=minutes), rng.choice(["/x", "/y", None])))
+    events += [("d", T0 + timedelta(minutes=m), "/z") for m in range(0, 4 * 24 * 60, 29)]
+    df = spark.createDataFrame(events, "k string, ts timestamp, uri string")
+    got = sorted((r["k"], r["session_start"], r["session_end"], r["events"], r["distinct_values"])
+                 for r in sessions_bucketed(df, ["k"], "ts", "30 minutes", distinct_of="uri").collect())
+    expected = []
+    for user in sorted({e[0] for e in events}):
+        times = sorted(((t, u) for k, t, u in events if k == user), key=lambda e: e[0])
+        groups, cur = [], [times[0]]
+        for t, u in times[1:]:
+            if t - cur[-1][0] > timedelta(minutes=30):
+                groups.append(cur)
+                cur = []
+            cur.append((t, u))
+        groups.append(cur)
+        for g in groups:
+            start, end = g[0][0].replace(tzinfo=None), g[-1][0].replace(tzinfo=None) + timedelta(minutes=30)
+            expected.append((user, start, end, len(g), len({u for _, u in g if u is not None})))
+    assert got == sorted(expected)

@@ -132,3 +132,54 @@ def running_max_before(df: DataFrame, part: list[str], order: str, value: str, b
     rows = b.withColumn("__inner", F.max(value).over(inside))
     out = rows.join(carried, [*part, "__b"], "inner")
     return out.withColumn(name, F.greatest("__prev", "__inner")).drop("__b", "__prev", "__inner")
+
+
+def sessions_bucketed(df: DataFrame, keys: list[str], ts: str, gap: str, distinct_of: str | None = None,
+                      bucket: str = "1 day") -> DataFrame:
+    """Per key, sessions split by more than ``gap`` of silence, without
+    sorting all events of a key in one task.
+
+    Sessions are first built inside each (key, time bucket) with
+    ``session_window``. Only the first session of a bucket can continue the
+    last session of the previous non-empty bucket of its key, so chaining
+    runs over two rows per (key, bucket): each bucket's last session takes
+    the start of the chain it belongs to, carried forward with a window over
+    the key's buckets. Returns ``session_start``, ``session_end`` (last event
+    plus ``gap``), ``events`` and, with ``distinct_of``, ``distinct_values``.
+    """
+    gap_us = duration_micros(gap)
+    b_us = duration_micros(bucket)
+    t = F.unix_micros(F.col(ts))
+    rows = df.withColumn("__b", F.floor(t / F.lit(b_us)))
+    aggs = [F.min(ts).alias("__s"), F.max(ts).alias("__l"), F.count(F.lit(1)).alias("__n")]
+    if distinct_of:
+        aggs.append(F.collect_set(distinct_of).alias("__v"))
+    part = rows.groupBy(*keys, "__b", F.session_window(ts, gap)).agg(*aggs).drop("session_window")
+
+    ends = part.groupBy(*keys, "__b").agg(
+        F.min("__s").alias("__fs"), F.max_by("__l", "__s").alias("__fl"),
+        F.max("__s").alias("__ls"), F.max("__l").alias("__ll"), F.count(F.lit(1)).alias("__k"),
+    )
+    w = Window.partitionBy(*keys).orderBy("__b")
+    prev_last = F.lag("__ll").over(w)
+    ends = ends.withColumn(
+        "__link", prev_last.isNotNull() & (F.unix_micros("__fs") - F.unix_micros(prev_last) <= F.lit(gap_us))
+    )
+    known = F.when(F.col("__k") > 1, F.col("__ls")).when(~F.col("__link"), F.col("__fs"))
+    ends = ends.withColumn("__anchor", known)
+    ends = ends.withColumn("__root_last", F.last("__anchor", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ends = ends.withColumn(
+        "__root_first", F.when(F.col("__link"), F.lag("__root_last").over(w)).otherwise(F.col("__fs"))
+    ).select(*keys, "__b", "__fs", "__ls", "__root_first", "__root_last")
+
+    tagged = part.join(ends, [*keys, "__b"], "inner").withColumn(
+        "__root",
+        F.when(F.col("__s") == F.col("__fs"), F.col("__root_first"))
+        .when(F.col("__s") == F.col("__ls"), F.col("__root_last"))
+        .otherwise(F.col("__s")),
+    )
+    final = [F.min("__s").alias("session_start"), (F.max("__l") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
+             F.sum("__n").alias("events")]
+    if distinct_of:
+        final.append(F.size(F.array_distinct(F.flatten(F.collect_list("__v")))).cast("bigint").alias("distinct_values"))
+    return tagged.groupBy(*keys, "__root").agg(*final).drop("__root")
