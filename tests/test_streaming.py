@@ -133,3 +133,24 @@ def test_user_changelog_rebuilds_the_table(spark):
     rebuilt = rebuild_table(spark, changelog, "username", deleted="deleted")
     assert [(r["username"], r["email"]) for r in rebuilt.collect()] == [("ana", "a2@example.org")]
     assert [tuple(r) for r in purchases.user_table(log_df(spark, rows)).collect()] == [("ana", "a2@example.org", None, None)]
+
+
+def test_streaming_running_total_equals_batch(spark):
+    """Three micro-batches of in-order events give the batch running sums."""
+    from tidepool.operators.windows import running_total
+    from tidepool.streaming.state import running_total_stream
+
+    folder = tempfile.mkdtemp(prefix="tidepool-rt-")
+    schema = "acct string, t long, amount double"
+    rows = [(a, t, float(t % 7 - 3)) for t in range(60) for a in ("x", "y") if (t + len(a)) % 3]
+    for part, chunk in enumerate((rows[:20], rows[20:45], rows[45:])):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in")
+    out = tempfile.mkdtemp(prefix="tidepool-rt-out-")
+    q = (running_total_stream(stream, "acct", ["t"], "amount", "balance").writeStream.format("parquet")
+         .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start(f"{out}/t"))
+    run_available(q)
+    got = {(r["acct"], r["t"]): r["balance"] for r in spark.read.parquet(f"{out}/t").collect()}
+    batch = running_total(spark.createDataFrame(rows, schema), "acct", ["t"], "amount", F.floor(F.col("t") / 10), "balance")
+    want = {(r["acct"], r["t"]): r["balance"] for r in batch.collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)

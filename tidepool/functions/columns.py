@@ -37,6 +37,17 @@ def epoch_millis(col: str | Column) -> Column:
     return F.timestamp_millis(_c(col).cast("bigint"))
 
 
+def json_fields(col: str | Column, schema: str) -> Column:
+    """JSON text to a struct under ``schema``, permissively: unreadable text
+    or absent fields give nulls."""
+    return F.from_json(_c(col).cast("string"), schema)
+
+
+def round_and_clamp(col: str | Column, low, high) -> Column:
+    """Round half to even, then bound to ``[low, high]``."""
+    return clamp(round_half_even(col), low, high)
+
+
 def event_time(col: str | Column) -> Column:
     """Any of the time notations of the topics to a timestamp: ISO-8601
     instants, the month form read as UTC, or epoch milliseconds as digits."""

@@ -107,3 +107,15 @@ def approx_distinct(col: str | Column, lg_k: int = 14) -> Column:
     costs no more memory than a small one.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def sort_rows(df: DataFrame, cols: list, tie_break: list[str]) -> DataFrame:
+    """Order rows by ``cols`` and then by unique ``tie_break`` columns, so the
+    order is total and repeatable."""
+    return df.orderBy(*cols, *tie_break)
+
+
+def preview(df: DataFrame, n: int, order: list | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order`` when given (a top-n per task, then
+    one merge of ``n`` rows per task)."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -4,7 +4,8 @@ All joins here are equi-joins, so Spark plans them as hash or sort-merge
 joins on the key; with adaptive execution on, a side that turns out small at
 run time is broadcast and a skewed key's partitions are split. Nothing is
 broadcast on a guess: ``broadcast_small`` is only for inputs whose size is
-fixed by construction (a station list, an hourly curve).
+bounded independently of the data (a station list, one row per topic
+partition).
 """
 
 from __future__ import annotations
@@ -63,7 +64,9 @@ def find_unmatched(left: DataFrame, right: DataFrame, key: str | list[str]) -> D
 
 
 def broadcast_small(df: DataFrame) -> DataFrame:
-    """Broadcast an input whose size is fixed by construction."""
+    """Broadcast an input whose size is bounded independently of the data:
+    a fixed table (stations, an hourly curve) or one row per configured
+    topic partition or consumer group."""
     return F.broadcast(df)
 
 
@@ -97,3 +100,14 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, event_ts: str,
         & (v["valid_to"].isNull() | (events[event_ts] < v["valid_to"]))
     )
     return events.join(v, cond, how).drop("__vkey", "valid_from", "valid_to")
+
+
+def join_tables(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Inner, left or full outer join of two keyed tables (snapshots of
+    latest-value tables), on the key."""
+    return left.join(right, key, {"full": "full_outer"}.get(how, how))
+
+
+def enrich_left(stream: DataFrame, table: DataFrame, key: str | list[str]) -> DataFrame:
+    """Stream-to-table join keeping events without a table row."""
+    return stream.join(table, key, "left")

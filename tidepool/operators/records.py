@@ -95,3 +95,50 @@ def apply_processors(df: DataFrame, *fns) -> DataFrame:
     for fn in fns:
         df = df.transform(fn)
     return df
+
+
+def typed_values(log: DataFrame, schema: str, fmt: str = "json", options: dict | None = None) -> DataFrame:
+    """Declare typed columns over a topic's values: ``json`` (``from_json``,
+    permissive), ``csv`` (``from_csv``) or ``avro`` (``from_avro``, which
+    needs Spark's Avro package; ``schema`` is then the Avro schema JSON).
+    Keeps the record id and timestamp."""
+    opts = options or {}
+    value = F.col("value").cast("string")
+    if fmt == "json":
+        parsed = F.from_json(value, schema, opts)
+    elif fmt == "csv":
+        parsed = F.from_csv(value, schema, opts)
+    elif fmt == "avro":
+        from pyspark.sql.avro.functions import from_avro
+
+        parsed = from_avro(F.col("value"), schema, opts)
+    else:
+        raise ValueError(f"unknown format {fmt}")
+    return log.select(*RECORD_ID, "timestamp", F.col("key").cast("string").alias("key"), parsed.alias("r")).select(
+        *RECORD_ID, "timestamp", "key", "r.*"
+    )
+
+
+def transcode(log: DataFrame, schema: str, src: str = "json", dst: str = "csv", dst_schema: str | None = None) -> DataFrame:
+    """Rewrite a topic's values from one format to another, keeping keys:
+    decode with ``typed_values``, encode with ``to_json``, ``to_csv`` or
+    ``to_avro``."""
+    typed = typed_values(log, schema, src)
+    cols = [c for c in typed.columns if c not in (*RECORD_ID, "timestamp", "key")]
+    row = F.struct(*[F.col(c) for c in cols])
+    if dst == "json":
+        value = F.to_json(row)
+    elif dst == "csv":
+        value = F.to_csv(row)
+    elif dst == "avro":
+        from pyspark.sql.avro.functions import to_avro
+
+        value = to_avro(row, dst_schema) if dst_schema else to_avro(row)
+    else:
+        raise ValueError(f"unknown format {dst}")
+    return typed.select(*RECORD_ID, "key", value.alias("value"))
+
+
+def sanitize(df: DataFrame, drop: list[str], key: str) -> DataFrame:
+    """Drop personal fields and re-key the rows by ``key``."""
+    return rekey(df.drop(*drop), F.col(key))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidepool.functions import changes as C
 from tidepool.functions import json as J
 from tidepool.functions.columns import epoch_millis, event_time, seconds_between
+from tidepool.operators.joins import broadcast_small
 from tidepool.operators.maintenance import compact, dedupe, retain
 from tidepool.operators.records import json_records, merge_streams
 from tidepool.plans import _sql as Q
@@ -72,13 +73,16 @@ def resume_from_commits(logs: list[DataFrame], commits: DataFrame, group: str) -
     each partition; partitions without a commit start from the earliest.
 
     The group's topic list is small (one name per subscribed topic), so it is
-    collected and pushed into the log scans as ``topic IN (...)``.
+    collected and pushed into the log scans as ``topic IN (...)``. The
+    positions have one row per partition the group reads, a bound set by the
+    topics' configuration, and are broadcast: a shuffle join on (topic,
+    partition) would send each whole partition to one task.
     """
     mine = latest_commits(commits.filter(F.col("group_id") == group))
     topics = [r["topic"] for r in mine.select("topic").distinct().collect()]
     recs = merge_streams(*[of_topics(lg, topics).select(*LOG_COLUMNS) for lg in logs])
     pos = mine.select("topic", "partition", F.col("committed_offset").alias("__pos"))
-    j = recs.join(pos, ["topic", "partition"], "left")
+    j = recs.join(broadcast_small(pos), ["topic", "partition"], "left")
     kept = j.filter(F.col("__pos").isNull() | (F.col("offset") >= F.col("__pos")))
     return distinct_records(kept.select(*LOG_COLUMNS)).select(*LOG_COLUMNS)
 
@@ -91,7 +95,9 @@ def consumer_lag(logs: list[DataFrame], commits: DataFrame, offsets_per_bucket:
     Offsets are not dense, so lag counts records. Counting is bucketed:
     per-bucket record counts (a partial aggregate) cover the buckets above a
     commit, and only the records of the commit's own bucket are compared one
-    by one, so a partition's records are never gathered in one task.
+    by one, so a partition's records are never gathered in one task. The
+    commits have one row per group and partition (a bound set by
+    configuration, not by the data) and are broadcast to the record scan.
     """
     recs = distinct_records(merge_streams(*[lg.select(*RECORD_ID) for lg in logs]))
     recs = recs.withColumn("__b", F.floor(F.col("offset") / F.lit(offsets_per_bucket)))
@@ -105,7 +111,7 @@ def consumer_lag(logs: list[DataFrame], commits: DataFrame, offsets_per_bucket:
         .agg(F.sum("__n").alias("__above"))
     )
     inside = (
-        recs.join(cur.withColumnRenamed("__cb", "__b"), ["topic", "partition", "__b"], "inner")
+        recs.join(broadcast_small(cur.withColumnRenamed("__cb", "__b")), ["topic", "partition", "__b"], "inner")
         .filter(F.col("offset") >= F.col("committed_offset"))
         .groupBy("group_id", "topic", "partition")
         .agg(F.count(F.lit(1)).alias("__inside"))

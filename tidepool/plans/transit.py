@@ -13,19 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidepool.functions import json as J
 from tidepool.functions.columns import first_true_label, humanize, lookup_label, slugify, utc_day, utc_hour, weekday
 from tidepool.operators.aggregates import latest_by_key
-from tidepool.operators.joins import keep_known
+from tidepool.operators.joins import broadcast_small, keep_known
 from tidepool.operators.records import json_records
 from tidepool.plans import _sql as Q
 from tidepool.sinks.topics import as_log_records, keyed_json, publish, read_published
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
 from tidepool.sources.log import RECORD_ID, distinct_records, matching_topics, of_topic, stream_log
 from tidepool.streaming.runner import new_run_dir, run_available, start_foreach_batch
-from tidepool.streaming.tables import changelog_writer, rebuild_table
+from tidepool.streaming.tables import changelog_writer, materialize, rebuild_table
 from tidepool.tables import load, load_log, table_path
 
 ARRIVALS = r"^transit\.station\.arrivals\..+"
@@ -111,7 +110,7 @@ def train_positions(log: DataFrame, stations: DataFrame) -> DataFrame:
     )
     slots = latest_by_key(clears.unionByName(fills), ["line", "station_id", "direction"], F.col("o"),
                           ["train_id", "train_status"])
-    known = keep_known(slots, stations.select("station_id", "line"), ["station_id", "line"])
+    known = keep_known(slots, broadcast_small(stations.select("station_id", "line")), ["station_id", "line"])
     return known.select("line", "station_id", "direction", "train_id", "train_status")
 
 
@@ -209,7 +208,7 @@ def route_neighbors(stops: DataFrame) -> DataFrame:
 
 def keep_known_arrivals(log: DataFrame, stops: DataFrame) -> DataFrame:
     arr = arrival_records(log).filter(F.col("station_id").isNotNull())
-    kept = keep_known(arr, stops.select("station_id"), "station_id")
+    kept = keep_known(arr, broadcast_small(stops.select("station_id")), "station_id")
     return kept.select("topic", "partition", "offset", "station_id", "train_id", "line")
 
 
@@ -417,15 +416,7 @@ def materialize_turnstile_counts(spark: SparkSession, transit: DataFrame, path:
     """Create the persistent count table at ``path`` unless it exists, and
     read it back. An existing table is left alone and no second writer is
     started."""
-    try:
-        spark.read.parquet(f"{path}/changelog")
-        exists = True
-    except AnalysisException:
-        exists = False
-    if not exists:
-        counts = turnstile_summary(transit)
-        run_available(start_foreach_batch(counts, changelog_writer(f"{path}/changelog"), f"{path}/checkpoint", mode="update"))
-    return rebuild_table(spark, f"{path}/changelog", "station_id")
+    return materialize(spark, turnstile_summary(transit), path, key="station_id")
 
 
 def materialize_turnstile_counts_job(spark: SparkSession, tables: str) -> DataFrame:

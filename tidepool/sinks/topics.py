@@ -89,3 +89,18 @@ def write_kafka_stream(df: DataFrame, servers: str, topic: str | None, checkpoin
     if topic is not None:
         writer = writer.option("topic", topic)
     return writer.start()
+
+
+def write_routed(df: DataFrame, path: str, topic_col: str = "topic", checkpoint: str | None = None):
+    """Publish ``key, value`` rows each to the topic named in its own
+    ``topic_col`` (one folder per topic offline; Kafka reads the column)."""
+    records = as_log_records(df, F.col(topic_col))
+    if df.isStreaming:
+        return start_to_files(records, path, checkpoint, partition_by=["topic"])
+    records.write.mode("append").partitionBy("topic").parquet(path)
+    return None
+
+
+def write_console(df: DataFrame, truncate: bool = False, rows: int = 20):
+    """Print each micro-batch of a stream (for watching a job by hand)."""
+    return df.writeStream.format("console").option("truncate", truncate).option("numRows", rows).start()

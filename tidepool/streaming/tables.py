@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from tidepool.streaming.runner import run_available, start_foreach_batch, start_to_files
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet") -> None:
@@ -83,3 +86,26 @@ def latest_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Batch helper: each key's row greatest by ``order``."""
     w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def materialize(spark: SparkSession, stream: DataFrame, path: str, key: str | list[str] | None = None) -> DataFrame:
+    """Create a persistent table from ``stream`` unless it already exists,
+    then read it. Without ``key`` rows are appended (a table of events);
+    with ``key`` the stream is an update-mode aggregate kept as a changelog
+    and read back as its current rows. An existing table is left alone and
+    no second writer is started."""
+    if key is None:
+        if not table_exists(spark, f"{path}/table"):
+            run_available(start_to_files(stream, f"{path}/table", f"{path}/checkpoint"))
+        return spark.read.schema(stream.schema).parquet(f"{path}/table")
+    if not table_exists(spark, f"{path}/changelog"):
+        run_available(start_foreach_batch(stream, changelog_writer(f"{path}/changelog"), f"{path}/checkpoint", mode="update"))
+    return rebuild_table(spark, f"{path}/changelog", key)
