@@ -9,26 +9,24 @@ from tidepool.functions import json as J
 from tidepool.sources.log import RECORD_ID, filter_materialized, of_topic, of_topics
 
 
-def json_records(log: DataFrame, topic: str | list[str] | None = None, objects_only: bool = True) -> DataFrame:
+def json_records(log: DataFrame, topic: str | list[str] | None = None, objects_only: bool = True,
+                 with_key: bool = False, with_value: bool = False) -> DataFrame:
     """Records of ``topic`` with their value parsed once.
 
-    Returns the record id, ``timestamp``, ``key`` text, ``value`` text and
-    ``v``, the VARIANT of the value. With ``objects_only`` records whose value
-    is null or not a JSON object are dropped. Select the members you need from
-    ``v`` and then de-duplicate, so only narrow rows are shuffled.
+    Returns the record id, ``timestamp`` and ``v``, the VARIANT of the value,
+    plus ``key`` and ``value`` text when asked for (so scans read key bytes
+    only for jobs that use them). With ``objects_only`` records whose value
+    is null or not a JSON object are dropped. Select the members you need
+    from ``v`` and then de-duplicate, so only narrow rows are shuffled.
     """
     if topic is not None:
         log = of_topic(log, topic) if isinstance(topic, str) else of_topics(log, topic)
-    out = log.select(
-        *RECORD_ID,
-        "timestamp",
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-    )
+    extra = [F.col("key").cast("string").alias("key")] if with_key else []
+    out = log.select(*RECORD_ID, "timestamp", *extra, F.col("value").cast("string").alias("value"))
     out = out.select("*", J.parse("value").alias("v"))
     if objects_only:
         out = filter_materialized(out, J.is_object(F.col("value"), F.col("v")))
-    return out
+    return out if with_value else out.drop("value")
 
 
 def decode_key_value(log: DataFrame, key_as: str = "key", value_as: str = "value") -> DataFrame:

@@ -195,7 +195,7 @@ def daily_account_flows(log: DataFrame) -> DataFrame:
 
 def deposit_payloads(log: DataFrame) -> DataFrame:
     """Deposit records with a non-null account and their raw value text."""
-    recs = json_records(log, DEPOSITS).filter(J.present("v", "accountNumber"))
+    recs = json_records(log, DEPOSITS, with_value=True).filter(J.present("v", "accountNumber"))
     return distinct_records(recs.select(*RECORD_ID, J.as_text("v", "accountNumber").alias("accountNumber"), "value"))
 
 

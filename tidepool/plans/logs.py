@@ -138,7 +138,7 @@ def schema_drift(log: DataFrame) -> DataFrame:
 def normalized_event_times(broker_log: DataFrame, transit_log: DataFrame) -> DataFrame:
     """The event time each record carries, in one timestamp type, and how
     far the record time trails it."""
-    recs = json_records(broker_log, list(TIME_MEMBERS), objects_only=False)
+    recs = json_records(broker_log, list(TIME_MEMBERS), objects_only=False, with_value=True)
     member = None
     for topic, name in TIME_MEMBERS.items():
         pick = J.as_text("v", name)

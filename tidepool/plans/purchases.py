@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
-from tidepool.functions.columns import utc_day
 from tidepool.operators.aggregates import first_by_key, histogram, list_values, top_k
 from tidepool.operators.records import json_records
 from tidepool.operators.windows import current_window, running_max_before, tumbling
@@ -89,12 +88,17 @@ def late_purchase_windows(log: DataFrame, allowed: str = "1 hour", offsets_per_b
     partition, the per-partition event-time watermark. The running maximum
     is a bucketed prefix over offsets, so no task reads a whole partition.
     """
-    everything = distinct_records(of_topic(log, PURCHASES).select(*RECORD_ID, "timestamp"))
+    recs = json_records(log, PURCHASES, objects_only=False)
+    is_obj = F.col("v").isNotNull() & (F.schema_of_variant("v").startswith("OBJECT"))
+    everything = distinct_records(recs.select(
+        *RECORD_ID, "timestamp",
+        F.when(is_obj, J.as_text("v", "currency")).alias("currency"),
+        F.when(is_obj, J.integer("v", "amount")).alias("amount"),
+    ))
     seen = running_max_before(everything, ["topic", "partition"], "offset", "timestamp",
                               F.floor(F.col("offset") / F.lit(offsets_per_bucket)), "__seen")
     is_late = F.coalesce(F.col("__seen") - F.expr(f"INTERVAL {allowed}") > F.col("timestamp"), F.lit(False))
-    late = seen.select(*RECORD_ID, is_late.alias("late"))
-    rows = _priced(log).join(late, RECORD_ID, "inner")
+    rows = seen.filter(F.col("currency").isNotNull() & F.col("amount").isNotNull()).withColumn("late", is_late)
     kept = tumbling(rows.filter(~F.col("late")), ["currency"], "timestamp", "1 hour",
                     [F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount_total")])
     dropped = tumbling(rows.filter(F.col("late")), ["currency"], "timestamp", "1 hour",

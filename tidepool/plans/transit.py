@@ -22,7 +22,7 @@ from tidepool.operators.records import json_records
 from tidepool.plans import _sql as Q
 from tidepool.sinks.topics import as_log_records, keyed_json, publish, read_published
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
-from tidepool.sources.log import RECORD_ID, distinct_records, matching_topics, of_topic, stream_log
+from tidepool.sources.log import RECORD_ID, distinct_records, matching_topics, stream_log
 from tidepool.streaming.runner import new_run_dir, run_available, start_foreach_batch
 from tidepool.streaming.tables import changelog_writer, materialize, rebuild_table
 from tidepool.tables import load, load_log, table_path
@@ -254,7 +254,7 @@ def busiest_stations(counts: DataFrame, stations: DataFrame, k: int = 10) -> Dat
 def validate_transit_records(log: DataFrame) -> DataFrame:
     """Each transit record labelled ``valid`` or by its first defect:
     ``malformed``, ``missing_field``, ``wrong_type`` or ``bad_enum``."""
-    recs = json_records(log, objects_only=False)
+    recs = json_records(log, objects_only=False, with_value=True)
     v = F.col("v")
     kind = (
         F.when(F.col("topic").startswith(ARRIVALS_PREFIX), "arrival")
@@ -310,7 +310,7 @@ def _any(conds: list[Column]) -> Column:
 
 def route_entries_by_station(log: DataFrame) -> DataFrame:
     """Turnstile entries with the per-station topic named after the station."""
-    recs = json_records(log, TURNSTILE).filter(J.present("v", "station_name"))
+    recs = json_records(log, TURNSTILE, with_key=True, with_value=True).filter(J.present("v", "station_name"))
     out = recs.select(
         *RECORD_ID,
         F.concat(F.lit("transit.station.entries."), slugify(J.as_text("v", "station_name"))).alias("topic_out"),
