@@ -204,7 +204,7 @@ def forget_subjects(spark: SparkSession, log: DataFrame, keys: DataFrame, store:
     ``store`` (no plain value is written), then read them back with the key
     table. Deleting an account's keys makes its rows unreadable."""
     enc = encrypt_by_subject(deposit_payloads(log), keys, "accountNumber", "value")
-    enc.write.mode("overwrite").parquet(store)
+    enc.write.parquet(store)
     back = decrypt_with_keys(spark.read.parquet(store), keys)
     return back.select("topic", "partition", "offset", "accountNumber", "readable", "value")
 

@@ -179,7 +179,7 @@ def write_entity_tables(typed: DataFrame, path: str) -> None:
     e = J.parse("entity")
     for kind, cols in ENTITY_COLUMNS.items():
         rows = typed.filter(F.col("entity_type") == kind).select(*RECORD_ID, *[J.as_text(e, c).alias(c) for c in cols])
-        rows.write.mode("overwrite").parquet(f"{path}/{kind}")
+        rows.write.parquet(f"{path}/{kind}")
 
 
 # ---- jobs over a folder of tables -------------------------------------------------
@@ -193,7 +193,7 @@ def read_topic_records_job(spark: SparkSession, tables: str, topic: str = "check
 
 def dedupe_records_job(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "dedupe_records")
-    dedupe(load_log(spark, tables, "broker_log")).write.mode("overwrite").parquet(f"{run}/table")
+    dedupe(load_log(spark, tables, "broker_log")).write.parquet(f"{run}/table")
     return spark.read.parquet(f"{run}/table")
 
 
@@ -217,7 +217,7 @@ def consumer_lag_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def compact_topic_job(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "compact_topic")
-    compact(load_log(spark, tables, "broker_log")).write.mode("overwrite").parquet(f"{run}/table")
+    compact(load_log(spark, tables, "broker_log")).write.parquet(f"{run}/table")
     return spark.read.parquet(f"{run}/table")
 
 
@@ -241,7 +241,7 @@ def split_entities_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write one typed table per entity type and return the record types."""
     run = new_run_dir(spark, "split_entities")
     typed = split_entities(load_log(spark, tables, "change_log"))
-    typed.write.mode("overwrite").parquet(f"{run}/typed")
+    typed.write.parquet(f"{run}/typed")
     typed = spark.read.parquet(f"{run}/typed")
     write_entity_tables(typed, f"{run}/entities")
     return typed.select("topic", "partition", "offset", "entity_type")

@@ -356,10 +356,24 @@ def current_weather_job(spark: SparkSession, tables: str) -> DataFrame:
     return current_weather(load_log(spark, tables, "transit_log"))
 
 
+def save_snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a table snapshot and read it back, cutting the lineage there."""
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def status_board_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Save the station, position, count and weather tables as snapshots in
+    the shared folder, then combine the snapshots into the board. Each
+    refresh writes new snapshots, and a lost executor recomputes only from
+    the last snapshot it needs."""
+    run = new_run_dir(spark, "status_board")
     log = load_log(spark, tables, "transit_log")
-    stations = station_table(load(spark, tables, "stops"))
-    return status_board(stations, train_positions(log, stations), turnstile_summary(log), current_weather(log))
+    stations = save_snapshot(spark, station_table(load(spark, tables, "stops")), f"{run}/stations")
+    positions = save_snapshot(spark, train_positions(log, stations), f"{run}/positions")
+    counts = save_snapshot(spark, turnstile_summary(log), f"{run}/counts")
+    weather = save_snapshot(spark, current_weather(log), f"{run}/weather")
+    return status_board(stations, positions, counts, weather)
 
 
 def expected_ridership_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -395,12 +409,12 @@ def validate_transit_records_job(spark: SparkSession, tables: str) -> DataFrame:
     typed rows, and return every record's status."""
     run = new_run_dir(spark, "validate_transit_records")
     labelled = validate_transit_records(load_log(spark, tables, "transit_log"))
-    labelled.write.mode("overwrite").parquet(f"{run}/labelled")
+    labelled.write.parquet(f"{run}/labelled")
     labelled = spark.read.parquet(f"{run}/labelled")
-    labelled.filter(F.col("status") != "valid").write.mode("overwrite").parquet(f"{run}/quarantine")
+    labelled.filter(F.col("status") != "valid").write.parquet(f"{run}/quarantine")
     valid = labelled.filter(F.col("status") == "valid")
     log = load_log(spark, tables, "transit_log")
-    arrival_records(log).join(valid.select(*RECORD_ID), RECORD_ID, "left_semi").write.mode("overwrite").parquet(f"{run}/valid/arrival")
+    arrival_records(log).join(valid.select(*RECORD_ID), RECORD_ID, "left_semi").write.parquet(f"{run}/valid/arrival")
     return labelled.select("topic", "partition", "offset", "status")
 
 

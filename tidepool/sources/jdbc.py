@@ -33,12 +33,14 @@ def read_mark(spark: SparkSession, path: str) -> int | None:
 
 
 def save_mark(spark: SparkSession, path: str, emitted: DataFrame, id_col: str) -> int | None:
-    """Store the largest emitted id as the new mark; a run that emitted
-    nothing keeps the old one. Call it only after the emit succeeded."""
+    """Record the largest emitted id as the new mark; a run that emitted
+    nothing keeps the old one. Call it only after the emit succeeded.
+    Marks are appended, never rewritten, and the mark is their maximum, so
+    a failed run cannot lose the previous one."""
     top = emitted.agg(F.max(id_col).alias("mark"))
     if top.first()["mark"] is None:
         return read_mark(spark, path)
-    top.write.mode("overwrite").parquet(path)
+    top.write.mode("append").parquet(path)
     return read_mark(spark, path)
 
 
