@@ -380,3 +380,29 @@ SELECT topic, "partition", "offset",
        ELSE 'other' END AS entity_type
 FROM d WHERE status = 'ok' AND coalesce(try(json_valid(entity) AND json_type(entity) = 'OBJECT'), false)
 """
+
+
+def replayed_records(log: DataFrame) -> DataFrame:
+    """Per topic and partition: records stored more than once and the number
+    of extra copies, to watch a log's replay rate. Counting by record id is a
+    partial aggregate, so copies are never gathered in one task."""
+    per_record = log.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("__n"))
+    dup = per_record.filter(F.col("__n") > 1)
+    return dup.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("replayed_records"), F.sum(F.col("__n") - 1).alias("extra_copies")
+    )
+
+
+def replayed_records_job(spark: SparkSession, tables: str) -> DataFrame:
+    logs = [load_log(spark, tables, t) for t in ("broker_log", "change_log", "transit_log")]
+    return replayed_records(merge_streams(*[lg.select(*RECORD_ID) for lg in logs]))
+
+
+REPLAYED_RECORDS_SQL = """
+SELECT topic, "partition", count(*) AS replayed_records, CAST(sum(n - 1) AS BIGINT) AS extra_copies FROM (
+  SELECT topic, "partition", "offset", count(*) AS n FROM (
+    SELECT topic, "partition", "offset" FROM broker_log UNION ALL SELECT topic, "partition", "offset" FROM change_log
+    UNION ALL SELECT topic, "partition", "offset" FROM transit_log)
+  GROUP BY ALL HAVING count(*) > 1
+) GROUP BY ALL
+"""

@@ -668,3 +668,27 @@ SELECT x.station_id, x.day_type, x.hour, x.expected_entries, coalesce(o.observed
        CASE WHEN x.expected_entries > 0 THEN coalesce(o.observed_per_step, 0.0) / x.expected_entries END AS ratio
 FROM x LEFT JOIN o ON x.station_id = o.station_id AND x.day_type = o.day_type AND x.hour = o.hour
 """
+
+
+def transfer_stations(stops: DataFrame) -> DataFrame:
+    """Stations whose stop rows carry more than one line: the lines served,
+    sorted, and the line the station table keeps for them."""
+    per_line = stops.select(
+        "station_id", F.explode(F.array(*[F.when(F.col(ln), F.lit(ln)) for ln in LINES])).alias("line")
+    ).filter(F.col("line").isNotNull())
+    lines = per_line.groupBy("station_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    multi = lines.filter(F.size("lines") > 1)
+    kept = station_table(stops).select("station_id", "station_name", F.col("line").alias("kept_line"))
+    return multi.join(kept, "station_id", "inner").select("station_id", "station_name", "lines", "kept_line")
+
+
+def transfer_stations_job(spark: SparkSession, tables: str) -> DataFrame:
+    return transfer_stations(load(spark, tables, "stops"))
+
+
+TRANSFER_STATIONS_SQL = f"""
+WITH pl AS (SELECT station_id, 'red' AS line FROM stops WHERE red UNION SELECT station_id, 'blue' FROM stops WHERE blue
+            UNION SELECT station_id, 'green' FROM stops WHERE green),
+m AS (SELECT station_id, list_sort(list(DISTINCT line)) AS lines FROM pl GROUP BY station_id HAVING count(DISTINCT line) > 1)
+SELECT m.station_id, s.station_name, m.lines, s.line AS kept_line FROM m JOIN ({STATION_TABLE_SQL}) s USING (station_id)
+"""
