@@ -16,7 +16,7 @@ from tidepool.plans import purchases, risk, transit
 from tidepool.plans._run import read_json_topic
 from tidepool.sinks.topics import keyed_json, publish
 from tidepool.sources.log import stream_log
-from tidepool.streaming.runner import run_available, start_foreach_batch
+from tidepool.streaming.runner import run_available, start_foreach_batch, start_to_files
 from tidepool.streaming.tables import changelog_writer, rebuild_table, write_batch
 
 
@@ -154,3 +154,33 @@ def test_streaming_running_total_equals_batch(spark):
     batch = running_total(spark.createDataFrame(rows, schema), "acct", ["t"], "amount", F.floor(F.col("t") / 10), "balance")
     want = {(r["acct"], r["t"]): r["balance"] for r in batch.collect()}
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_unmatched_checkins_are_emitted_once_the_hour_passes(spark):
+    """A check-in without a status report comes out with nulls only after
+    later records move the watermark past its hour."""
+    from tidepool.plans import fleet
+
+    def checkin(off, minutes, truck):
+        return (truck, {"reservationId": f"r{off}", "truckNumber": truck, "status": "In"}, "check-in", 0, off, at(minutes))
+
+    def status(off, minutes, truck):
+        return (truck, {"truckNumber": truck, "destination": "Vik", "milesFromShop": 1}, "vehicle-status", 0, off, at(minutes))
+
+    folder = tempfile.mkdtemp(prefix="tidepool-lo-")
+    log_df(spark, [checkin(1, 0, "A"), status(2, 5, "B"), checkin(3, 10, "B")]).coalesce(1).write.parquet(f"{folder}/log")
+    out = tempfile.mkdtemp(prefix="tidepool-lo-out-")
+
+    def run_once():
+        joined = fleet.checkins_with_recent_status(stream_log(spark, f"{folder}/log"), watermark="10 minutes")
+        run_available(start_to_files(joined, f"{out}/t", f"{out}/ck"))
+        return {(r["reservationId"], r["destination"]) for r in spark.read.parquet(f"{out}/t").collect()}
+
+    first = run_once()
+    assert ("r3", "Vik") in first and ("r1", None) not in first
+    log_df(spark, [status(4, 300, "C"), checkin(5, 300, "C")]).coalesce(1).write.mode("append").parquet(f"{folder}/log")
+    second = run_once()
+    log_df(spark, [status(6, 600, "D")]).coalesce(1).write.mode("append").parquet(f"{folder}/log")
+    third = run_once()
+    assert ("r1", None) in second | third
+    assert third >= {("r1", None), ("r3", "Vik"), ("r5", "Vik")}
