@@ -130,3 +130,14 @@ def member(v: str | Column, name: str) -> Column:
     JSON null, so ``to_json`` of a struct of members leaves it out."""
     node = F.variant_get(_c(v), _path(name), "variant")
     return F.when(node.isNotNull() & ~F.is_variant_null(node), node)
+
+
+def first_present(v: str | Column, names: list[str], reader=None) -> Column:
+    """The first of several member names that is present, read with
+    ``reader`` (``as_text`` by default): a field renamed between schema
+    versions, read from the new name or else the old one."""
+    read = reader or as_text
+    out = None
+    for n in names:
+        out = F.when(present(v, n), read(v, n)) if out is None else out.when(present(v, n), read(v, n))
+    return out

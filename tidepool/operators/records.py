@@ -140,3 +140,36 @@ def transcode(log: DataFrame, schema: str, src: str = "json", dst: str = "csv",
 def sanitize(df: DataFrame, drop: list[str], key: str) -> DataFrame:
     """Drop personal fields and re-key the rows by ``key``."""
     return rekey(df.drop(*drop), F.col(key))
+
+
+def validate_records(recs: DataFrame, kind: Column, specs: dict) -> DataFrame:
+    """Label records ``valid`` or by their first defect against a schema per
+    record kind: ``malformed`` (not a JSON object), ``missing_field`` (a
+    required member absent or null), ``wrong_type`` (a member of another JSON
+    type), ``bad_enum`` (a string outside its allowed values).
+
+    ``recs`` comes from ``json_records(..., objects_only=False,
+    with_value=True)``; ``specs`` maps a kind to ``required`` (names),
+    ``types`` (name to ``"integer"`` or ``"string"``) and ``enums`` (name to
+    allowed values). Records of kinds without a spec are left out. Extra
+    members are allowed.
+    """
+    v = F.col("v")
+    readers = {"integer": J.integer, "string": J.string}
+    recs = recs.withColumn("kind", kind).filter(F.col("kind").isin(list(specs)))
+    status = F.when(~J.is_object(F.col("value"), v), "malformed")
+    for k, spec in specs.items():
+        mine = F.col("kind") == k
+        missing = _any([~J.present(v, f) for f in spec.get("required", [])])
+        wrong = _any([J.present(v, f) & readers[t](v, f).isNull() for f, t in spec.get("types", {}).items()])
+        bad = _any([J.present(v, f) & ~F.coalesce(J.string(v, f).isin(list(allowed)), F.lit(False))
+                    for f, allowed in spec.get("enums", {}).items()])
+        status = status.when(mine & missing, "missing_field").when(mine & wrong, "wrong_type").when(mine & bad, "bad_enum")
+    return recs.withColumn("status", status.otherwise("valid"))
+
+
+def _any(conds: list[Column]) -> Column:
+    out = F.lit(False)
+    for c in conds:
+        out = out | c
+    return out

@@ -18,7 +18,7 @@ from tidepool.functions import json as J
 from tidepool.functions.columns import first_true_label, humanize, lookup_label, slugify, utc_day, utc_hour, weekday
 from tidepool.operators.aggregates import latest_by_key
 from tidepool.operators.joins import broadcast_small, keep_known
-from tidepool.operators.records import json_records
+from tidepool.operators.records import json_records, validate_records
 from tidepool.plans import _sql as Q
 from tidepool.sinks.topics import as_log_records, keyed_json, publish, read_published
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
@@ -251,61 +251,38 @@ def busiest_stations(counts: DataFrame, stations: DataFrame, k: int = 10) -> Dat
                         F.col("count").alias("entries"))
 
 
+# Record schemas of the transit topics: required members, JSON types and
+# allowed values.
+TRANSIT_SPECS = {
+    "arrival": {
+        "required": ["station_id", "train_id", "direction", "line", "train_status"],
+        "types": {"station_id": "integer", "train_id": "string", "direction": "string", "line": "string",
+                  "train_status": "string", "prev_station_id": "integer", "prev_direction": "string"},
+        "enums": {"direction": ["a", "b"], "line": LINES, "train_status": TRAIN_STATUSES, "prev_direction": ["a", "b"]},
+    },
+    "turnstile": {
+        "required": ["station_id", "station_name"],
+        "types": {"station_id": "integer", "station_name": "string", "line": "string"},
+    },
+    "weather": {
+        "required": ["temperature", "status"],
+        "types": {"temperature": "integer", "status": "string"},
+        "enums": {"status": WEATHER_STATUSES},
+    },
+}
+
+
 def validate_transit_records(log: DataFrame) -> DataFrame:
     """Each transit record labelled ``valid`` or by its first defect:
     ``malformed``, ``missing_field``, ``wrong_type`` or ``bad_enum``."""
     recs = json_records(log, objects_only=False, with_value=True)
-    v = F.col("v")
     kind = (
         F.when(F.col("topic").startswith(ARRIVALS_PREFIX), "arrival")
         .when(F.col("topic") == TURNSTILE, "turnstile")
         .when(F.col("topic") == WEATHER, "weather")
     )
-    recs = recs.withColumn("kind", kind).filter(F.col("kind").isNotNull())
-    def is_int(f: str) -> Column:
-        return J.integer(v, f).isNotNull()
-
-    def is_str(f: str) -> Column:
-        return J.string(v, f).isNotNull()
-
-    def have(f: str) -> Column:
-        return J.present(v, f)
-
-    specs = {
-        "arrival": {
-            "required": ["station_id", "train_id", "direction", "line", "train_status"],
-            "types": [("station_id", is_int), ("train_id", is_str), ("direction", is_str), ("line", is_str),
-                      ("train_status", is_str), ("prev_station_id", is_int), ("prev_direction", is_str)],
-            "enums": [("direction", ["a", "b"]), ("line", LINES), ("train_status", TRAIN_STATUSES),
-                      ("prev_direction", ["a", "b"])],
-        },
-        "turnstile": {
-            "required": ["station_id", "station_name"],
-            "types": [("station_id", is_int), ("station_name", is_str), ("line", is_str)],
-            "enums": [],
-        },
-        "weather": {
-            "required": ["temperature", "status"],
-            "types": [("temperature", is_int), ("status", is_str)],
-            "enums": [("status", WEATHER_STATUSES)],
-        },
-    }
-    status = F.when(~J.is_object(F.col("value"), v), "malformed")
-    for k, spec in specs.items():
-        mine = F.col("kind") == k
-        missing = _any([~have(f) for f in spec["required"]])
-        wrong = _any([have(f) & ~check(f) for f, check in spec["types"]])
-        bad = _any([have(f) & ~J.string(v, f).isin(allowed) for f, allowed in spec["enums"]])
-        status = status.when(mine & missing, "missing_field").when(mine & wrong, "wrong_type").when(mine & bad, "bad_enum")
-    labelled = recs.select(*RECORD_ID, status.otherwise("valid").alias("status"), "value")
-    return distinct_records(labelled)
-
-
-def _any(conds: list[Column]) -> Column:
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out
+    labelled = validate_records(recs, kind, TRANSIT_SPECS)
+    return distinct_records(labelled.select(*RECORD_ID, "status"))
 
 
 def route_entries_by_station(log: DataFrame) -> DataFrame:
