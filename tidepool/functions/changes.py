@@ -6,7 +6,7 @@ members whose ``element`` is base64 of an entity's JSON. Every entity type
 shares one topic, so jobs decode the envelope, take the first member, decode
 it and tell the entity types apart by marker fields.
 
-Decoding is one projection of built-in expressions: ``try_parse_json``,
+Decoding uses built-in expressions only: ``try_parse_json``,
 ``variant_get``, ``try_to_binary(..., 'base64')`` and ``is_valid_utf8``.
 Invalid base64, truncated JSON and empty member lists become nulls, never
 errors, so a dirty record cannot fail a job.
@@ -35,51 +35,42 @@ def base64_encode(col: Column) -> Column:
     return F.regexp_replace(F.base64(F.encode(col, "UTF-8")), r"[\r\n]", "")
 
 
-def decode_envelope(value: Column) -> Column:
-    """Envelope bytes to ``struct(status, set_name, members, entity)``.
+def decode_change_events(log: DataFrame) -> DataFrame:
+    """Every change record with its decode status, set name, member count and
+    first entity as JSON text; keeps the record id and timestamp.
 
-    status is ``null_value``, ``bad_envelope`` (not a JSON object),
-    ``no_member`` (no or empty ``zSetEntries``), ``bad_element`` (first
-    element is not base64 of UTF-8 text) or ``ok``; entity is the first
-    member's decoded JSON text. Only the first member is read.
+    Each step is its own projection (parse, then members and element, then
+    base64, then the status), so every intermediate is computed once.
     """
-    txt = value.cast("string")
-    v = J.parse(txt)
-    entries = F.try_variant_get(v, "$.zSetEntries", "array<variant>")
-    members = F.size(entries)
-    element = F.when(
-        J.kind(v, "zSetEntries[0].element") == "string",
-        F.try_variant_get(v, "$.zSetEntries[0].element", "string"),
+    keep = [*RECORD_ID, "timestamp"]
+    s1 = log.select(*keep, F.col("value").cast("string").alias("txt"))
+    s2 = s1.select(*keep, "txt", J.parse("txt").alias("v"))
+    s3 = s2.select(
+        *keep, "txt",
+        J.is_object(F.col("txt"), F.col("v")).alias("obj"),
+        F.try_variant_get("v", "$.zSetEntries", "array<variant>").alias("entries"),
+        J.string("v", "zSetEntries[0].element").alias("element"),
+        J.string("v", "key").alias("key64"),
     )
-    entity = base64_text(element)
-    set_name = base64_text(J.string(v, "key"))
-    is_obj = J.is_object(txt, v)
+    s4 = s3.select(
+        *keep, "txt", "obj", "entries",
+        base64_text(F.col("element")).alias("entity"),
+        base64_text(F.col("key64")).alias("set_name"),
+    )
+    members = F.size("entries")
     status = (
-        F.when(value.isNull(), "null_value")
-        .when(~is_obj, "bad_envelope")
-        .when(entries.isNull() | (members == 0), "no_member")
-        .when(entity.isNull(), "bad_element")
+        F.when(F.col("txt").isNull(), "null_value")
+        .when(~F.col("obj"), "bad_envelope")
+        .when(F.col("entries").isNull() | (members == 0), "no_member")
+        .when(F.col("entity").isNull(), "bad_element")
         .otherwise("ok")
     )
-    return F.struct(
+    return s4.select(
+        *keep,
         status.alias("status"),
-        F.when(is_obj, set_name).alias("set_name"),
-        F.when(is_obj & entries.isNotNull(), members).cast("int").alias("members"),
-        F.when(status == "ok", entity).alias("entity"),
-    )
-
-
-def decode_change_events(log: DataFrame) -> DataFrame:
-    """Every change record with its decode status, set name, member count and
-    first entity as JSON text; keeps the record id and timestamp."""
-    d = decode_envelope(F.col("value"))
-    return log.select(
-        *RECORD_ID,
-        "timestamp",
-        d["status"].alias("status"),
-        d["set_name"].alias("set_name"),
-        d["members"].alias("members"),
-        d["entity"].alias("entity"),
+        F.when(F.col("obj"), F.col("set_name")).alias("set_name"),
+        F.when(F.col("obj") & F.col("entries").isNotNull(), members).cast("int").alias("members"),
+        F.when(status == "ok", F.col("entity")).alias("entity"),
     )
 
 
