@@ -547,14 +547,16 @@ _IS_INT = "IN ('BIGINT', 'UBIGINT', 'HUGEINT')"
 
 
 def _checks_sql(required: list[str], types: list[tuple[str, str]], enums: list[tuple[str, list[str]]]) -> tuple[str, str, str]:
-    missing = " OR ".join(f"NOT {Q.present(f)}" for f in required)
+    """Missing, wrong-type and bad-enum conditions over ``vv``, the value
+    when it is a JSON object and ``{}`` otherwise."""
+    missing = " OR ".join(f"NOT {Q.present(f, 'vv')}" for f in required)
     wrong = " OR ".join(
-        f"({Q.present(f)} AND coalesce(json_type(v, '$.{f}') {'IN' if t == 'int' else '='} "
+        f"({Q.present(f, 'vv')} AND coalesce(json_type(vv, '$.{f}') {'IN' if t == 'int' else '='} "
         f"{_IS_INT[3:] if t == 'int' else chr(39) + 'VARCHAR' + chr(39)}, false) = false)"
         for f, t in types
     )
     bad = " OR ".join(
-        f"({Q.present(f)} AND coalesce({Q.string(f)} IN ({', '.join(repr(x) for x in allowed)}), false) = false)"
+        f"({Q.present(f, 'vv')} AND coalesce({Q.string(f, 'vv')} IN ({', '.join(repr(x) for x in allowed)}), false) = false)"
         for f, allowed in enums
     ) or "false"
     return missing, wrong, bad
@@ -587,8 +589,7 @@ SELECT topic, "partition", "offset",
        WHEN kind = 'weather' AND ({_W[1]}) THEN 'wrong_type'
        WHEN kind = 'weather' AND ({_W[2]}) THEN 'bad_enum'
        ELSE 'valid' END AS status
-FROM (SELECT * FROM r WHERE kind IS NOT NULL AND NOT obj
-      UNION ALL SELECT * FROM r WHERE kind IS NOT NULL AND obj)
+FROM (SELECT *, CASE WHEN obj THEN v ELSE '{{}}' END AS vv FROM r WHERE kind IS NOT NULL)
 """
 
 ROUTE_ENTRIES_BY_STATION_SQL = f"""
