@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, at, log_df
-from tidepool.operators.aggregates import approx_distinct
+from tidepool.operators.aggregates import approx_distinct, top_k
 from tidepool.operators.maintenance import compact, retain
 from tidepool.operators.windows import hopping, running_max_before, running_total, sessions, sessions_bucketed, trailing_window
 from tidepool.plans import logs, purchases, transit
@@ -187,3 +188,26 @@ def test_bucketed_sessions_match_a_sequential_pass(spark):
             start, end = g[0][0].replace(tzinfo=None), g[-1][0].replace(tzinfo=None) + timedelta(minutes=30)
             expected.append((user, start, end, len(g), len({u for _, u in g if u is not None})))
     assert got == sorted(expected)
+
+
+def test_trailing_window_random_against_brute_force(spark):
+    rng = random.Random(99)
+    events = []
+    for _ in range(400):
+        sec = rng.choice([rng.randrange(0, 5 * 3600), 3600, 7200, 60 * rng.randrange(0, 300), 3599, 3601])
+        events.append((rng.choice(["/a", "/b", "/hot", "/hot", "/hot"]), T0 + timedelta(seconds=sec, microseconds=rng.choice([0, 1, 999999])),
+                       rng.choice([None, 1, 2, 5])))
+    df = spark.createDataFrame(events, "uri string, ts timestamp, n long")
+    out = trailing_window(df, "uri", "ts", "1 hour", {"total": "n"}, count_name="c")
+    got = Counter((r["uri"], r["ts"], r["n"], r["c"], r["total"]) for r in out.collect())
+    want = Counter()
+    for uri, ts, n in events:
+        inside = [(t2, m) for u2, t2, m in events if u2 == uri and ts - timedelta(hours=1) < t2 <= ts]
+        want[(uri, ts.replace(tzinfo=None), n, len(inside), sum(m or 0 for _, m in inside))] += 1
+    assert got == want
+
+
+def test_salted_top_k_keeps_repeats_of_a_hot_group(spark):
+    df = spark.createDataFrame([("hot", i % 10) for i in range(3000)] + [("cold", 4), ("cold", 4)], "g string, x long")
+    got = {r["g"]: r["top"] for r in top_k(df, ["g"], "x", 3, "top", salts=16).collect()}
+    assert got == {"hot": [9, 9, 9], "cold": [4, 4]}

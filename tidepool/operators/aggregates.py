@@ -80,15 +80,20 @@ def latest_by_key(df: DataFrame, key: str | list[str], order: Column, cols: list
     return df.groupBy(key).agg(picked).select(*([key] if isinstance(key, str) else key), "__r.*")
 
 
-def top_k(df: DataFrame, group: list[str], col: str, k: int, name: str = "top") -> DataFrame:
+def top_k(df: DataFrame, group: list[str], col: str, k: int, name: str = "top", salts: int = 32) -> DataFrame:
     """The ``k`` largest values per group, descending, repeats kept.
 
-    Ranked with ``row_number`` inside each group, then only ``k`` rows per
-    group are collected. Equal values are interchangeable, so the result does
-    not depend on how ties are broken.
+    Two phases, so a hot group is never ranked in one task: rows are
+    spread over ``salts`` sub-groups by a hash of the whole row, each
+    sub-group keeps its ``k`` largest, and the final ranking sees at most
+    ``k * salts`` candidates per group. Equal values are interchangeable, so
+    the result does not depend on how ties are broken.
     """
-    w = Window.partitionBy(*group).orderBy(F.col(col).desc())
-    ranked = df.withColumn("__rk", F.row_number().over(w)).filter(F.col("__rk") <= k)
+    salted = df.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)))
+    w1 = Window.partitionBy(*group, "__salt").orderBy(F.col(col).desc())
+    cands = salted.withColumn("__rk", F.row_number().over(w1)).filter(F.col("__rk") <= k).drop("__rk", "__salt")
+    w2 = Window.partitionBy(*group).orderBy(F.col(col).desc())
+    ranked = cands.withColumn("__rk", F.row_number().over(w2)).filter(F.col("__rk") <= k)
     return ranked.groupBy(*group).agg(F.sort_array(F.collect_list(col), asc=False).alias(name))
 
 

@@ -2,9 +2,10 @@
 
 Tumbling and hopping windows use Spark's ``window``, aligned to the Unix
 epoch in UTC, and sessions use ``session_window``; both work on streams with
-a watermark. Trailing windows and running totals would naively need all rows
-of a key in one task; here they are split by time buckets so each task holds
-at most two buckets of one key, whatever the key's share of the data.
+a watermark. Trailing windows, sessions and running totals would naively
+need all rows of a key in one task; here they are split by time buckets so
+each task holds a bounded slice of one key, whatever the key's share of the
+data.
 """
 
 from __future__ import annotations
@@ -67,27 +68,57 @@ def expire_windows(df: DataFrame, ts: str, expires: str) -> DataFrame:
 
 
 def trailing_window(df: DataFrame, key: str, ts: str, span: str, sums: dict[str, str],
-                    count_name: str = "count") -> DataFrame:
+                    count_name: str = "count", step: str | None = None) -> DataFrame:
     """For each row, aggregates over the rows of its key with time in
     ``(t - span, t]``, the row itself and rows of equal time included.
 
-    Rows are bucketed by ``span``; each row is a target in its own bucket and
-    also a source for the next one, so the window of any target lies inside
-    one (key, bucket) group of at most two spans of data. ``sums`` maps an
+    The span is cut into ``step`` slices (a minute for an hour). For a row in
+    slice ``m`` the window is: rows of slice ``m`` up to ``t``; the whole
+    slices ``m - n + 1 .. m - 1``, taken from per-slice totals; and the rows
+    of slice ``m - n`` later than ``t - span``, which are carried forward one
+    span into slice ``m``. Only two slices of one key are ever sorted in one
+    task, and the per-slice totals are partial aggregates. ``sums`` maps an
     output name to the column summed (nulls count as 0).
     """
     span_us = duration_micros(span)
-    t = F.unix_micros(F.col(ts))
-    bucket = F.floor(t / F.lit(span_us))
-    base = df.withColumn("__t", t).withColumn("__b", bucket)
-    own = base.withColumn("__target", F.lit(True))
-    carried = base.withColumn("__b", F.col("__b") + 1).withColumn("__target", F.lit(False))
-    both = own.unionByName(carried)
-    w = Window.partitionBy(key, "__b").orderBy("__t").rangeBetween(-(span_us - 1), 0)
-    out = both.withColumn(count_name, F.count(F.lit(1)).over(w))
-    for name, col in sums.items():
-        out = out.withColumn(name, F.coalesce(F.sum(F.col(col)).over(w), F.lit(0)))
-    return out.filter("__target").drop("__t", "__b", "__target")
+    step_us = duration_micros(step) if step else (span_us // 60 if span_us % 60 == 0 else span_us)
+    if span_us % step_us:
+        raise ValueError("span must be a whole number of steps")
+    n = span_us // step_us
+    vals = list(sums.values())
+    base = df.withColumn("__t", F.unix_micros(F.col(ts))).withColumn("__m", F.floor(F.col("__t") / F.lit(step_us)))
+
+    own = base.withColumn("__own", F.lit(True))
+    carried = base.select(key, (F.col("__m") + n).alias("__m"), (F.col("__t") + span_us).alias("__t"),
+                          F.lit(False).alias("__own"), *vals)
+    w = Window.partitionBy(key, "__m").orderBy("__t")
+    upto = w.rangeBetween(Window.unboundedPreceding, 0)
+    after = w.rangeBetween(1, Window.unboundedFollowing)
+
+    def part(col, own_side: bool, frame):
+        pick = F.col("__own") if own_side else ~F.col("__own")
+        value = F.lit(1) if col is None else F.coalesce(F.col(col), F.lit(0))
+        return F.coalesce(F.sum(F.when(pick, value).otherwise(F.lit(0))).over(frame), F.lit(0))
+
+    edges = own.unionByName(carried, allowMissingColumns=True).select(
+        *df.columns, "__own", "__m",
+        (part(None, True, upto) + part(None, False, after)).alias("__c"),
+        *[(part(c, True, upto) + part(c, False, after)).alias(f"__s{i}") for i, c in enumerate(vals)],
+    ).filter("__own")
+
+    per_slice = base.groupBy(key, "__m").agg(
+        F.count(F.lit(1)).alias("__sc"), *[F.coalesce(F.sum(c), F.lit(0)).alias(f"__ss{i}") for i, c in enumerate(vals)]
+    )
+    inner = Window.partitionBy(key).orderBy("__m").rangeBetween(-(n - 1), -1)
+    per_slice = per_slice.select(
+        key, "__m", F.coalesce(F.sum("__sc").over(inner), F.lit(0)).alias("__fc"),
+        *[F.coalesce(F.sum(f"__ss{i}").over(inner), F.lit(0)).alias(f"__fs{i}") for i in range(len(vals))],
+    )
+    out = edges.join(per_slice, [key, "__m"], "inner")
+    return out.select(
+        *df.columns, (F.col("__c") + F.col("__fc")).alias(count_name),
+        *[(F.col(f"__s{i}") + F.col(f"__fs{i}")).alias(name) for i, name in enumerate(sums)],
+    )
 
 
 def running_total(df: DataFrame, key: str, order: list[str], value: str, bucket: Column, name: str = "total") -> DataFrame:
