@@ -166,7 +166,7 @@ def running_max_before(df: DataFrame, part: list[str], order: str, value: str, b
 
 
 def sessions_bucketed(df: DataFrame, keys: list[str], ts: str, gap: str, distinct_of: str | None = None,
-                      bucket: str = "1 day") -> DataFrame:
+                      bucket: str = "1 hour") -> DataFrame:
     """Per key, sessions split by more than ``gap`` of silence, without
     sorting all events of a key in one task.
 
