@@ -14,7 +14,8 @@ from tidepool.operators.aggregates import histogram, list_values, preview, top_k
 from tidepool.operators.records import sanitize, transcode, typed_values
 from tidepool.operators.windows import current_window, tumbling
 from tidepool.plans import fleet
-from tidepool.sources.log import stream_log
+from tidepool.sinks.topics import store_log
+from tidepool.sources.log import of_topic, read_log, stream_log
 from tidepool.streaming.runner import run_available, start_to_files
 
 
@@ -88,3 +89,13 @@ def test_time_bounded_stream_join_equals_batch(spark):
     assert streamed == Counter((r["reservationId"], r["payment_time"]) for r in batch.collect())
     assert sorted(streamed) == sorted([("1", at(60).replace(tzinfo=None)), ("1", at(2 * 24 * 60).replace(tzinfo=None)),
                                        ("3", at(3 * 24 * 60 + 5).replace(tzinfo=None))])
+
+
+def test_stored_log_prunes_by_topic(spark):
+    rows = [(None, f"v{i}", t, i % 2, i, at(i)) for i, t in enumerate(["a", "b", "a", "c"])]
+    path = tempfile.mkdtemp(prefix="tidepool-store-") + "/log"
+    store_log(log_df(spark, rows), path)
+    back = of_topic(read_log(spark, path), "a")
+    assert sorted(r["offset"] for r in back.collect()) == [0, 2]
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(topic" in plan

@@ -104,3 +104,18 @@ def write_routed(df: DataFrame, path: str, topic_col: str = "topic", checkpoint:
 def write_console(df: DataFrame, truncate: bool = False, rows: int = 20):
     """Print each micro-batch of a stream (for watching a job by hand)."""
     return df.writeStream.format("console").option("truncate", truncate).option("numRows", rows).start()
+
+
+def store_log(log: DataFrame, path: str, offsets_per_file: int = 1 << 20) -> None:
+    """Write log records as a table partitioned by topic, so a job's topic
+    filter prunes whole folders instead of reading every record. Rows are
+    grouped by topic, partition and offset range (so one busy partition is
+    written by many tasks) and sorted by offset within each file, which lets
+    offset predicates skip row groups."""
+    rng = F.floor(F.col("offset") / F.lit(offsets_per_file))
+    (
+        log.repartition("topic", "partition", rng)
+        .sortWithinPartitions("topic", "partition", "offset")
+        .write.partitionBy("topic")
+        .parquet(path)
+    )
