@@ -51,6 +51,8 @@ def deposit_records(log: DataFrame) -> DataFrame:
 
 
 def bank_deposits(log: DataFrame) -> DataFrame:
+    """Deposits decoded into account number, amount (a 32-bit float when the
+    JSON member is a number) and date text."""
     return deposit_records(log).select("accountNumber", "amount", "dateAndTime")
 
 
@@ -118,6 +120,8 @@ def location_records(change_log: DataFrame) -> DataFrame:
 
 
 def customer_locations(change_log: DataFrame) -> DataFrame:
+    """Location reports from change events: account number and where the
+    customer is now."""
     return location_records(change_log).select("accountNumber", "location")
 
 
@@ -135,6 +139,8 @@ def current_country(change_log: DataFrame) -> DataFrame:
 
 
 def traveling_customers(change_log: DataFrame) -> DataFrame:
+    """Location reports placing the customer away from the home location (both
+    known)."""
     cc = current_country(change_log)
     return cc.filter(F.col("location") != F.col("homeLocation"))
 

@@ -169,6 +169,8 @@ def normalized_event_times(broker_log: DataFrame, transit_log: DataFrame) -> Dat
 
 
 def decode_change_events(change_log: DataFrame) -> DataFrame:
+    """Every change record with its decode status, set name, member count and
+    first entity."""
     out = C.decode_change_events(change_log)
     return distinct_records(out).select("topic", "partition", "offset", "status", "set_name", "members", "entity")
 

@@ -43,22 +43,29 @@ def purchase_records(log: DataFrame) -> DataFrame:
 
 
 def large_usd_purchases(log: DataFrame, threshold: int = 100000) -> DataFrame:
+    """Purchases in USD (exact text) with an integer amount above the
+    threshold."""
     p = purchase_records(log).filter((F.col("currency") == "USD") & (F.col("amount") > F.lit(threshold)))
     return p.select("topic", "partition", "offset", "username", "currency", "amount")
 
 
 def currency_histogram(log: DataFrame) -> DataFrame:
+    """Per user, a map from each currency to its number of purchases."""
     p = purchase_records(log).filter(F.col("username").isNotNull() & F.col("currency").isNotNull())
     return histogram(p, "username", "currency", "currencies")
 
 
 def hourly_currencies(log: DataFrame) -> DataFrame:
+    """Per UTC hour, the sorted distinct currencies and the number of
+    purchases."""
     p = purchase_records(log).filter(F.col("currency").isNotNull())
     return tumbling(p, [], "timestamp", "1 hour",
                     [F.array_sort(F.collect_set("currency")).alias("currencies"), F.count(F.lit(1)).alias("purchases")])
 
 
 def purchase_amount_lists(log: DataFrame) -> DataFrame:
+    """Per user, every integer amount in record order (timestamp, partition,
+    offset)."""
     p = purchase_records(log).filter(F.col("username").isNotNull() & F.col("amount").isNotNull())
     return list_values(p, "username", "amount", ["timestamp", "partition", "offset"], "amounts")
 
@@ -76,6 +83,7 @@ def _priced(log: DataFrame) -> DataFrame:
 
 
 def tumbling_purchase_totals(log: DataFrame) -> DataFrame:
+    """Purchases and amount per currency in tumbling one-hour windows."""
     return tumbling(_priced(log), ["currency"], "timestamp", "1 hour",
                     [F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount_total")])
 
@@ -117,11 +125,14 @@ def late_purchase_windows_stream(log: DataFrame, allowed: str = "1 hour") -> Dat
 
 
 def current_window_totals(log: DataFrame) -> DataFrame:
+    """Per currency, the hourly window of its latest purchase with that
+    window's totals."""
     return current_window(tumbling_purchase_totals(log), "currency",
                           ["window_start", "window_end", "purchases", "amount_total"])
 
 
 def first_purchase_per_user(log: DataFrame) -> DataFrame:
+    """Each user's first purchase by (timestamp, partition, offset)."""
     p = purchase_records(log).filter(F.col("username").isNotNull()).withColumn("first_time", F.col("timestamp"))
     return first_by_key(p, "username", F.struct("timestamp", "partition", "offset"), ["currency", "amount", "first_time"])
 
@@ -147,6 +158,8 @@ def user_table(log: DataFrame) -> DataFrame:
 
 
 def users_with_purchase_totals(log: DataFrame) -> DataFrame:
+    """Full outer join of the current user table with per-user purchase counts
+    and totals."""
     users = user_table(log).select("username", "email")
     totals = purchase_records(log).filter(F.col("username").isNotNull()).groupBy("username").agg(
         F.count(F.lit(1)).alias("purchases"), F.coalesce(F.sum("amount"), F.lit(0).cast("bigint")).alias("amount_total")

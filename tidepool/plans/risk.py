@@ -64,6 +64,8 @@ def risk_records(broker_log: DataFrame) -> DataFrame:
 
 
 def risk_scores(broker_log: DataFrame) -> DataFrame:
+    """Risk events with a customer: the email text as sent and the score when
+    it is a JSON number."""
     return risk_records(broker_log).select("customer", "score")
 
 

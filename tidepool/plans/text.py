@@ -18,6 +18,8 @@ def letter_line_counts(lines: DataFrame, letters: list[str] = LETTERS) -> DataFr
 
 
 def letter_occurrences(lines: DataFrame, letters: list[str] = LETTERS) -> DataFrame:
+    """Per letter, every occurrence across all lines (case-sensitive), in one
+    pass."""
     out = count_occurrences(lines, "value", letters)
     return out.select(F.col("needle").alias("letter"), F.col("occurrences").cast("bigint").alias("occurrences"))
 

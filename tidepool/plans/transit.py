@@ -36,8 +36,10 @@ LINES = ["red", "blue", "green"]
 LINE_COLORS = {"red": "#DC143C", "blue": "#1E90FF", "green": "#32CD32"}
 # Order of lines on the board.
 BOARD_LINE_ORDER = {"blue": 0, "green": 1, "red": 2}
+# Allowed train statuses and weather statuses of the transit topics.
 TRAIN_STATUSES = ["out_of_service", "in_service", "broken_down"]
 WEATHER_STATUSES = ["sunny", "partly_cloudy", "cloudy", "windy", "precipitation"]
+# Weather shown before any reading, and the board's mark for an empty slot.
 DEFAULT_WEATHER = (70, "sunny")
 NO_TRAIN = "---"
 DAY_TYPES = {"weekday": "avg_weekday_rides", "saturday": "avg_saturday_rides", "sunday_holiday": "avg_sunday_holiday_rides"}
@@ -207,12 +209,15 @@ def route_neighbors(stops: DataFrame) -> DataFrame:
 
 
 def keep_known_arrivals(log: DataFrame, stops: DataFrame) -> DataFrame:
+    """Arrivals naming a station that occurs in the stops table, each record
+    once."""
     arr = arrival_records(log).filter(F.col("station_id").isNotNull())
     kept = keep_known(arr, broadcast_small(stops.select("station_id")), "station_id")
     return kept.select("topic", "partition", "offset", "station_id", "train_id", "line")
 
 
 def station_topic_names(stops: DataFrame) -> DataFrame:
+    """Each (station id, station name) with its slug and arrival topic name."""
     pairs = stops.select("station_id", "station_name").distinct()
     return pairs.select(
         "station_id", "station_name", slugify("station_name").alias("slug"),
@@ -221,6 +226,8 @@ def station_topic_names(stops: DataFrame) -> DataFrame:
 
 
 def hourly_station_entries(log: DataFrame) -> DataFrame:
+    """Turnstile entries per station in tumbling one-hour windows of record
+    time."""
     e = turnstile_entries(log)
     out = e.groupBy("station_id", F.window("timestamp", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("entries"))
     return out.select("station_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "entries")
