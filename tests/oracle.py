@@ -1,4 +1,4 @@
-"""Comparing a job's rows with its DuckDB reference answer."""
+"""Comparing a job's rows with its expected answer in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def duck_rows(tables_dir: str, sql: str) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
 
 
-def reference_pairs():
+def sql_answer_pairs():
     """Every job in the plan modules that states its answer in SQL, as
     (name, job function, SQL)."""
     from tidepool.plans import banking, clicks, fleet, logs, purchases, risk, text, transit

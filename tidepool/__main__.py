@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"tidepool-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tidepool-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     df = registry[args.job][0](spark, args.tables)
     if args.out:
         df.write.parquet(args.out)

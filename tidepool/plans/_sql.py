@@ -1,4 +1,4 @@
-"""Fragments for the DuckDB reference answers of the jobs.
+"""Fragments for the expected answers of the jobs, in DuckDB SQL.
 
 Each job module states its answer as SQL over the input tables registered
 as views under their names; tests run it in DuckDB and compare. These helpers
