@@ -279,7 +279,7 @@ def forget_subjects_job(spark: SparkSession, tables: str) -> DataFrame:
     return forget_subjects(spark, load_log(spark, tables, "broker_log"), load(spark, tables, "subject_keys"), f"{run}/encrypted")
 
 
-# ---- expected answers in DuckDB SQL over the same tables- ----------------------------
+# ---- expected answers in DuckDB SQL over the same tables -----------------------------
 
 _MONTH_FORM = "%b %-d, %Y, %-I:%M:%S %p"
 

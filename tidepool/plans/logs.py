@@ -263,7 +263,7 @@ def split_entities_job(spark: SparkSession, tables: str) -> DataFrame:
     return typed.select("topic", "partition", "offset", "entity_type")
 
 
-# ---- expected answers in DuckDB SQL over the same tables- ----------------------------
+# ---- expected answers in DuckDB SQL over the same tables -----------------------------
 
 _LOG = 'SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp" FROM {t} {w}'
 

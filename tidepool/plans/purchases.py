@@ -250,7 +250,7 @@ def purchase_rows_incremental_job(spark: SparkSession, tables: str) -> DataFrame
     return purchase_rows_incremental(spark, load(spark, tables, "purchase_rows"), f"{run}/state", f"{run}/topics")
 
 
-# ---- expected answers in DuckDB SQL over the same tables- ----------------------------
+# ---- expected answers in DuckDB SQL over the same tables -----------------------------
 
 _PURCHASES = f"""
 SELECT topic, "partition", "offset", "timestamp", {Q.text('username')} AS username, {Q.text('currency')} AS currency,

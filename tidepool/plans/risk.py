@@ -138,7 +138,7 @@ def risk_by_birth_year_daily_job(spark: SparkSession, tables: str) -> DataFrame:
     return risk_by_birth_year_daily(load_log(spark, tables, "change_log"), load_log(spark, tables, "broker_log"))
 
 
-# ---- expected answers in DuckDB SQL over the same tables- ----------------------------
+# ---- expected answers in DuckDB SQL over the same tables -----------------------------
 
 CUSTOMER_ENTITIES_SQL = """
 WITH env AS (

@@ -422,7 +422,7 @@ def materialize_turnstile_counts_job(spark: SparkSession, tables: str) -> DataFr
     return materialize_turnstile_counts(spark, stream_log(spark, table_path(tables, "transit_log")), f"{run}/turnstile_counts")
 
 
-# ---- expected answers in DuckDB SQL over the same tables- ----------------------------
+# ---- expected answers in DuckDB SQL over the same tables -----------------------------
 
 STATION_TABLE_SQL = """
 SELECT station_id, station_name, "order", line FROM (
