@@ -184,3 +184,30 @@ def test_unmatched_checkins_are_emitted_once_the_hour_passes(spark):
     third = run_once()
     assert ("r1", None) in second | third
     assert third >= {("r1", None), ("r3", "Vik"), ("r5", "Vik")}
+
+
+def test_streaming_windows_drop_purchases_behind_the_watermark(spark):
+    """With a one-hour watermark, a purchase that arrives in a later batch
+    more than an hour behind the latest record is dropped; the window it
+    would have joined keeps its earlier total."""
+    from tidepool.plans.purchases import late_purchase_windows_stream
+
+    def p(off, minutes, amount):
+        return ("u", {"username": "u", "currency": "USD", "amount": amount}, "purchases", 0, off, at(minutes))
+
+    folder = tempfile.mkdtemp(prefix="tidepool-late-")
+    log_df(spark, [p(1, 10, 1), p(2, 200, 2)]).coalesce(1).write.parquet(f"{folder}/log")
+    out = tempfile.mkdtemp(prefix="tidepool-late-out-")
+
+    def run_once():
+        windows = late_purchase_windows_stream(stream_log(spark, f"{folder}/log"))
+        q = (windows.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes"))
+             .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
+        run_available(q)
+
+    run_once()
+    log_df(spark, [p(3, 20, 100), p(4, 190, 4)]).coalesce(1).write.mode("append").parquet(f"{folder}/log")
+    run_once()
+    table = rebuild_table(spark, f"{out}/changes", ["currency", "window_start"])
+    got = {r["window_start"].hour: (r["purchases"], r["amount_total"]) for r in table.collect()}
+    assert got == {0: (1, 1), 3: (2, 6)}
