@@ -211,3 +211,32 @@ def test_streaming_windows_drop_purchases_behind_the_watermark(spark):
     table = rebuild_table(spark, f"{out}/changes", ["currency", "window_start"])
     got = {r["window_start"].hour: (r["purchases"], r["amount_total"]) for r in table.collect()}
     assert got == {0: (1, 1), 3: (2, 6)}
+
+
+def test_streaming_top_k_equals_batch(spark):
+    """Top amounts per user and day over a stream of two drops equal the
+    batch top-k."""
+    from tidepool.operators.aggregates import top_k, top_k_streaming
+
+    schema = "user string, ts timestamp, amount long"
+    rows = [(u, at(m), (m * 7) % 50) for m in range(0, 3 * 24 * 60, 37) for u in ("a", "b")]
+    folder = tempfile.mkdtemp(prefix="tidepool-topk-")
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], schema).coalesce(1).write.parquet(f"{folder}/in")
+    out = tempfile.mkdtemp(prefix="tidepool-topk-out-")
+
+    def run_once():
+        stream = spark.readStream.schema(schema).parquet(f"{folder}/in").withWatermark("ts", "1 day")
+        tops = top_k_streaming(stream.withColumn("w", F.window("ts", "1 day")), ["user", "w"], "amount", 3, "top")
+        q = (tops.select("user", F.col("w.start").alias("window_start"), "top").writeStream.outputMode("update")
+             .foreachBatch(changelog_writer(f"{out}/changes")).option("checkpointLocation", f"{out}/ck")
+             .trigger(availableNow=True).start())
+        run_available(q)
+
+    run_once()
+    spark.createDataFrame(rows[half:], schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    run_once()
+    streamed = {(r["user"], r["window_start"]): r["top"] for r in rebuild_table(spark, f"{out}/changes", ["user", "window_start"]).collect()}
+    batch_df = spark.createDataFrame(rows, schema).withColumn("w", F.window("ts", "1 day"))
+    batch = {(r["user"], r["w"]["start"]): r["top"] for r in top_k(batch_df, ["user", "w"], "amount", 3, "top").collect()}
+    assert streamed == batch
