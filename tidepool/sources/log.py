@@ -130,14 +130,3 @@ def filter_materialized(df: DataFrame, condition: Column) -> DataFrame:
     """
     packed = F.array(F.struct(*[F.col(c) for c in df.columns], condition.alias("__keep")))
     return df.select(F.inline(F.filter(packed, lambda r: r["__keep"]))).drop("__keep")
-
-
-def text(col: str | Column) -> Column:
-    """Bytes as UTF-8 text, null stays null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("string")
-
-
-def record_order(*first: str) -> Column:
-    """A total order over records: the given columns, then the record id."""
-    return F.struct(*[F.col(c) for c in first], *[F.col(c) for c in RECORD_ID])
