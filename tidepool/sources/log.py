@@ -13,8 +13,6 @@ the scan (topic equality becomes a parquet ``PushedFilter``).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -59,12 +57,20 @@ def stream_log(spark: SparkSession, path: str, files_per_trigger: int | None = N
     reader = spark.readStream.schema(LOG_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if _is_single_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one file rather than a folder, on any file
+    system Spark can list."""
+    files = spark.read.schema(LOG_SCHEMA).parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + name)
+
+
 def stream_kafka(spark: SparkSession, servers: str, topics: str | None = None,
                  pattern: str | None = None, starting: str = "earliest") -> DataFrame:
     """Stream topics from a Kafka cluster (needs the Kafka connector jar).
