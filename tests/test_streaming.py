@@ -240,3 +240,26 @@ def test_streaming_top_k_equals_batch(spark):
     batch_df = spark.createDataFrame(rows, schema).withColumn("w", F.window("ts", "1 day"))
     batch = {(r["user"], r["w"]["start"]): r["top"] for r in top_k(batch_df, ["user", "w"], "amount", 3, "top").collect()}
     assert streamed == batch
+
+
+def test_text_file_stream_reads_each_file_once(spark):
+    """Files arriving in two drops come out once each, whole, with padding,
+    carriage returns and empty lines kept; the restart does not reread the
+    first file."""
+    from tidepool.plans.text import stream_text_files, write_text_files
+
+    lines = [("a.txt", 1, "alpha"), ("a.txt", 2, ""), ("a.txt", 3, "  padded\r"),
+             ("b.txt", 1, "beta"), ("b.txt", 2, "gamma")]
+    schema = "file string, line_no int, value string"
+    incoming = tempfile.mkdtemp(prefix="tidepool-txt-") + "/in"
+    out = tempfile.mkdtemp(prefix="tidepool-txt-out-")
+
+    def run_once():
+        run_available(start_to_files(stream_text_files(spark, incoming), f"{out}/t", f"{out}/ck"))
+
+    write_text_files(spark.createDataFrame(lines[:3], schema), incoming)
+    run_once()
+    write_text_files(spark.createDataFrame(lines[3:], schema), incoming)
+    run_once()
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{out}/t").select("file", "line_no", "value").collect())
+    assert got == Counter(lines)
