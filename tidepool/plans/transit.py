@@ -553,7 +553,7 @@ LEFT JOIN ({STATION_TABLE_SQL}) s ON c.station_id = s.station_id
 _IS_INT = "IN ('BIGINT', 'UBIGINT', 'HUGEINT')"
 
 
-def _checks_sql(required: list[str], types: list[tuple[str, str]], enums: list[tuple[str, list[str]]]) -> tuple[str, str, str]:
+def _validation_sql(required: list[str], types: list[tuple[str, str]], enums: list[tuple[str, list[str]]]) -> tuple[str, str, str]:
     """Missing, wrong-type and bad-enum conditions over ``vv``, the value
     when it is a JSON object and ``{}`` otherwise."""
     missing = " OR ".join(f"NOT {Q.present(f, 'vv')}" for f in required)
@@ -569,14 +569,14 @@ def _checks_sql(required: list[str], types: list[tuple[str, str]], enums: list[t
     return missing, wrong, bad
 
 
-_A = _checks_sql(
+_A = _validation_sql(
     ["station_id", "train_id", "direction", "line", "train_status"],
     [("station_id", "int"), ("train_id", "str"), ("direction", "str"), ("line", "str"), ("train_status", "str"),
      ("prev_station_id", "int"), ("prev_direction", "str")],
     [("direction", ["a", "b"]), ("line", LINES), ("train_status", TRAIN_STATUSES), ("prev_direction", ["a", "b"])],
 )
-_T = _checks_sql(["station_id", "station_name"], [("station_id", "int"), ("station_name", "str"), ("line", "str")], [])
-_W = _checks_sql(["temperature", "status"], [("temperature", "int"), ("status", "str")], [("status", WEATHER_STATUSES)])
+_T = _validation_sql(["station_id", "station_name"], [("station_id", "int"), ("station_name", "str"), ("line", "str")], [])
+_W = _validation_sql(["temperature", "status"], [("temperature", "int"), ("status", "str")], [("status", WEATHER_STATUSES)])
 
 VALIDATE_TRANSIT_RECORDS_SQL = f"""
 WITH r AS (
