@@ -1,4 +1,5 @@
-"""Smaller library functions on made-up rows."""
+"""Smaller library functions on made-up rows (the emails, reservations and
+payments are invented for the tests)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Operators against brute-force Python versions on small made-up input."""
+"""Operators against brute-force Python versions on small made-up input
+(keys, values and train ids are invented for the tests)."""
 
 from __future__ import annotations
 

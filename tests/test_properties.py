@@ -1,4 +1,5 @@
-"""Properties of the building blocks on generated rows."""
+"""Properties of the building blocks on generated rows; the payloads include
+deliberately cut and non-object JSON, made up for the tests."""
 
 from __future__ import annotations
 

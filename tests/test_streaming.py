@@ -1,6 +1,7 @@
 """Streams: restarts, replays and the laws of the table-keeping jobs.
 
-Customer names, emails and account numbers below are made up for the tests.
+Customer names, emails, account numbers and encryption keys below are made up
+for the tests.
 """
 
 from __future__ import annotations
