@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.storage import written
-from tidepool.llm.words import mix, split_words, text_slices
+from tidepool.llm.words import PLACES, mix, split_words, text_slices
 from tidepool.tables import load
 
 ROWS_PER_BAND = 8
@@ -40,7 +40,6 @@ BLOCK_SHINGLES = 1_000_000
 _random = np.random.default_rng(20250602)
 _FACTOR = (_random.integers(0, 1 << 32, ROWS_PER_BAND * BANDS, np.uint32) | np.uint32(1))[:, None]
 _SHIFT = _random.integers(0, 1 << 32, ROWS_PER_BAND * BANDS, np.uint32)[:, None]
-_PLACE = _random.integers(0, 1 << 63, 64, np.uint64) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -53,14 +52,14 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     hashes = words.hashes()
     joined = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
     for k in range(size):
-        joined += hashes[k:k + len(joined)] * _PLACE[k]
+        joined += hashes[k:k + len(joined)] * PLACES[k]
     joined = mix(joined)
     sets = []
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
         if b - a >= size:
             sets.append(np.unique(joined[a:b - size + 1]))
         elif b > a:
-            sets.append(mix((hashes[a:b] * _PLACE[:b - a]).sum(keepdims=True) + np.uint64(b - a)))
+            sets.append(mix((hashes[a:b] * PLACES[:b - a]).sum(keepdims=True) + np.uint64(b - a)))
         else:
             sets.append(joined[:0])
     return sets
@@ -78,7 +77,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def band_keys(minima: np.ndarray) -> np.ndarray:
     """One 64-bit key per band of a signature."""
     rows = minima.astype(np.uint64).reshape(BANDS, ROWS_PER_BAND)
-    return mix((rows * _PLACE[:ROWS_PER_BAND]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    return mix((rows * PLACES[:ROWS_PER_BAND]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def _fingerprints(size: int):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidepool.llm.labels import held_out, training_texts
-from tidepool.llm.words import Words, split_words, text_slices
+from tidepool.llm.words import Words, byte_table, split_words, text_slices
 from tidepool.tables import load
 
 TRAINING_DOCUMENTS = 20_000
@@ -62,9 +62,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     out["repeated_neighbours"] = _share(again, words.first, size)
     out["repeated_lines"], out["line_words"] = _line_features(words, hashes, doc, size)
     for name, kind in _KINDS.items():
-        table = np.zeros(256, bool)
-        table[list(kind)] = True
-        out[name] = _share(table[words.data], words.text_start, bytes_)
+        out[name] = _share(byte_table(kind)[words.data], words.text_start, bytes_)
     alone = words.end - words.start == 1
     alone[alone] = np.isin(words.data[words.start[alone]], np.frombuffer(_KINDS["symbols"], np.uint8))
     out["single_symbols"] = _share(alone, words.first, size)

@@ -17,8 +17,15 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4_000_000
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+
+def byte_table(chosen: bytes | range) -> np.ndarray:
+    """A flag for each byte value."""
+    table = np.zeros(256, bool)
+    table[list(chosen)] = True
+    return table
+
+
+_SPACE = byte_table(b"\x20\x09\x0A\x0B\x0C\x0D")
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
 
@@ -46,6 +53,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Odd factors that give each place in a run of words its own weight.
+PLACES = np.random.default_rng(20250602).integers(0, 1 << 63, 64, np.uint64) | np.uint64(1)
+
+
 @dataclass
 class Words:
     """The words of a slice of documents.
