@@ -14,7 +14,7 @@ from tidepool.tables import load
 
 #: Made-up texts with unusual white space, control strings and marks.
 ODD_TEXTS = [None, "", " ", "\n", "a", " a", "a ", "a  b", "a \n b\n\n\nc", "\ta\tb ", "it's we'll 'S", "a b c", "a\x1cb \x85", "é É",
-             "<|endoftext|> x<|endoftext|>", "12 345,6 ?!", "日本語 テスト", "a\r\nb", "😀 😀😀", "x" * 5000, "word " * 3000]
+             "<|endoftext|> x<|endoftext|>", "12 345,6 ?!", "a , b .c, d.e,f", ", a", "a\n, b.\nC", "x\x02,", "a|b | |c", "日本語 テスト", "a\r\nb", "😀 😀😀", "x" * 5000, "word " * 3000]
 
 
 def reference(name):

@@ -19,7 +19,12 @@ import pyarrow.compute as pc
 END_ID = 0
 KEPT_WORDS = 500_000
 #: Runs of white space, a space at the end, and characters that libraries do not agree to call white space.
-UNUSUAL = r"\s\s| $|[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+UNUSUAL = r"\s\s| $|[\x{02}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+#: A comma or full stop behind another sign or a space belongs to one piece with it.
+SIGN_RUN = r"[^\s\p{L}\p{N}][.,]| [.,]"
+#: Marks a word that follows the one before it without white space.
+JOINED = "\x02"
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -38,36 +43,64 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         # A vocabulary that drops white space has no ids for it.
         self.keeps_space = bool(self.tokenizer.encode("\n", add_special_tokens=False).ids)
+        # A frequent sign that separates words encoded together.
+        self.mark = "|" if not self.keeps_space else " |"
+        self.mark_id = self.tokenizer.encode(self.mark, add_special_tokens=False).ids[0]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def together(self, words: list[str]) -> list[bytes]:
+        """Ids of words without the mark, from one call for all of them."""
+        between = self.mark if self.keeps_space else f" {self.mark} "
+        ids = np.array(self.tokenizer.encode(between.join(words), add_special_tokens=False).ids, "<u4")
+        cuts = (4 * np.flatnonzero(ids == self.mark_id)).tolist()
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(raw)], strict=True)]
+
     def words(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, words
-        for a in range(0, len(new), 10_000):
-            self.known.update(zip(new[a:a + 10_000], self.whole(new[a:a + 10_000]), strict=True))
-        return [self.known[w] for w in words]
+        """Ids of each distinct word. Words of the last KEPT_WORDS or more are
+        remembered; older ones are forgotten unless they come up again."""
+        if len(self.known) > KEPT_WORDS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = [w for w in words if w not in known]
+        if older:
+            known.update((w, older[w]) for w in new if w in older)
+            new = [w for w in new if w not in known]
+        # Apart go words with the mark's sign and, where words carry their white space, those without any.
+        apart = [w for w in new if "|" in w or (self.keeps_space and w[:1] not in (" ", "\n", ""))]
+        if apart:
+            known.update(zip(apart, self.whole(apart), strict=True))
+        plain = [w for w in new if w not in known] if apart else new
+        for a in range(0, len(plain), 10_000):
+            known.update(zip(plain[a:a + 10_000], self.together(plain[a:a + 10_000]), strict=True))
+        return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text, with END_ID after the last; a null text is empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         odd = pc.match_substring_regex(texts, UNUSUAL).to_numpy(zero_copy_only=False)
         usual = pc.if_else(pa.array(odd), "", texts)
+        # Commas and full stops become words of their own, so that fewer words differ.
+        parted = usual
+        for sign in (",", "."):
+            parted = pc.replace_substring(parted, sign, f" {JOINED if self.keeps_space else ''}{sign}")
+        usual = pc.if_else(pc.match_substring_regex(usual, SIGN_RUN), usual, parted)
         if self.keeps_space:
             # A line break marks its own word; a space belongs to the word behind it. The first
             # word gets a line break too, whose single id is dropped again.
             lines = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), usual, pa.scalar("\n", pa.large_string()))
             split = pc.split_pattern(pc.replace_substring(lines, "\n", " \n"), " ")
         else:
-            split = pc.utf8_split_whitespace(usual)
+            split = pc.utf8_split_whitespace(pc.ascii_lower(usual))
         coded = split.values.dictionary_encode()
         words = coded.dictionary.to_pylist()
         if self.keeps_space:
-            words = [w if not w or w[0] == "\n" else " " + w for w in words]
+            words = [w if not w or w[0] == "\n" else w[1:] if w[0] == JOINED else " " + w for w in words]
         ids = self.words(words)
         flat = np.frombuffer(b"".join(ids), "<u4")
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
