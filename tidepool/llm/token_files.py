@@ -35,10 +35,16 @@ _BYTES = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``ranking, control, data`` of an array of token ids."""
-    used, place, count = np.unique(ids, return_inverse=True, return_counts=True)
+    if ids.max(initial=0) < 1 << 20:
+        # Ids of a vocabulary are small: counting them needs no sorting.
+        count = np.bincount(ids)
+        used, place = np.flatnonzero(count), ids
+        count = count[used]
+    else:
+        used, place, count = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-count, kind="stable")
-    rank = np.empty(len(used), "<u4")
-    rank[order] = np.arange(len(used))
+    rank = np.empty(int(place.max(initial=0)) + 1, "<u4")
+    rank[used[order] if place is ids else order] = np.arange(len(used))
     coded = rank[place]
     more = ((coded > 0xFF).astype(np.uint8) + (coded > 0xFFFF) + (coded > 0xFFFFFF)).astype(np.uint8)
     data = coded.view(np.uint8).reshape(-1, 4)[np.arange(4) <= more[:, None]]
