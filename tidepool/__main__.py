@@ -1,5 +1,5 @@
 """Command line: ``python -m tidepool list`` names every job;
-``python -m tidepool run JOB TABLES [--rows N] [--out PATH]`` runs one over
+``python -m tidepool run JOB TABLES [--rows N] [--out PATH] [--runs PATH]`` runs one over
 a folder of tables and shows its first rows or writes it as parquet."""
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables")
     run.add_argument("--rows", type=int, default=20)
     run.add_argument("--out")
+    run.add_argument("--runs", help="folder that keeps each job's progress, so that the next run goes on from there")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.command == "list":
@@ -47,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tidepool-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    if args.runs:
+        spark.conf.set("spark.tidepool.runs", args.runs)
     df = registry[args.job][0](spark, args.tables)
     if args.out:
         df.write.parquet(args.out)

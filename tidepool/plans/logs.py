@@ -5,12 +5,12 @@ retention, payload shapes, time normalisation and change-event decoding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import changes as C
 from tidepool.functions import json as J
-from tidepool.functions.columns import epoch_millis, event_time, seconds_between
+from tidepool.functions.columns import epoch_millis, event_time, seconds_between, utc_day
 from tidepool.operators.joins import broadcast_small
 from tidepool.operators.maintenance import compact, dedupe, retain
 from tidepool.operators.records import json_records, merge_streams
@@ -149,6 +149,20 @@ def schema_drift(log: DataFrame) -> DataFrame:
     )
 
 
+def topic_partition_sizes(logs: list[DataFrame]) -> DataFrame:
+    """Records and bytes per topic, partition and UTC day, and the bytes left
+    if all earlier days were deleted."""
+    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    days = None
+    for log in logs:
+        rows = distinct_records(log.select(*RECORD_ID, utc_day("timestamp").alias("day"), size.cast("bigint").alias("size")))
+        own = rows.groupBy("topic", "partition", "day").agg(F.count(F.lit(1)).alias("records"), F.sum("size").alias("bytes"))
+        days = own if days is None else days.unionByName(own)
+    days = days.groupBy("topic", "partition", "day").agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes"))
+    later = Window.partitionBy("topic", "partition").orderBy(F.desc("day"))
+    return days.withColumn("bytes_kept", F.sum("bytes").over(later))
+
+
 def normalized_event_times(broker_log: DataFrame, transit_log: DataFrame) -> DataFrame:
     """The event time each record carries, in one timestamp type, and how
     far the record time trails it."""
@@ -181,6 +195,14 @@ ENTITY_COLUMNS = {
     "payment": ["reservationId", "customerName", "date", "amount"],
     "customer": ["customerName", "email", "phone", "birthDay", "accountNumber", "location"],
     "customer_location": ["accountNumber", "location"],
+    "other": [],
+}
+# Members that are not plain text.
+ENTITY_TYPES = {
+    "reservationDate": event_time,
+    "date": event_time,
+    "birthDay": lambda text: text.try_cast("date"),
+    "amount": lambda text: text.try_cast("decimal(18,2)"),
 }
 
 
@@ -191,10 +213,13 @@ def split_entities(change_log: DataFrame) -> DataFrame:
 
 
 def write_entity_tables(typed: DataFrame, path: str) -> None:
-    """One table per entity type, each with that entity's text columns."""
+    """One table per entity type, each with that entity's typed columns;
+    entities of other types keep their JSON text."""
     e = J.parse("entity")
     for kind, cols in ENTITY_COLUMNS.items():
-        rows = typed.filter(F.col("entity_type") == kind).select(*RECORD_ID, *[J.as_text(e, c).alias(c) for c in cols])
+        rows = typed.filter(F.col("entity_type") == kind)
+        typed_cols = [ENTITY_TYPES.get(c, lambda text: text)(J.as_text(e, c)).alias(c) for c in cols]
+        rows = rows.select(*RECORD_ID, *typed_cols, *([] if cols else ["entity"]))
         rows.write.parquet(f"{path}/{kind}")
 
 
@@ -226,6 +251,10 @@ def resume_from_commits_job(spark: SparkSession, tables: str, group: str = "bank
     return resume_from_commits(logs, load(spark, tables, "offset_commits"), group)
 
 
+def topic_partition_sizes_job(spark: SparkSession, tables: str) -> DataFrame:
+    return topic_partition_sizes([load_log(spark, tables, t) for t in ("broker_log", "change_log", "transit_log")])
+
+
 def consumer_lag_job(spark: SparkSession, tables: str) -> DataFrame:
     logs = [load_log(spark, tables, t) for t in ("broker_log", "change_log", "transit_log")]
     return consumer_lag(logs, load(spark, tables, "offset_commits"))
@@ -269,6 +298,13 @@ _LOG = 'SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "pa
 
 READ_TOPIC_RECORDS_SQL = _LOG.format(t="broker_log", w="WHERE topic = 'check-in'")
 
+TOPIC_PARTITION_SIZES_SQL = f"""
+WITH r AS ({' UNION ALL '.join('(' + _LOG.format(t=t, w="") + ')' for t in ("broker_log", "change_log", "transit_log"))}),
+d AS (SELECT topic, "partition", CAST("timestamp" AS DATE) AS day, count(*) AS records,
+             CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS bytes FROM r GROUP BY ALL)
+SELECT *, CAST(sum(bytes) OVER (PARTITION BY topic, "partition" ORDER BY day DESC) AS BIGINT) AS bytes_kept FROM d
+"""
+
 DEDUPE_RECORDS_SQL = _LOG.format(t="broker_log", w="")
 
 TOPIC_PATTERN_RECORDS_SQL = f"""

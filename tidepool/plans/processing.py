@@ -16,7 +16,7 @@ from tidepool.plans._run import stream_to_table
 from tidepool.plans.risk import RISK_JOIN_SCHEMA, risk_by_birth_year
 from tidepool.sinks.topics import as_log_records, keyed_json
 from tidepool.sources.log import RECORD_ID, distinct_records, stream_log
-from tidepool.streaming.runner import new_run_dir, run_available, start_foreach_batch
+from tidepool.streaming.runner import job_dir, new_run_dir, run_available, start_foreach_batch
 from tidepool.streaming.tables import fan_out_writer, write_batch
 from tidepool.tables import table_path
 
@@ -25,7 +25,7 @@ def topic_batch_writer(path: str, topic: str, key: str):
     """Idempotent per-batch writer of keyed JSON records to a topic folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(as_log_records(keyed_json(batch, key), topic), batch_id, f"{path}/topic={topic}")
+        write_batch(as_log_records(keyed_json(batch, key), topic, batch_id=batch_id), batch_id, path, within=["topic"])
 
     return write
 
@@ -49,7 +49,7 @@ def fan_out_risk(spark: SparkSession, change_log: DataFrame, broker_log: DataFra
 
 
 def fan_out_risk_job(spark: SparkSession, tables: str) -> DataFrame:
-    run = new_run_dir(spark, "fan_out_risk")
+    run = job_dir(spark, "fan_out_risk")
     return fan_out_risk(
         spark,
         stream_log(spark, table_path(tables, "change_log")),

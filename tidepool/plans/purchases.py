@@ -18,11 +18,10 @@ from tidepool.operators.aggregates import first_by_key, histogram, list_values,
 from tidepool.operators.records import json_records
 from tidepool.operators.windows import current_window, running_max_before, tumbling
 from tidepool.plans import _sql as Q
-from tidepool.sinks.topics import keyed_json, publish, read_published
+from tidepool.sinks.topics import keyed_json, publish, read_latest, read_published
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
 from tidepool.sources.log import RECORD_ID, distinct_records, of_topic, stream_log
-from tidepool.streaming.runner import new_run_dir, run_available, start_foreach_batch
-from tidepool.streaming.tables import changelog_writer, rebuild_table
+from tidepool.streaming.runner import job_dir, run_available, start_foreach_batch
 from tidepool.tables import load, load_log, table_path
 
 PURCHASES = "purchases"
@@ -220,13 +219,16 @@ def users_with_purchase_totals_job(spark: SparkSession, tables: str) -> DataFram
 
 
 def user_changelog_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream the user table in update mode; every batch's changed rows go to
-    a changelog tagged with the batch id (a retried batch overwrites its own
-    folder), and the table is rebuilt from the changelog."""
-    run = new_run_dir(spark, "user_changelog")
+    """Stream the user table in update mode and publish every batch's writes
+    as records keyed by username, with a null value for a deletion (a retried
+    batch overwrites its own folder); the table is rebuilt from them."""
+    run = job_dir(spark, "user_changelog")
     changes = user_writes(stream_log(spark, table_path(tables, "broker_log")))
-    run_available(start_foreach_batch(changes, changelog_writer(f"{run}/changelog"), f"{run}/checkpoint", mode="update"))
-    return rebuild_table(spark, f"{run}/changelog", "username", deleted="deleted")
+    row = F.to_json(F.struct("email", "phone_number", "address"))
+    keyed = changes.select(F.col("username").alias("key"), F.when(~F.col("deleted"), row).alias("value"))
+    run_available(publish(keyed, f"{run}/topics", "user-changes", f"{run}/checkpoint", mode="update"))
+    rows = read_latest(spark, f"{run}/topics", "user-changes")
+    return rows.select(F.col("key").alias("username"), F.from_json("value", "email string, phone_number string, address string").alias("r")).select("username", "r.*")
 
 
 def purchase_rows_incremental(spark: SparkSession, rows: DataFrame, state: str, topics: str,
@@ -246,7 +248,7 @@ def purchase_rows_incremental(spark: SparkSession, rows: DataFrame, state: str,
 
 
 def purchase_rows_incremental_job(spark: SparkSession, tables: str) -> DataFrame:
-    run = new_run_dir(spark, "purchase_rows_incremental")
+    run = job_dir(spark, "purchase_rows_incremental")
     return purchase_rows_incremental(spark, load(spark, tables, "purchase_rows"), f"{run}/state", f"{run}/topics")
 
 

@@ -20,11 +20,11 @@ from tidepool.operators.aggregates import latest_by_key
 from tidepool.operators.joins import broadcast_small, keep_known
 from tidepool.operators.records import json_records, validate_records
 from tidepool.plans import _sql as Q
-from tidepool.sinks.topics import as_log_records, keyed_json, publish, read_published
+from tidepool.sinks.topics import keyed_json, publish, read_latest, read_published
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
 from tidepool.sources.log import RECORD_ID, distinct_records, matching_topics, stream_log
-from tidepool.streaming.runner import new_run_dir, run_available, start_foreach_batch
-from tidepool.streaming.tables import changelog_writer, materialize, rebuild_table
+from tidepool.streaming.runner import job_dir, new_run_dir, run_available, start_foreach_batch
+from tidepool.streaming.tables import materialize
 from tidepool.tables import load, load_log, table_path
 
 ARRIVALS = r"^transit\.station\.arrivals\..+"
@@ -216,6 +216,42 @@ def keep_known_arrivals(log: DataFrame, stops: DataFrame) -> DataFrame:
     return kept.select("topic", "partition", "offset", "station_id", "train_id", "line")
 
 
+def arrival_headways(log: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each arrival with the time since the train before it at the same
+    platform (line, station and direction), except a platform's first.
+
+    Neighbours are found per day, and a day's first arrival takes the last one
+    of the platform's latest earlier day, so no task sorts all arrivals of a
+    busy platform.
+    """
+    served = stops.select(F.explode(F.array(*(F.struct("station_id", F.when(F.col(x), x).alias("line")) for x in LINES))).alias("s")).select("s.*").distinct()
+    arrivals = arrival_records(log).join(broadcast_small(served), ["station_id", "line"], "left_semi")
+    slot = ["line", "station_id", "direction"]
+    place = F.struct("timestamp", *RECORD_ID)
+    rows = arrivals.select(*slot[:2], _slot_direction(F.col("direction")).alias("direction"), utc_day("timestamp").alias("day"), *RECORD_ID, "timestamp", "train_id")
+    seen = F.struct("timestamp", "train_id")
+    days = rows.groupBy(*slot, "day").agg(F.max_by(seen, place).alias("last"))
+    days = days.select(*slot, "day", F.lag("last").over(Window.partitionBy(*slot).orderBy("day")).alias("earlier"))
+    rows = rows.withColumn("before", F.lag(seen).over(Window.partitionBy(*slot, "day").orderBy("timestamp", *RECORD_ID)))
+    rows = rows.join(days, [*slot, "day"]).withColumn("before", F.coalesce("before", "earlier")).filter(F.col("before").isNotNull())
+    seconds = (F.unix_micros("timestamp") - F.unix_micros("before.timestamp")) / F.lit(1e6)
+    return rows.select(*RECORD_ID, *slot, F.col("timestamp").alias("arrival_time"), "train_id", F.col("before.train_id").alias("previous_train_id"), seconds.alias("headway_seconds"))
+
+
+def station_line_rows(stops: DataFrame) -> DataFrame:
+    """Station rows per (station, line) served, from the flagged stop with the
+    highest stop_id; line ``NoLine`` where none of the stops has a flag."""
+    flags = F.filter(F.array(*(F.when(F.col(x), x) for x in LINES)), lambda x: x.isNotNull())
+    rows = stops.select("station_id", "stop_id", "station_name", "order", F.explode(F.when(F.size(flags) > 0, flags).otherwise(F.array(F.lit("NoLine")))).alias("line"))
+    return only_served_lines(latest_by_key(rows, ["station_id", "line"], F.col("stop_id"), ["station_name", "order"]))
+
+
+def only_served_lines(rows: DataFrame) -> DataFrame:
+    """Drop a station's ``NoLine`` row once it has a line."""
+    served = rows.filter(F.col("line") != "NoLine").select("station_id", F.lit("NoLine").alias("line")).distinct()
+    return rows.join(served, ["station_id", "line"], "left_anti").select("station_id", "line", "station_name", "order")
+
+
 def station_topic_names(stops: DataFrame) -> DataFrame:
     """Each (station id, station name) with its slug and arrival topic name."""
     pairs = stops.select("station_id", "station_name").distinct()
@@ -279,17 +315,25 @@ TRANSIT_SPECS = {
 }
 
 
-def validate_transit_records(log: DataFrame) -> DataFrame:
+def validate_transit_records(log: DataFrame, whole: bool = False) -> DataFrame:
     """Each transit record labelled ``valid`` or by its first defect:
-    ``malformed``, ``missing_field``, ``wrong_type`` or ``bad_enum``."""
-    recs = json_records(log, objects_only=False, with_value=True)
+    ``malformed``, ``missing_field``, ``wrong_type`` or ``bad_enum``. With
+    ``whole`` the rows also carry the record's kind, timestamp, key and value."""
+    recs = json_records(log, objects_only=False, with_key=whole, with_value=True)
     kind = (
         F.when(F.col("topic").startswith(ARRIVALS_PREFIX), "arrival")
         .when(F.col("topic") == TURNSTILE, "turnstile")
         .when(F.col("topic") == WEATHER, "weather")
     )
     labelled = validate_records(recs, kind, TRANSIT_SPECS)
-    return distinct_records(labelled.select(*RECORD_ID, "status"))
+    return distinct_records(labelled.select(*RECORD_ID, "status", *(["kind", "timestamp", "key", "value"] if whole else [])))
+
+
+def typed_transit_records(labelled: DataFrame, kind: str) -> DataFrame:
+    """Valid records of one kind with the typed members of its schema."""
+    readers = {"integer": lambda v, f: J.integer(v, f, "int"), "string": J.string}
+    rows = labelled.filter((F.col("status") == "valid") & (F.col("kind") == kind)).select(*RECORD_ID, "timestamp", J.parse("value").alias("v"))
+    return rows.select(*RECORD_ID, "timestamp", *(readers[t]("v", f).alias(f) for f, t in TRANSIT_SPECS[kind]["types"].items()))
 
 
 def route_entries_by_station(log: DataFrame) -> DataFrame:
@@ -310,26 +354,42 @@ def station_table_job(spark: SparkSession, tables: str) -> DataFrame:
     """Load stop rows above the stored stop_id mark, reduce them to the
     station table and publish its changes keyed by station id; the table is
     rebuilt from the published changelog."""
-    run = new_run_dir(spark, "station_table")
+    run = job_dir(spark, "station_table")
     stops = load(spark, tables, "stops")
     mark = read_mark(spark, f"{run}/mark")
     new = rows_above(stops, "stop_id", mark)
     changes = station_table(new)
     publish(keyed_json(changes, "station_id"), f"{run}/topics", "stations")
     save_mark(spark, f"{run}/mark", new.select(F.col("stop_id").alias("id")), "id")
-    back = read_published(spark, f"{run}/topics", "stations").select(
+    back = read_latest(spark, f"{run}/topics", "stations").select(
         F.from_json("value", "station_id int, station_name string, order int, line string").alias("r")
     )
     return back.select("r.*")
 
 
+def station_line_table_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Load stop rows above the stored stop_id mark and publish their station
+    rows keyed by station and line; the table is rebuilt from the topic."""
+    run = job_dir(spark, "station_line_table")
+    new = rows_above(load(spark, tables, "stops"), "stop_id", read_mark(spark, f"{run}/mark"))
+    publish(keyed_json(station_line_rows(new), F.concat_ws("/", "station_id", "line")), f"{run}/topics", "station-lines")
+    save_mark(spark, f"{run}/mark", new.select(F.col("stop_id").alias("id")), "id")
+    rows = read_latest(spark, f"{run}/topics", "station-lines")
+    return only_served_lines(rows.select(F.from_json("value", "station_id int, line string, station_name string, order int").alias("r")).select("r.*"))
+
+
+def arrival_headways_job(spark: SparkSession, tables: str) -> DataFrame:
+    return arrival_headways(load_log(spark, tables, "transit_log"), load(spark, tables, "stops"))
+
+
 def turnstile_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     """Counts kept current in update mode over the stream and published as
-    a keyed changelog; the table is rebuilt from it."""
-    run = new_run_dir(spark, "turnstile_summary")
+    records keyed by station; the table is rebuilt from them."""
+    run = job_dir(spark, "turnstile_summary")
     counts = turnstile_summary(stream_log(spark, table_path(tables, "transit_log")))
-    run_available(start_foreach_batch(counts, changelog_writer(f"{run}/changelog"), f"{run}/checkpoint", mode="update"))
-    return rebuild_table(spark, f"{run}/changelog", "station_id")
+    run_available(publish(keyed_json(counts, "station_id"), f"{run}/topics", "turnstile-summary", f"{run}/checkpoint", mode="update"))
+    rows = read_latest(spark, f"{run}/topics", "turnstile-summary")
+    return rows.select(F.from_json("value", "station_id int, count bigint").alias("r")).select("r.*")
 
 
 def train_positions_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -391,14 +451,18 @@ def busiest_stations_job(spark: SparkSession, tables: str) -> DataFrame:
 def validate_transit_records_job(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine invalid records with their status, pass valid ones on as
     typed rows, and return every record's status."""
-    run = new_run_dir(spark, "validate_transit_records")
-    labelled = validate_transit_records(load_log(spark, tables, "transit_log"))
+    return quarantine_transit_records(spark, load_log(spark, tables, "transit_log"), new_run_dir(spark, "validate_transit_records"))
+
+
+def quarantine_transit_records(spark: SparkSession, log: DataFrame, run: str) -> DataFrame:
+    """Write ``run/quarantine`` (whole invalid records with their status) and
+    ``run/valid/<kind>`` (typed rows); returns every record's status."""
+    labelled = validate_transit_records(log, whole=True)
     labelled.write.parquet(f"{run}/labelled")
     labelled = spark.read.parquet(f"{run}/labelled")
     labelled.filter(F.col("status") != "valid").write.parquet(f"{run}/quarantine")
-    valid = labelled.filter(F.col("status") == "valid")
-    log = load_log(spark, tables, "transit_log")
-    arrival_records(log).join(valid.select(*RECORD_ID), RECORD_ID, "left_semi").write.parquet(f"{run}/valid/arrival")
+    for kind in TRANSIT_SPECS:
+        typed_transit_records(labelled, kind).write.parquet(f"{run}/valid/{kind}")
     return labelled.select("topic", "partition", "offset", "status")
 
 
@@ -406,7 +470,7 @@ def route_entries_by_station_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write each entry under the folder of its per-station topic."""
     run = new_run_dir(spark, "route_entries_by_station")
     rows = route_entries_by_station(load_log(spark, tables, "transit_log"))
-    as_log_records(rows, F.col("topic")).write.mode("append").partitionBy("topic").parquet(f"{run}/topics")
+    publish(rows, f"{run}/topics", F.col("topic"))
     return read_published(spark, f"{run}/topics").select("topic", "key", "value")
 
 
@@ -418,7 +482,7 @@ def materialize_turnstile_counts(spark: SparkSession, transit: DataFrame, path:
 
 
 def materialize_turnstile_counts_job(spark: SparkSession, tables: str) -> DataFrame:
-    run = new_run_dir(spark, "materialize_turnstile_counts")
+    run = job_dir(spark, "materialize_turnstile_counts")
     return materialize_turnstile_counts(spark, stream_log(spark, table_path(tables, "transit_log")), f"{run}/turnstile_counts")
 
 
@@ -437,6 +501,12 @@ SELECT topic, "partition", "offset", "timestamp", k, v, {Q.integer('station_id',
 FROM ({Q.json_objects('transit_log', TURNSTILE)})
 """
 
+STATION_LINE_TABLE_SQL = """
+WITH f AS (SELECT station_id, stop_id, station_name, "order", unnest(['red', 'blue', 'green', 'NoLine']) AS line,
+                  unnest([red, blue, green, NOT bool_or(red OR blue OR green) OVER (PARTITION BY station_id)]) AS flag FROM stops)
+SELECT DISTINCT ON (station_id, line) station_id, line, station_name, "order" FROM f WHERE flag ORDER BY station_id, line, stop_id DESC
+"""
+
 TURNSTILE_SUMMARY_SQL = f'SELECT station_id, count(*) AS "count" FROM ({_TURNSTILE}) WHERE station_id IS NOT NULL GROUP BY station_id'
 
 MATERIALIZE_TURNSTILE_COUNTS_SQL = TURNSTILE_SUMMARY_SQL
@@ -514,6 +584,17 @@ SELECT line, station_id, station_name, CAST(row_number() OVER w - 1 AS INTEGER)
 FROM st WINDOW w AS (PARTITION BY line ORDER BY "order", station_id)
 """
 
+ARRIVAL_HEADWAYS_SQL = f"""
+WITH a AS (
+  SELECT topic, "partition", "offset", line, station_id, CASE WHEN direction = 'a' THEN 'a' ELSE 'b' END AS direction, "timestamp", train_id
+  FROM ({_ARRIVALS}) x WHERE EXISTS (SELECT 1 FROM stops s WHERE s.station_id = x.station_id
+    AND ((x.line = 'red' AND s.red) OR (x.line = 'blue' AND s.blue) OR (x.line = 'green' AND s.green)))),
+b AS (SELECT *, lag("timestamp") OVER w AS t0, lag(train_id) OVER w AS previous_train_id FROM a
+      WINDOW w AS (PARTITION BY line, station_id, direction ORDER BY "timestamp", topic, "partition", "offset"))
+SELECT topic, "partition", "offset", line, station_id, direction, "timestamp" AS arrival_time, train_id, previous_train_id,
+       (epoch_us("timestamp") - epoch_us(t0)) / 1e6 AS headway_seconds FROM b WHERE t0 IS NOT NULL
+"""
+
 KEEP_KNOWN_ARRIVALS_SQL = f"""
 SELECT topic, "partition", "offset", station_id, train_id, line FROM ({_ARRIVALS})
 WHERE station_id IN (SELECT station_id FROM stops)

@@ -12,11 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from tidepool.sources.log import LOG_SCHEMA
-from tidepool.streaming.runner import start_to_files
+from tidepool.sources.log import LOG_COLUMNS, LOG_SCHEMA
+from tidepool.streaming.runner import start_foreach_batch
+from tidepool.streaming.tables import table_exists, write_batch
 
-DEFAULT_PARTITIONS = 4
+DEFAULT_PARTITIONS = 16
+# Offsets set aside for one batch: 2**33 rows in each of at most 1024 tasks.
+MOST_TASKS = 1 << 10
+BATCH_OFFSETS = 1 << 43
 
 
 def keyed_json(df: DataFrame, key: str | Column | None, columns: list[str] | None = None) -> DataFrame:
@@ -33,51 +38,65 @@ def keyed_text(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.select(F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value"))
 
 
-def as_log_records(df: DataFrame, topic: str | Column, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+def as_log_records(df: DataFrame, topic: str | Column, partitions: int = DEFAULT_PARTITIONS, batch_id: int = 0) -> DataFrame:
     """``key, value`` text rows to log records of ``topic``.
 
-    The partition is a hash of the key, so one key keeps its order within a
-    partition; records without a key go to partition 0. The broker would
-    assign offsets, so they are left null here.
+    The partition is a hash of the key, so one key keeps to a partition;
+    records without a key are spread by their value. Offsets are unique, rise
+    from batch to batch, and come out the same when a batch is written again,
+    because each partition's rows are put in a fixed order first. They have
+    gaps, as a compacted log has.
     """
+    key, value = F.encode(F.col("key"), "UTF-8"), F.encode(F.col("value"), "UTF-8")
+    partition = F.pmod(F.xxhash64(F.coalesce(key, value)), F.lit(partitions)).cast("int")
     topic_col = F.lit(topic) if isinstance(topic, str) else topic
-    key_bytes = F.encode(F.col("key"), "UTF-8")
-    return df.select(
-        key_bytes.alias("key"),
-        F.encode(F.col("value"), "UTF-8").alias("value"),
-        topic_col.alias("topic"),
-        F.when(F.col("key").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(key_bytes), F.lit(partitions)))
-        .cast("int")
-        .alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-    )
+    records = df.select(key.alias("key"), value.alias("value"), topic_col.alias("topic"), partition.alias("partition"))
+    tasks = min(MOST_TASKS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = records.repartition(tasks, "topic", "partition").sortWithinPartitions("topic", "partition", "key", "value")
+    return ordered.select("*", (F.monotonically_increasing_id() + F.lit(batch_id * BATCH_OFFSETS)).alias("offset"),
+                          F.current_timestamp().alias("timestamp")).select(*LOG_COLUMNS)
 
 
-def publish(df: DataFrame, path: str, topic: str | Column, checkpoint: str | None = None):
+def publish(df: DataFrame, path: str, topic: str | Column, checkpoint: str | None = None, mode: str = "append"):
     """Append keyed records to the offline topic folder ``path``.
 
     A streaming ``df`` needs ``checkpoint`` and returns the started query; a
-    batch ``df`` is written at once and returns None.
+    batch ``df`` is written at once, behind what the folder holds, and returns
+    None. Each batch has its own folder, so writing it again adds no copies.
     """
-    records = as_log_records(df, topic)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(as_log_records(batch, topic, batch_id=batch_id), batch_id, path, within=["topic"])
+
     if df.isStreaming:
-        return start_to_files(records, path, checkpoint, partition_by=["topic"])
-    records.write.mode("append").partitionBy("topic").parquet(path)
+        return start_foreach_batch(df, write, checkpoint, mode=mode)
+    last = df.sparkSession.read.parquet(path).agg(F.max("batch_id")).first()[0] if table_exists(df.sparkSession, path) else None
+    write(df, 0 if last is None else last + 1)
     return None
 
 
+def read_topic_folder(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
+    """Log records of an offline topic folder; none if nothing was published."""
+    try:
+        df = spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return df if topic is None else df.filter(F.col("topic") == topic)
+
+
 def read_published(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
-    """Read an offline topic folder back as ``key, value`` text (and topic)."""
-    df = spark.read.schema(LOG_SCHEMA).parquet(path)
-    if topic is not None:
-        df = df.filter(F.col("topic") == topic)
-    return df.select(
+    """An offline topic folder as ``key, value`` text (and topic)."""
+    return read_topic_folder(spark, path, topic).select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "topic"
     )
 
 
+def read_latest(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """The table that a keyed topic describes: each key's last ``value``;
+    a null value deletes its key."""
+    last = read_topic_folder(spark, path, topic).groupBy("key").agg(F.max_by(F.struct("value"), "offset").alias("r"))
+    return last.select(F.col("key").cast("string").alias("key"), F.col("r.value").cast("string").alias("value")).filter("value is not null")
+
+
 def write_kafka_stream(df: DataFrame, servers: str, topic: str | None, checkpoint: str):
     """Publish ``key, value`` rows to Kafka; with ``topic`` None each row's
     ``topic`` column routes it."""
@@ -91,21 +110,6 @@ def write_kafka_stream(df: DataFrame, servers: str, topic: str | None, checkpoin
     return writer.start()
 
 
-def write_routed(df: DataFrame, path: str, topic_col: str = "topic", checkpoint: str | None = None):
-    """Publish ``key, value`` rows each to the topic named in its own
-    ``topic_col`` (one folder per topic offline; Kafka reads the column)."""
-    records = as_log_records(df, F.col(topic_col))
-    if df.isStreaming:
-        return start_to_files(records, path, checkpoint, partition_by=["topic"])
-    records.write.mode("append").partitionBy("topic").parquet(path)
-    return None
-
-
-def write_console(df: DataFrame, truncate: bool = False, rows: int = 20):
-    """Print each micro-batch of a stream (for watching a job by hand)."""
-    return df.writeStream.format("console").option("truncate", truncate).option("numRows", rows).start()
-
-
 def store_log(log: DataFrame, path: str, offsets_per_file: int = 1 << 20) -> None:
     """Write log records as a table partitioned by topic, so a job's topic
     filter prunes whole folders instead of reading every record. Rows are

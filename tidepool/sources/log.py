@@ -13,6 +13,8 @@ the scan (topic equality becomes a parquet ``PushedFilter``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -99,10 +101,14 @@ def of_topics(log: DataFrame, topics: list[str]) -> DataFrame:
 
 
 def matching_topics(log: DataFrame, pattern: str) -> DataFrame:
-    """Records whose whole topic name matches a regular expression."""
+    """Records whose whole topic name matches a regular expression. The
+    literal text it begins with is also compared on its own, since a scan can
+    skip row groups by it but not by an expression."""
     anchored = pattern if pattern.startswith("^") else "^" + pattern
     anchored = anchored if anchored.endswith("$") else anchored + "$"
-    return log.filter(F.col("topic").rlike(anchored))
+    literal = re.match(r"\^((?:[\w-]|\\[.-])*)(?![*?+{|])", anchored)
+    prefix = "" if "|" in anchored or not literal else literal[1].replace("\\", "")
+    return log.filter(F.col("topic").startswith(prefix) & F.col("topic").rlike(anchored))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

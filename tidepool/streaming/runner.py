@@ -37,9 +37,24 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidepool/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder for a job that can go on where it stopped.
+
+    With the session setting ``spark.tidepool.runs`` it is the job's own folder
+    there, so the next run finds the checkpoints, marks and tables of the last
+    one. Without it, every run starts afresh.
+    """
+    runs = spark.conf.get("spark.tidepool.runs", None)
+    return f"{runs.rstrip('/')}/{job}" if runs else new_run_dir(spark, job)
+
+
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
-    """Wait for an ``availableNow`` query and raise its error, if any."""
-    query.awaitTermination(timeout_s)
+    """Wait for an ``availableNow`` query and raise its error, if any. A query
+    that isn't done in time is stopped and raises TimeoutError, so that nobody
+    takes its partial output for the whole."""
+    if query.awaitTermination(timeout_s) is False:
+        query.stop()
+        raise TimeoutError(f"the query was not done after {timeout_s} s; it can be resumed from its checkpoint")
     if query.exception() is not None:
         raise query.exception()
     return query

@@ -16,15 +16,15 @@ from pyspark.sql.utils import AnalysisException
 from tidepool.streaming.runner import run_available, start_foreach_batch, start_to_files
 
 
-def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet") -> None:
-    """Write one micro-batch to ``path/batch_id=<n>``, replacing any earlier
-    attempt of the same batch."""
+def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet", within: list[str] | None = None) -> None:
+    """Write one micro-batch to ``path/batch_id=<n>`` (below folders of the
+    ``within`` columns), replacing any earlier attempt of the same batch."""
     (
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
-        .partitionBy("batch_id")
+        .partitionBy(*(within or []), "batch_id")
         .save(path)
     )
 
@@ -94,12 +94,16 @@ def materialize(spark: SparkSession, stream: DataFrame, path: str, key: str | li
     """Create a persistent table from ``stream`` unless it already exists,
     then read it. Without ``key`` rows are appended (a table of events);
     with ``key`` the stream is an update-mode aggregate kept as a changelog
-    and read back as its current rows. An existing table is left alone and
-    no second writer is started."""
+    and read back as its current rows. A finished table is left alone and no
+    second writer is started; one whose first run broke off is completed from
+    that run's checkpoint."""
+    built = table_exists(spark, f"{path}/built")
     if key is None:
-        if not table_exists(spark, f"{path}/table"):
+        if not built:
             run_available(start_to_files(stream, f"{path}/table", f"{path}/checkpoint"))
+            spark.range(1).write.mode("overwrite").parquet(f"{path}/built")
         return spark.read.schema(stream.schema).parquet(f"{path}/table")
-    if not table_exists(spark, f"{path}/changelog"):
+    if not built:
         run_available(start_foreach_batch(stream, changelog_writer(f"{path}/changelog"), f"{path}/checkpoint", mode="update"))
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/built")
     return rebuild_table(spark, f"{path}/changelog", key)
