@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_ID = 0
-KEPT_WORDS = 500_000
+KEPT_WORDS = 400_000
 #: Runs of white space, a space at the end, and characters that libraries do not agree to call white space.
 UNUSUAL = r"\s\s| $|[\x{02}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
