@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.storage import written
-from tidepool.llm.tokens import encoder, vocabulary
+from tidepool.llm.tokens import ENCODED_BYTES, encoder, vocabulary
 from tidepool.llm.words import text_slices
 from tidepool.tables import load
 
@@ -38,7 +38,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def _cut(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_slices(batch["text"]):
+            for a, b in text_slices(batch["text"], ENCODED_BYTES):
                 out = []
                 for doc, ids in zip(batch["doc_id"][a:b].to_pylist(), encoder(path).encode(batch["text"][a:b]), strict=True):
                     for start in range(0, len(ids), capacity):
@@ -208,7 +208,7 @@ def packed_sequences(docs: DataFrame, placed: DataFrame, tokenizer: str) -> Data
     ``placed`` (from ``pack_documents``) describes. ``doc_id`` must be unique."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_slices(batch["text"]):
+            for a, b in text_slices(batch["text"], ENCODED_BYTES):
                 yield pa.record_batch([batch["doc_id"][a:b], pa.array([x.astype(np.int32) for x in encoder(tokenizer).encode(batch["text"][a:b])], pa.list_(pa.int32()))],
                                       names=["doc_id", "ids"])
 

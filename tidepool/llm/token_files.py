@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.storage import written
-from tidepool.llm.tokens import encoder, vocabulary
+from tidepool.llm.tokens import ENCODED_BYTES, encoder, vocabulary
 from tidepool.llm.words import text_slices
 from tidepool.streaming.runner import new_run_dir
 from tidepool.tables import load
@@ -75,7 +75,7 @@ def _encode_blocks(path: str):
                 "ranking": pa.array([ranking], pa.binary()), "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary())})
 
         for batch in batches:
-            for a, b in text_slices(batch["text"]):
+            for a, b in text_slices(batch["text"], ENCODED_BYTES):
                 for doc, tokens in zip(batch["doc_id"][a:b].to_pylist(), encoder(path).encode(batch["text"][a:b]), strict=True):
                     if held and held + len(tokens) > BLOCK_TOKENS:
                         yield packed()

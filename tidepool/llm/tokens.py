@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 END_ID = 0
 KEPT_WORDS = 400_000
+#: Text encoded at once; words that repeat within it are looked up once.
+ENCODED_BYTES = 3_000_000
 #: Runs of white space, a space at the end, and characters that libraries do not agree to call white space.
 UNUSUAL = r"\s\s| $|[\x{02}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
@@ -61,23 +63,32 @@ class TextEncoder:
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(raw)], strict=True)]
 
+    def spaced(self, word: str) -> str:
+        """A word with the white space that belongs to it."""
+        if not self.keeps_space or not word or word[0] == "\n":
+            return word
+        return word[1:] if word[0] == JOINED else " " + word
+
     def words(self, words: list[str]) -> list[bytes]:
         """Ids of each distinct word. Words of the last KEPT_WORDS or more are
         remembered; older ones are forgotten unless they come up again."""
         if len(self.known) > KEPT_WORDS:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
-        new = [w for w in words if w not in known]
+        ids = list(map(known.get, words))
+        new = [w for w, i in zip(words, ids, strict=True) if i is None]
+        if not new:
+            return ids
         if older:
             known.update((w, older[w]) for w in new if w in older)
             new = [w for w in new if w not in known]
         # Apart go words with the mark's sign and, where words carry their white space, those without any.
-        apart = [w for w in new if "|" in w or (self.keeps_space and w[:1] not in (" ", "\n", ""))]
+        apart = [w for w in new if "|" in w or (self.keeps_space and w[:1] == JOINED)]
         if apart:
-            known.update(zip(apart, self.whole(apart), strict=True))
+            known.update(zip(apart, self.whole(list(map(self.spaced, apart))), strict=True))
         plain = [w for w in new if w not in known] if apart else new
         for a in range(0, len(plain), 10_000):
-            known.update(zip(plain[a:a + 10_000], self.together(plain[a:a + 10_000]), strict=True))
+            known.update(zip(plain[a:a + 10_000], self.together(list(map(self.spaced, plain[a:a + 10_000]))), strict=True))
         return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -98,10 +109,7 @@ class TextEncoder:
         else:
             split = pc.utf8_split_whitespace(pc.ascii_lower(usual))
         coded = split.values.dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if self.keeps_space:
-            words = [w if not w or w[0] == "\n" else w[1:] if w[0] == JOINED else " " + w for w in words]
-        ids = self.words(words)
+        ids = self.words(coded.dictionary.to_pylist())
         flat = np.frombuffer(b"".join(ids), "<u4")
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begin = np.cumsum(size) - size
