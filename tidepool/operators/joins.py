@@ -2,7 +2,8 @@
 
 All joins here are equi-joins, so Spark plans them as hash or sort-merge
 joins on the key; with adaptive execution on, a side that turns out small at
-run time is broadcast and a skewed key's partitions are split. Nothing is
+run time is broadcast and, in batch joins, a skewed key's partitions are
+split; a stream join keeps all rows of a key in one state partition. Nothing is
 broadcast on a guess: ``broadcast_small`` is only for inputs whose size is
 bounded independently of the data (a station list, one row per topic
 partition).
