@@ -21,7 +21,7 @@ from tidepool.plans import _sql as Q
 from tidepool.sinks.topics import keyed_json, publish, read_latest, read_published
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
 from tidepool.sources.log import RECORD_ID, distinct_records, of_topic, stream_log
-from tidepool.streaming.runner import job_dir, run_available, start_foreach_batch
+from tidepool.streaming.runner import job_dir, run_available
 from tidepool.tables import load, load_log, table_path
 
 PURCHASES = "purchases"

@@ -23,7 +23,7 @@ from tidepool.plans import _sql as Q
 from tidepool.sinks.topics import keyed_json, publish, read_latest, read_published
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
 from tidepool.sources.log import RECORD_ID, distinct_records, matching_topics, stream_log
-from tidepool.streaming.runner import job_dir, new_run_dir, run_available, start_foreach_batch
+from tidepool.streaming.runner import job_dir, new_run_dir, run_available
 from tidepool.streaming.tables import materialize
 from tidepool.tables import load, load_log, table_path
 
