@@ -124,3 +124,19 @@ def preview(df: DataFrame, n: int, order: list | None = None) -> DataFrame:
     """The first ``n`` rows, in ``order`` when given (a top-n per task, then
     one merge of ``n`` rows per task)."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def median_by_key(df: DataFrame, keys: list[str], value: str, width: int) -> DataFrame:
+    """Exact median of an integer column per key, as ``median``.
+
+    Counts per slice of ``width`` values tell which slices hold the middle
+    ranks; only the rows of those are sorted. Null keys and values are left out.
+    """
+    rows = df.select(*keys, value, F.floor(F.col(value) / width).alias("__s"))
+    key = Window.partitionBy(*keys)
+    slices = rows.groupBy(*keys, "__s").agg(F.count(value).alias("__n"))
+    slices = slices.select(*keys, "__s", (F.sum("__n").over(key.orderBy("__s")) - F.col("__n")).alias("__before"), "__n", F.sum("__n").over(key).alias("__all"))
+    low, high = F.floor((F.col("__all") - 1) / 2), F.floor(F.col("__all") / 2)
+    middle = slices.filter((F.col("__before") <= high) & (F.col("__before") + F.col("__n") > low))
+    ranked = rows.join(middle, [*keys, "__s"]).withColumn("__rank", F.col("__before") + F.row_number().over(Window.partitionBy(*keys, "__s").orderBy(value)) - 1)
+    return ranked.filter((F.col("__rank") == low) | (F.col("__rank") == high)).groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.windows import duration_micros
+
 
 def join_streams(left: DataFrame, right: DataFrame, on: Column | str | list[str], how: str = "inner") -> DataFrame:
     """Inner many-to-many join, unbounded in time (both sides kept in state
@@ -31,17 +33,28 @@ def join_within(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     With ``watermark`` set on streams, Spark derives from the bound how long
     each side must be kept and frees older state; outer rows without a
     partner are emitted once the watermark passes the bound.
+
+    Both sides are also cut into slices as long as the bound: a left row lies
+    in its own slice and a right row in the one or two slices that it can
+    reach. Each pair meets once, and only rows of near times are compared,
+    however many a key has.
     """
     if watermark and left.isStreaming:
         left = left.withWatermark(left_ts, watermark)
     if watermark and right.isStreaming:
         right = right.withWatermark(right_ts, watermark)
+    length = max(1, duration_micros(upper) - duration_micros(lower))
+    slice_of = lambda ts: F.floor(F.unix_micros(ts) / F.lit(length))
+    left = left.withColumn("__slice", slice_of(F.col(left_ts)))
+    reach = F.sequence(slice_of(F.col(right_ts) - F.expr(f"INTERVAL {upper}")), slice_of(F.col(right_ts) - F.expr(f"INTERVAL {lower}")))
+    right = right.withColumn("__reached", F.explode(reach))
     cond = (
         (left[left_key] == right[right_key])
+        & (left["__slice"] == right["__reached"])
         & (right[right_ts] >= left[left_ts] + F.expr(f"INTERVAL {lower}"))
         & (right[right_ts] <= left[left_ts] + F.expr(f"INTERVAL {upper}"))
     )
-    return left.join(right, cond, how)
+    return left.join(right, cond, how).drop("__slice", "__reached")
 
 
 def enrich(stream: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:

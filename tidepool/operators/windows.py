@@ -165,8 +165,25 @@ def running_max_before(df: DataFrame, part: list[str], order: str, value: str, b
     return out.withColumn(name, F.greatest("__prev", "__inner")).drop("__b", "__prev", "__inner")
 
 
+def neighbor(df: DataFrame, keys: list[str], order: list[str], value: Column, bucket: Column, name: str, after: bool = False) -> DataFrame:
+    """Add ``value`` (a struct) of the row before each row (or after it) by ``order``
+    within ``keys``; null for the first (last) row.
+
+    ``bucket`` must rise with ``order``, such as the day of the ordering time:
+    rows are sorted per (key, bucket), and the row at a bucket's edge takes its
+    neighbour from the nearest other bucket of its key. Rows with a null key
+    are dropped.
+    """
+    near, edge = (F.lead, F.min_by) if after else (F.lag, F.max_by)
+    rows = df.withColumn("__b", bucket)
+    edges = rows.groupBy(*keys, "__b").agg(edge(value, F.struct(*order)).alias("__edge"))
+    edges = edges.select(*keys, "__b", near("__edge").over(Window.partitionBy(*keys).orderBy("__b")).alias("__far"))
+    rows = rows.withColumn(name, near(value).over(Window.partitionBy(*keys, "__b").orderBy(*order)))
+    return rows.join(edges, [*keys, "__b"]).withColumn(name, F.coalesce(name, "__far")).drop("__b", "__far")
+
+
 def sessions_bucketed(df: DataFrame, keys: list[str], ts: str, gap: str, distinct_of: str | None = None,
-                      bucket: str = "1 hour") -> DataFrame:
+                      bucket: str = "1 hour", list_of: Column | None = None) -> DataFrame:
     """Per key, sessions split by more than ``gap`` of silence, without
     sorting all events of a key in one task.
 
@@ -176,7 +193,8 @@ def sessions_bucketed(df: DataFrame, keys: list[str], ts: str, gap: str, distinc
     runs over two rows per (key, bucket): each bucket's last session takes
     the start of the chain it belongs to, carried forward with a window over
     the key's buckets. Returns ``session_start``, ``session_end`` (last event
-    plus ``gap``), ``events`` and, with ``distinct_of``, ``distinct_values``.
+    plus ``gap``), ``events`` and, with ``distinct_of``, ``distinct_values``;
+    with ``list_of``, its non-null values in rising order as ``listed``.
     """
     gap_us = duration_micros(gap)
     b_us = duration_micros(bucket)
@@ -185,6 +203,8 @@ def sessions_bucketed(df: DataFrame, keys: list[str], ts: str, gap: str, distinc
     aggs = [F.min(ts).alias("__s"), F.max(ts).alias("__l"), F.count(F.lit(1)).alias("__n")]
     if distinct_of:
         aggs.append(F.collect_set(distinct_of).alias("__v"))
+    if list_of is not None:
+        aggs.append(F.collect_list(list_of).alias("__list"))
     part = rows.groupBy(*keys, "__b", F.session_window(ts, gap)).agg(*aggs).drop("session_window")
 
     ends = part.groupBy(*keys, "__b").agg(
@@ -213,4 +233,6 @@ def sessions_bucketed(df: DataFrame, keys: list[str], ts: str, gap: str, distinc
              F.sum("__n").alias("events")]
     if distinct_of:
         final.append(F.size(F.array_distinct(F.flatten(F.collect_list("__v")))).cast("bigint").alias("distinct_values"))
+    if list_of is not None:
+        final.append(F.sort_array(F.flatten(F.collect_list("__list"))).alias("listed"))
     return tagged.groupBy(*keys, "__root").agg(*final).drop("__root")

@@ -14,7 +14,7 @@ from tidepool.functions import changes as C
 from tidepool.functions import json as J
 from tidepool.functions.columns import month_form_utc, utc_day
 from tidepool.operators.aggregates import latest_by_key
-from tidepool.operators.joins import find_unmatched
+from tidepool.operators.joins import as_of_join, find_unmatched, version_intervals
 from tidepool.operators.maintenance import decrypt_with_keys, encrypt_by_subject
 from tidepool.operators.records import json_records, sql_over_view
 from tidepool.operators.windows import running_total
@@ -80,8 +80,9 @@ def customer_deposits(log: DataFrame, change_log: DataFrame, threshold: float =
     )
 
 
-def withdrawal_locations(log: DataFrame) -> DataFrame:
-    """Bank withdrawals with the ATM record of the same transaction."""
+def located_withdrawals(log: DataFrame) -> DataFrame:
+    """Bank withdrawals with the ATM record of the same transaction and that
+    record's time."""
     w = json_records(log, WITHDRAWALS)
     w = distinct_records(
         w.select(
@@ -96,16 +97,22 @@ def withdrawal_locations(log: DataFrame) -> DataFrame:
     a = distinct_records(
         a.select(
             *RECORD_ID,
+            F.col("timestamp").alias("atm_time"),
             J.string("v", "transactionDate").alias("transactionDate"),
             J.integer("v", "transactionId").alias("atmTransactionId"),
             J.string("v", "atmLocation").alias("atmLocation"),
         )
     ).drop(*RECORD_ID)
     return w.join(a, w["transactionId"] == a["atmTransactionId"], "inner").select(
-        "accountNumber", "amount", "dateAndTime", "transactionId", "transactionDate", "atmLocation"
+        "accountNumber", "amount", "dateAndTime", "transactionId", "transactionDate", "atmLocation", "atm_time"
     )
 
 
+def withdrawal_locations(log: DataFrame) -> DataFrame:
+    """Bank withdrawals with the date and place of their ATM record."""
+    return located_withdrawals(log).drop("atm_time")
+
+
 def location_records(change_log: DataFrame) -> DataFrame:
     """Location reports: entities with an accountNumber and no birthDay."""
     ents = C.entities(of_topic(change_log, C.CHANGE_TOPIC))
@@ -214,6 +221,16 @@ def forget_subjects(spark: SparkSession, log: DataFrame, keys: DataFrame, store:
     back = decrypt_with_keys(spark.read.parquet(store), keys)
     return back.select("topic", "partition", "offset", "accountNumber", "readable", "value")
 
+def withdrawals_away_from_customer(log: DataFrame, change_log: DataFrame) -> DataFrame:
+    """ATM withdrawals made elsewhere than the customer's last reported
+    location at that time, to check for card misuse."""
+    reports = location_records(change_log).filter(F.col("accountNumber").isNotNull() & F.col("location").isNotNull())
+    reports = version_intervals(reports, "accountNumber", ["timestamp", "partition", "offset"]).select(
+        "accountNumber", "location", F.col("timestamp").alias("reported_time"), "valid_from", "valid_to")
+    rows = as_of_join(located_withdrawals(log).filter(F.col("atmLocation").isNotNull()), reports, "accountNumber", "atm_time")
+    return rows.filter(F.col("atmLocation") != F.col("location")).select(
+        "accountNumber", "amount", "transactionId", "atmLocation", "atm_time", "location", "reported_time")
+
 
 # ---- jobs over a folder of tables -------------------------------------------------
 
@@ -279,6 +296,10 @@ def forget_subjects_job(spark: SparkSession, tables: str) -> DataFrame:
     return forget_subjects(spark, load_log(spark, tables, "broker_log"), load(spark, tables, "subject_keys"), f"{run}/encrypted")
 
 
+def withdrawals_away_from_customer_job(spark: SparkSession, tables: str) -> DataFrame:
+    return withdrawals_away_from_customer(load_log(spark, tables, "broker_log"), load_log(spark, tables, "change_log"))
+
+
 # ---- expected answers in DuckDB SQL over the same tables -----------------------------
 
 _MONTH_FORM = "%b %-d, %Y, %-I:%M:%S %p"
@@ -413,3 +434,16 @@ WHERE {Q.integer('transactionId')} IS NULL OR {Q.integer('transactionId')} NOT I
   SELECT {Q.integer('transactionId')} FROM ({Q.json_objects('broker_log', WITHDRAWALS)})
   WHERE {Q.integer('transactionId')} IS NOT NULL)
 """
+
+WITHDRAWALS_AWAY_FROM_CUSTOMER_SQL = f"""
+WITH w AS (SELECT {Q.string('accountNumber')} AS accountNumber, {Q.number('amount')} AS amount, {Q.integer('transactionId')} AS transactionId
+           FROM ({Q.json_objects('broker_log', WITHDRAWALS)})),
+a AS (SELECT "timestamp" AS atm_time, {Q.integer('transactionId')} AS transactionId, {Q.string('atmLocation')} AS atmLocation
+      FROM ({Q.json_objects('broker_log', ATM_WITHDRAWALS)}))
+SELECT w.accountNumber, w.amount, w.transactionId, a.atmLocation, a.atm_time, l.location, l."timestamp" AS reported_time
+FROM w JOIN a ON w.transactionId = a.transactionId
+JOIN LATERAL (SELECT location, "timestamp" FROM ({_LOCATIONS}) l
+              WHERE l.accountNumber = w.accountNumber AND l.location IS NOT NULL AND l."timestamp" <= a.atm_time
+              ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC LIMIT 1) l ON true
+WHERE a.atmLocation <> l.location
+"""

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import changes as C
 from tidepool.functions import json as J
+from tidepool.functions.columns import utc_day
 from tidepool.operators.records import json_records
+from tidepool.operators.windows import neighbor, running_total
+from tidepool.plans import _sql as Q
 from tidepool.plans._run import read_json_topic, stream_to_table, stream_to_topic
 from tidepool.sinks.topics import keyed_json
 from tidepool.sources.log import RECORD_ID, distinct_records, of_topic, stream_log
@@ -22,6 +25,7 @@ from tidepool.tables import load_log, table_path
 
 RISK_TOPIC = "risk-events"
 RISK_OUT_TOPIC = "risk-by-birth-year"
+CUSTOMER_DETAILS = ["customerName", "phone", "birthDay", "accountNumber", "location"]
 RISK_JOIN_SCHEMA = "email string, birthYear string, customer string, score double"
 
 
@@ -108,6 +112,44 @@ def _iso_instant(col):
 
     return iso_instant(col)
 
+def missing_risk_points(change_log: DataFrame, broker_log: DataFrame) -> DataFrame:
+    """Risk events that give no scored row in ``risk_by_birth_year``, with the
+    first reason that applies: unreadable, no_score, near_match (a customer's
+    email differs only by case or outer spaces) or no_customer."""
+    emails = customer_birth_years(change_log).select("email").distinct()
+    plain = lambda c: F.lower(F.trim(c))
+    near = emails.select(plain(F.col("email")).alias("near_email")).distinct()
+    recs = json_records(broker_log, RISK_TOPIC, objects_only=False, with_value=True)
+    recs = recs.select(*RECORD_ID, F.when(J.is_object(F.col("value"), F.col("v")), F.col("v")).alias("v"))
+    events = distinct_records(recs.select(*RECORD_ID, J.as_text("v", "customer").alias("customer"), J.number("v", "score").alias("score")))
+    joined = events.join(emails, F.col("customer") == F.col("email"), "left").join(near, plain(F.col("customer")) == F.col("near_email"), "left")
+    reason = (
+        F.when(F.col("customer").isNull(), "unreadable")
+        .when(F.col("score").isNull(), "no_score")
+        .when(F.col("email").isNotNull(), F.lit(None))
+        .when(F.col("near_email").isNotNull(), "near_match")
+        .otherwise("no_customer")
+    )
+    return joined.select("partition", "offset", "customer", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def customer_history(change_log: DataFrame) -> DataFrame:
+    """Every version of each customer's details with the time it was valid.
+
+    A record starts a version when a detail differs from the customer's record
+    before it; neighbours are found per day, so a customer with very many
+    records is spread over tasks.
+    """
+    ents = C.entities(of_topic(change_log, C.CHANGE_TOPIC)).filter(J.present("e", "email"))
+    rows = distinct_records(ents.select(*RECORD_ID, "timestamp", J.as_text("e", "email").alias("email"), *C.text_members(F.col("e"), CUSTOMER_DETAILS)))
+    order = ["timestamp", "partition", "offset"]
+    details, day = F.struct(*CUSTOMER_DETAILS), utc_day("timestamp")
+    versions = neighbor(rows, ["email"], order, details, day, "before").filter(~F.col("before").eqNullSafe(details)).withColumn("one", F.lit(1))
+    versions = neighbor(versions, ["email"], order, F.struct("timestamp"), day, "next", after=True)
+    versions = running_total(versions, "email", order, "one", day, name="version")
+    return versions.select("email", F.col("version").cast("int").alias("version"), *CUSTOMER_DETAILS,
+                           F.col("timestamp").alias("valid_from"), F.col("next.timestamp").alias("valid_to"))
+
 
 # ---- jobs over a folder of tables -------------------------------------------------
 
@@ -138,6 +180,14 @@ def risk_by_birth_year_daily_job(spark: SparkSession, tables: str) -> DataFrame:
     return risk_by_birth_year_daily(load_log(spark, tables, "change_log"), load_log(spark, tables, "broker_log"))
 
 
+def missing_risk_points_job(spark: SparkSession, tables: str) -> DataFrame:
+    return missing_risk_points(load_log(spark, tables, "change_log"), load_log(spark, tables, "broker_log"))
+
+
+def customer_history_job(spark: SparkSession, tables: str) -> DataFrame:
+    return customer_history(load_log(spark, tables, "change_log"))
+
+
 # ---- expected answers in DuckDB SQL over the same tables -----------------------------
 
 CUSTOMER_ENTITIES_SQL = """
@@ -205,3 +255,26 @@ SELECT c.birthYear, CAST(timezone('UTC', r.rt) AS DATE) AS risk_day, count(*) AS
        count(DISTINCT r.customer) AS customers, avg(r.score) AS avg_score
 FROM r JOIN c ON r.customer = c.email WHERE r.rt IS NOT NULL GROUP BY ALL
 """
+
+MISSING_RISK_POINTS_SQL = f"""
+WITH c AS (SELECT DISTINCT email FROM ({CUSTOMER_BIRTH_YEARS_SQL})),
+e AS (SELECT "partition", "offset", CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS v
+      FROM ({Q.topic_records('broker_log', RISK_TOPIC)})),
+r AS (SELECT "partition", "offset", {Q.text('customer')} AS customer, {Q.number('score')} AS score FROM e)
+SELECT * FROM (SELECT "partition", "offset", customer,
+  CASE WHEN customer IS NULL THEN 'unreadable' WHEN score IS NULL THEN 'no_score'
+       WHEN customer IN (SELECT email FROM c) THEN NULL
+       WHEN lower(trim(customer)) IN (SELECT lower(trim(email)) FROM c) THEN 'near_match' ELSE 'no_customer' END AS reason FROM r)
+WHERE reason IS NOT NULL
+"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH r AS (SELECT "timestamp", "partition", "offset", {Q.text('email', 'entity')} AS email,
+                  {', '.join(Q.text(f, 'entity') + ' AS ' + f for f in CUSTOMER_DETAILS)}
+           FROM ({CUSTOMER_ENTITIES_SQL}) WHERE {Q.present('email', 'entity')}),
+d AS (SELECT *, row({', '.join(CUSTOMER_DETAILS)}) AS details FROM r),
+b AS (SELECT *, lag(details) OVER w AS before, row_number() OVER w AS n FROM d WINDOW w AS (PARTITION BY email ORDER BY "timestamp", "partition", "offset"))
+SELECT email, CAST(row_number() OVER w AS INTEGER) AS version, {', '.join(CUSTOMER_DETAILS)}, "timestamp" AS valid_from, lead("timestamp") OVER w AS valid_to
+FROM b WHERE n = 1 OR before IS DISTINCT FROM details
+WINDOW w AS (PARTITION BY email ORDER BY "timestamp", "partition", "offset")
+"""

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.functions.columns import first_true_label, humanize, lookup_label, slugify, utc_day, utc_hour, weekday
-from tidepool.operators.aggregates import latest_by_key
+from tidepool.operators.aggregates import latest_by_key, median_by_key
 from tidepool.operators.joins import broadcast_small, keep_known
 from tidepool.operators.records import json_records, validate_records
+from tidepool.operators.windows import neighbor
 from tidepool.plans import _sql as Q
 from tidepool.sinks.topics import keyed_json, publish, read_latest, read_published
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
@@ -116,14 +117,18 @@ def train_positions(log: DataFrame, stations: DataFrame) -> DataFrame:
     return known.select("line", "station_id", "direction", "train_id", "train_status")
 
 
-def current_weather(log: DataFrame) -> DataFrame:
-    """One row: the latest readable reading, or 70 and sunny before any."""
+def weather_readings(log: DataFrame) -> DataFrame:
+    """Distinct weather records with an integer temperature and a known status."""
     recs = json_records(log, WEATHER)
-    rows = distinct_records(
+    return distinct_records(
         recs.select(*RECORD_ID, "timestamp", J.integer("v", "temperature", "int").alias("temperature"),
                     J.string("v", "status").alias("status"))
     ).filter(F.col("temperature").isNotNull() & F.col("status").isin(WEATHER_STATUSES))
-    latest = rows.agg(F.max_by(F.struct("temperature", "status"), F.struct("timestamp", "partition", "offset")).alias("w"))
+
+
+def current_weather(log: DataFrame) -> DataFrame:
+    """One row: the latest readable reading, or 70 and sunny before any."""
+    latest = weather_readings(log).agg(F.max_by(F.struct("temperature", "status"), F.struct("timestamp", "partition", "offset")).alias("w"))
     return latest.select(
         F.coalesce(F.col("w.temperature"), F.lit(DEFAULT_WEATHER[0])).alias("temperature"),
         F.coalesce(F.col("w.status"), F.lit(DEFAULT_WEATHER[1])).alias("status"),
@@ -227,13 +232,8 @@ def arrival_headways(log: DataFrame, stops: DataFrame) -> DataFrame:
     served = stops.select(F.explode(F.array(*(F.struct("station_id", F.when(F.col(x), x).alias("line")) for x in LINES))).alias("s")).select("s.*").distinct()
     arrivals = arrival_records(log).join(broadcast_small(served), ["station_id", "line"], "left_semi")
     slot = ["line", "station_id", "direction"]
-    place = F.struct("timestamp", *RECORD_ID)
-    rows = arrivals.select(*slot[:2], _slot_direction(F.col("direction")).alias("direction"), utc_day("timestamp").alias("day"), *RECORD_ID, "timestamp", "train_id")
-    seen = F.struct("timestamp", "train_id")
-    days = rows.groupBy(*slot, "day").agg(F.max_by(seen, place).alias("last"))
-    days = days.select(*slot, "day", F.lag("last").over(Window.partitionBy(*slot).orderBy("day")).alias("earlier"))
-    rows = rows.withColumn("before", F.lag(seen).over(Window.partitionBy(*slot, "day").orderBy("timestamp", *RECORD_ID)))
-    rows = rows.join(days, [*slot, "day"]).withColumn("before", F.coalesce("before", "earlier")).filter(F.col("before").isNotNull())
+    rows = arrivals.withColumn("direction", _slot_direction(F.col("direction")))
+    rows = neighbor(rows, slot, ["timestamp", *RECORD_ID], F.struct("timestamp", "train_id"), utc_day("timestamp"), "before").filter(F.col("before").isNotNull())
     seconds = (F.unix_micros("timestamp") - F.unix_micros("before.timestamp")) / F.lit(1e6)
     return rows.select(*RECORD_ID, *slot, F.col("timestamp").alias("arrival_time"), "train_id", F.col("before.train_id").alias("previous_train_id"), seconds.alias("headway_seconds"))
 
@@ -346,6 +346,47 @@ def route_entries_by_station(log: DataFrame) -> DataFrame:
     )
     return distinct_records(out).select(F.col("topic_out").alias("topic"), "key", "value")
 
+def segment_travel_times(log: DataFrame) -> DataFrame:
+    """Per line and pair of stations that trains ran between: trips, and the
+    median and longest time from one arrival to the next."""
+    arrivals = arrival_records(log).filter(F.col("station_id").isNotNull() & F.col("train_id").isNotNull() & F.col("line").isin(LINES))
+    rows = neighbor(arrivals, ["line", "train_id"], ["timestamp", *RECORD_ID], F.struct("timestamp", "station_id"), utc_day("timestamp"), "before")
+    segment = ["line", "from_station_id", "to_station_id"]
+    trips = rows.filter(F.col("prev_station_id") == F.col("before.station_id")).select(
+        "line", F.col("prev_station_id").alias("from_station_id"), F.col("station_id").alias("to_station_id"),
+        (F.unix_micros("timestamp") - F.unix_micros("before.timestamp")).alias("micros"))
+    totals = trips.groupBy(*segment).agg(F.count(F.lit(1)).alias("trips"), (F.max("micros") / F.lit(1e6)).alias("max_seconds"))
+    return totals.join(median_by_key(trips, segment, "micros", 1_000_000), segment).select(
+        *segment, "trips", (F.col("median") / F.lit(1e6)).alias("median_seconds"), "max_seconds")
+
+
+def weather_periods(log: DataFrame) -> DataFrame:
+    """``weather, valid_from, valid_to`` for every readable reading, and the
+    default weather before the first; ``valid_to`` is null for the last."""
+    start = log.sparkSession.range(1).select(
+        F.lit(DEFAULT_WEATHER[1]).alias("status"), F.timestamp_seconds(F.lit(0)).alias("timestamp"), F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"))
+    readings = weather_readings(log).select("status", "timestamp", "partition", "offset").unionByName(start)
+    rows = neighbor(readings, [], ["timestamp", "partition", "offset"], F.struct("timestamp"), utc_day("timestamp"), "next", after=True)
+    rows = rows.select(F.col("status").alias("weather"), F.col("timestamp").alias("valid_from"), F.col("next.timestamp").alias("valid_to"))
+    return rows.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+
+
+def ridership_by_weather(log: DataFrame) -> DataFrame:
+    """Entries per station and weather, how long that weather held between the
+    first and the last entry of all stations, and the entries per hour of it."""
+    entries = turnstile_entries(log)
+    first, last = entries.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    hour = 3_600_000_000
+    periods = weather_periods(log).select(
+        "weather", F.unix_micros("valid_from").alias("begins"), F.coalesce(F.unix_micros("valid_to"), F.lit((last or 0) + 1)).alias("ends"))
+    periods = periods.select("weather", F.greatest("begins", F.lit(first or 0)).alias("begins"), "ends").filter((F.col("ends") > F.col("begins")) & (F.col("begins") <= F.lit(last or 0)))
+    lengths = periods.groupBy("weather").agg((F.sum(F.least("ends", F.lit(last or 0)) - F.col("begins")) / F.lit(float(hour))).alias("weather_hours"))
+    # Entries and periods meet by the hour.
+    hours = periods.withColumn("hour", F.explode(F.sequence(F.floor(F.col("begins") / hour), F.floor(F.least("ends", F.lit(last or 0)) / hour))))
+    at = entries.select("station_id", F.unix_micros("timestamp").alias("at")).withColumn("hour", F.floor(F.col("at") / hour))
+    counts = at.join(hours, "hour").filter((F.col("at") >= F.col("begins")) & (F.col("at") < F.col("ends"))).groupBy("station_id", "weather").agg(F.count(F.lit(1)).alias("entries"))
+    return counts.join(lengths, "weather").select("station_id", "weather", "entries", "weather_hours", F.try_divide("entries", "weather_hours").alias("entries_per_hour"))
+
 
 # ---- jobs over a folder of tables -------------------------------------------------
 
@@ -486,6 +527,14 @@ def materialize_turnstile_counts_job(spark: SparkSession, tables: str) -> DataFr
     return materialize_turnstile_counts(spark, stream_log(spark, table_path(tables, "transit_log")), f"{run}/turnstile_counts")
 
 
+def segment_travel_times_job(spark: SparkSession, tables: str) -> DataFrame:
+    return segment_travel_times(load_log(spark, tables, "transit_log"))
+
+
+def ridership_by_weather_job(spark: SparkSession, tables: str) -> DataFrame:
+    return ridership_by_weather(load_log(spark, tables, "transit_log"))
+
+
 # ---- expected answers in DuckDB SQL over the same tables -----------------------------
 
 STATION_TABLE_SQL = """
@@ -758,3 +807,25 @@ WITH pl AS (SELECT station_id, 'red' AS line FROM stops WHERE red UNION SELECT s
 m AS (SELECT station_id, list_sort(list(DISTINCT line)) AS lines FROM pl GROUP BY station_id HAVING count(DISTINCT line) > 1)
 SELECT m.station_id, s.station_name, m.lines, s.line AS kept_line FROM m JOIN ({STATION_TABLE_SQL}) s USING (station_id)
 """
+
+SEGMENT_TRAVEL_TIMES_SQL = f"""
+WITH a AS (SELECT *, lag("timestamp") OVER w AS t0, lag(station_id) OVER w AS s0 FROM ({_ARRIVALS})
+           WHERE station_id IS NOT NULL AND train_id IS NOT NULL AND line IN ('red', 'blue', 'green')
+           WINDOW w AS (PARTITION BY line, train_id ORDER BY "timestamp", topic, "partition", "offset")),
+t AS (SELECT line, s0, station_id, (epoch_us("timestamp") - epoch_us(t0)) / 1e6 AS seconds FROM a WHERE prev_station_id = s0)
+SELECT line, s0 AS from_station_id, station_id AS to_station_id, count(*) AS trips, median(seconds) AS median_seconds, max(seconds) AS max_seconds
+FROM t GROUP BY ALL
+"""
+
+RIDERSHIP_BY_WEATHER_SQL = f"""
+WITH e AS (SELECT station_id, "timestamp" AS t FROM ({_TURNSTILE}) WHERE station_id IS NOT NULL),
+r AS (SELECT "timestamp" AS t, "partition" AS p, "offset" AS o, {Q.string('status')} AS weather FROM ({Q.json_objects('transit_log', WEATHER)})
+      WHERE {Q.integer('temperature', dtype='INTEGER')} IS NOT NULL AND {Q.string('status')} IN ('sunny', 'partly_cloudy', 'cloudy', 'windy', 'precipitation')
+      UNION ALL SELECT to_timestamp(0), -1, -1, 'sunny'),
+last AS (SELECT t, max_by(weather, (p, o)) AS weather FROM r GROUP BY t),
+b AS (SELECT weather, t, lead(t) OVER (ORDER BY t) AS t1 FROM last),
+h AS (SELECT weather, sum(greatest(0, epoch_us(least(coalesce(t1, z), z)) - epoch_us(greatest(t, a)))) / 3.6e9 AS weather_hours
+      FROM b, (SELECT min(t) AS a, max(t) AS z FROM e) GROUP BY weather),
+n AS (SELECT e.station_id, last.weather, count(*) AS entries FROM e ASOF JOIN last ON e.t >= last.t GROUP BY ALL)
+SELECT station_id, n.weather, entries, weather_hours, entries / nullif(weather_hours, 0) AS entries_per_hour FROM n JOIN h ON n.weather = h.weather
+"""
