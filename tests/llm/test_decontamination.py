@@ -32,6 +32,17 @@ def test_values_may_change_if_they_do_so_alike(spark):
     assert found(find_benchmark_items(docs.limit(0), items)) == found(find_benchmark_items(docs, items.limit(0))) == {}
 
 
+def test_a_contradiction_counts_only_where_it_is(spark):
+    """Made-up questions: numbers equal by chance, a number word that is also a
+    pronoun, and a copy with one mistyped name."""
+    boxes = "In the cupboard of the school there are 2 boxes of 2 pens and nobody knows how many of them still write"
+    one = "The farmer sells one sheep at the market and his neighbour asks him which one was the oldest of the flock"
+    names = "When the train arrives Anna waves to the driver and then Anna walks along the platform to the small cafe where her brother reads the paper"
+    items = spark.createDataFrame([(1, boxes), (2, one), (3, names)], "item_id long, text string")
+    docs = [(1, boxes.replace("2 boxes of 2", "3 boxes of 5")), (2, one.replace("one sheep", "seven sheep")), (3, names.replace("then Anna", "then Anma"))]
+    assert found(find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items)) == {(1, 1): True, (2, 2): True, (3, 3): True}
+
+
 def test_documents_with_whole_passages(spark, data_dir):
     """Equals a search for the passages' words in a row."""
     docs, items = (load(spark, f"{data_dir}/sf0.01", t) for t in ("documents", "benchmark"))

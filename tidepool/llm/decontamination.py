@@ -5,8 +5,9 @@ placeholders and the other words are kept in lower case without punctuation.
 Windows of template tokens are joined by their hash, so a question is found
 again after its numbers or names were changed. For each place where a document
 and a question run alongside each other, the values behind the placeholders
-must then agree: whatever stands for one value of the question must be the
-same everywhere.
+must then agree: whatever stands for one variable of the question must be the
+same everywhere. A contradiction counts only where it is: words that are
+literally the same, and unbroken runs that agree in themselves, stay finds.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.storage import written
@@ -77,9 +78,31 @@ def template_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return token[keep], slot[keep], np.concatenate(([0], np.cumsum(keep)))[words.first]
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, ...]:
+def question_variables(token: np.ndarray, slot: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """What each placeholder stands for, 0 for other words.
+
+    Equal values are one variable, but numbers may be equal by chance: in
+    "2 boxes of 2 pens" each is a variable of its own, told by the next word.
+    Where a next word goes with several numbers ("12 apples ... 5 apples") it
+    tells nothing, and the numbers equal to those stay one variable.
+    """
+    text = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first)) * PLACES[0]
+    follows = np.zeros(len(token), np.uint64)
+    follows[:-1] = np.where(slot[1:] == 0, token[1:], slot[1:])
+    follows[first[1:][np.diff(first) > 0] - 1] = 0
+    at = np.flatnonzero(token == _NUMBER)
+    counted, value = mix(text[at] + follows[at]), mix(text[at] + slot[at])
+    pairs = np.unique(np.stack([counted, value], 1), axis=0)
+    words, times = np.unique(pairs[:, 0], return_counts=True)
+    tied = np.isin(value, value[np.isin(counted, words[times > 1])])
+    out = slot.copy()
+    out[at] = np.where(tied, slot[at], mix(slot[at] + follows[at] * PLACES[1]))
+    return out
+
+
+def _windows(texts: pa.Array, asked: bool) -> tuple[np.ndarray, ...]:
     """Text, place, hash, values and text length of each window with enough
-    words of its own."""
+    words of its own. The values of questions are followed by their variables."""
     token, slot, first = template_tokens(texts)
     count = max(0, len(token) - WINDOW + 1)
     joined = np.zeros(count, np.uint64)
@@ -89,7 +112,9 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, ...]:
     doc = np.repeat(np.arange(len(size)), size)
     literal = np.concatenate(([0], np.cumsum(slot == 0)))
     at = np.flatnonzero((doc[:count] == doc[WINDOW - 1:]) & (literal[WINDOW:] - literal[:count] >= LITERALS)) if count else np.zeros(0, int)
-    return doc[at], at - first[doc[at]], mix(joined[at]).view(np.int64), slot[at[:, None] + np.arange(WINDOW)].view(np.int64), size[doc[at]]
+    behind = [slot, question_variables(token, slot, first)] if asked else [slot]
+    values = np.concatenate([x[at[:, None] + np.arange(WINDOW)] for x in behind], axis=1)
+    return doc[at], at - first[doc[at]], mix(joined[at]).view(np.int64), values.view(np.int64), size[doc[at]]
 
 
 def _window_rows(known: np.ndarray | None):
@@ -97,7 +122,7 @@ def _window_rows(known: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch["text"]):
-                doc, place, window, values, size = _windows(batch["text"][a:b])
+                doc, place, window, values, size = _windows(batch["text"][a:b], known is None)
                 if known is not None:
                     bit = window & (1 << FILTER_BITS) - 1
                     hit = (known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
@@ -123,6 +148,32 @@ def _marked(windows: DataFrame) -> np.ndarray:
     return out
 
 
+def _matched(windows: Column) -> Column:
+    """Tokens covered by windows in order of their places."""
+    return F.aggregate(windows["place"], F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-WINDOW).cast("long").alias("last")), lambda acc, at: F.struct(
+        (acc["sum"] + F.least(F.lit(WINDOW), at - acc["last"])).cast("long").alias("sum"), at.alias("last")), lambda acc: acc["sum"])
+
+
+def _differs(window: Column) -> Column:
+    return F.exists(window["slots"], lambda s: s["asked"] != s["value"])
+
+
+def _consistent(windows: Column) -> Column:
+    """Whether each variable has one value."""
+    pairs = F.array_distinct(F.transform(F.flatten(windows["slots"]), lambda s: F.struct(s["variable"].alias("variable"), s["value"].alias("value"))))
+    return F.size(F.array_distinct(pairs["variable"])) == F.size(pairs)
+
+
+def _agreeing(windows: Column) -> Column:
+    """The most tokens that agree: of all windows, of those with the question's
+    own values, or of one unbroken run."""
+    places = windows["place"]
+    begins = F.filter(places, lambda at, i: (i == 0) | (F.get(places, i - 1) < at - 1))
+    runs = F.transform(begins, lambda begin, i: F.filter(windows, lambda w: (w["place"] >= begin) & (w["place"] < F.coalesce(F.get(begins, i + 1), F.lit(1 << 62)))))
+    choices = F.concat(F.array(windows, F.filter(windows, lambda w: ~_differs(w))), runs)
+    return F.array_max(F.transform(choices, lambda c: F.when(_consistent(c), _matched(c)).otherwise(0)))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Questions of ``benchmark`` (``item_id, text``) inside ``docs``.
 
@@ -137,16 +188,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     asked = written(_all_windows(items, "item_id"), "benchmark_windows")
     seen = _all_windows(docs.where("doc_id is not null"), "doc_id", _marked(asked))
     asked = asked.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("values").alias("asked"), F.col("size").alias("item_tokens"))
-    both = seen.join(asked, "window").select(F.col("id").alias("doc_id"), "item_id", "item_tokens", (F.col("place") - F.col("item_place")).alias("shift"), "item_place",
-                                            F.filter(F.arrays_zip("asked", "values"), lambda p: p["asked"] != 0).alias("slots"))
+    slots = F.filter(F.transform("values", lambda v, i: F.struct(F.get("asked", i + WINDOW).alias("variable"), F.get("asked", i).alias("asked"), v.alias("value"))), lambda s: s["asked"] != 0)
+    both = seen.join(asked, "window").select(F.col("id").alias("doc_id"), "item_id", "item_tokens", (F.col("place") - F.col("item_place")).alias("shift"),
+                                            F.struct(F.col("item_place").alias("place"), slots.alias("slots")).alias("window"))
     # One row per pair and alignment; it holds at most the question's own places and slots.
-    runs = both.groupBy("doc_id", "item_id", "item_tokens", "shift").agg(
-        F.sort_array(F.collect_set("item_place")).alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    matched = F.aggregate("places", F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-WINDOW).cast("long").alias("last")), lambda acc, at: F.struct(
-        (acc["sum"] + F.least(F.lit(WINDOW), at - acc["last"])).cast("long").alias("sum"), at.alias("last")), lambda acc: acc["sum"])
-    consistent = F.size(F.array_distinct("slots.asked")) == F.size("slots")
-    found = runs.where(consistent).select("doc_id", "item_id", "item_tokens", matched.alias("matched_tokens"), F.exists("slots", lambda p: p["asked"] != p["values"]).alias("changed"))
-    found = found.where(F.col("matched_tokens") >= F.least(F.lit(RUN), "item_tokens"))
+    runs = both.groupBy("doc_id", "item_id", "item_tokens", "shift").agg(F.sort_array(F.collect_set("window")).alias("windows"))
+    windows, needed = F.col("windows"), F.least(F.lit(RUN), "item_tokens")
+    found = runs.where(_matched(windows) >= needed).select("doc_id", "item_id", "item_tokens", _agreeing(windows).alias("matched_tokens"), F.exists(windows, _differs).alias("changed"))
+    found = found.where(F.col("matched_tokens") >= needed)
     return found.groupBy("doc_id", "item_id").agg(F.max("matched_tokens").alias("matched_tokens"), F.first("item_tokens").alias("item_tokens"), F.min_by("changed", -F.col("matched_tokens")).alias("changed"))
 
 
