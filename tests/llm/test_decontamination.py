@@ -43,6 +43,15 @@ def test_a_contradiction_counts_only_where_it_is(spark):
     assert found(find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items)) == {(1, 1): True, (2, 2): True, (3, 3): True}
 
 
+def test_short_questions_are_found_whole(spark):
+    """Made-up questions of up to 14 tokens, in lists, brackets and tables."""
+    texts = ["What is the capital of France?", "What is the boiling point of water at sea level?", "Which number follows after 3 6 9 12 15 18?", "Add 11 12 13 14 15 16 17 18 and tell the sum now"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = [(i + 10 * k, f"Some words\n{mark}{text}") for k, mark in enumerate(("", "- ", "• ", "cell | ", "see (", "* [")) for i, text in enumerate(texts)]
+    docs += [(100, "What is the boiling point of water at sea"), (101, "what is the capital")]
+    assert found(find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items)) == {(i, i % 10): False for i, _ in docs if i < 100}
+
+
 def test_documents_with_whole_passages(spark, data_dir):
     """Equals a search for the passages' words in a row."""
     docs, items = (load(spark, f"{data_dir}/sf0.01", t) for t in ("documents", "benchmark"))

@@ -30,6 +30,7 @@ RUN = 13
 FILTER_BITS = 24
 
 NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million half twice dozen".split()
+BULLETS = "• · ‣ ◦ ▪ ● – —".split()
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles g kg mg gram grams kilogram kilograms pound pounds ounce ounces ton tons ml l liter liters litre litres "
          "second seconds minute minutes hour hours day days week weeks month months year years dollar dollars cent cents euro euros percent degrees mph kph").split()
 
@@ -37,7 +38,8 @@ _PUNCTUATION = byte_table(b".,;:!?\"'()[]{}<>*_`|#&~=-")
 _DIGIT = byte_table(b"0123456789")
 _IN_NUMBER = byte_table(b"0123456789.,:/%$+-")
 _UPPER = byte_table(range(65, 91))
-_STOP = byte_table(b".!?:\"")
+_STOP = byte_table(b".!?:\"|")
+_OPENING = byte_table(b"([{<|")
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (0x51ED270B7F3A9C11, 0x8C2F5D1E6B904A77, 0xD3A1947E0B5C6F29))
 
 
@@ -64,6 +66,10 @@ def template_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         begin += _PUNCTUATION[data[np.minimum(begin, len(data) - 1)]] & (end > begin)
     bare = Words(data, begin, end, words.first, words.text_start)
     value = bare.hashes()
+    begin = np.where(np.isin(value, _hashes(BULLETS)), end, begin)
+    opens |= _OPENING[data[start]]
+    # A bullet at the start of a line leaves the opening to the next word.
+    opens[1:] |= opens[:-1] & (begin == end)[:-1]
     digits, usual, upper = (total(t[data]) for t in (_DIGIT, _IN_NUMBER, _UPPER))
     number = (digits[end] > digits[begin]) & (usual[end] - usual[begin] == end - begin) | np.isin(value, _hashes(NUMBER_WORDS))
     after = np.zeros(len(start), bool)
@@ -100,42 +106,57 @@ def question_variables(token: np.ndarray, slot: np.ndarray, first: np.ndarray) -
     return out
 
 
-def _windows(texts: pa.Array, asked: bool) -> tuple[np.ndarray, ...]:
-    """Text, place, hash, values and text length of each window with enough
-    words of its own. The values of questions are followed by their variables."""
+def _windows(texts: pa.Array, known: np.ndarray | None, lengths: set[int] | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, place, hash, values and text length of the windows with enough
+    words of their own, one length at a time.
+
+    Of documents, only windows of these ``lengths`` whose hash is marked in
+    ``known`` count. Without those the texts are questions. One of up to RUN tokens is a
+    single window; longer ones have windows of WINDOW tokens, and of RUN tokens
+    where those leave gaps. Their values are followed by their variables.
+    """
     token, slot, first = template_tokens(texts)
-    count = max(0, len(token) - WINDOW + 1)
-    joined = np.zeros(count, np.uint64)
-    for k in range(WINDOW):
-        joined += token[k:k + count] * PLACES[k]
     size = np.diff(first)
     doc = np.repeat(np.arange(len(size)), size)
-    literal = np.concatenate(([0], np.cumsum(slot == 0)))
-    at = np.flatnonzero((doc[:count] == doc[WINDOW - 1:]) & (literal[WINDOW:] - literal[:count] >= LITERALS)) if count else np.zeros(0, int)
-    behind = [slot, question_variables(token, slot, first)] if asked else [slot]
-    values = np.concatenate([x[at[:, None] + np.arange(WINDOW)] for x in behind], axis=1)
-    return doc[at], at - first[doc[at]], mix(joined[at]).view(np.int64), values.view(np.int64), size[doc[at]]
-
-
-def _window_rows(known: np.ndarray | None):
-    """Rows of all windows, or of those whose hash is marked in ``known``."""
+    total = lambda flag: np.concatenate(([0], np.cumsum(flag)))
+    literal, joined = total(slot == 0), np.zeros(len(token) + 1, np.uint64)
+    behind = [slot] if lengths else [slot, question_variables(token, slot, first)]
+    for length in range(1, min(max(lengths or [RUN]), len(token)) + 1):
+        count = len(token) - length + 1
+        joined = joined[:count] + token[length - 1:] * PLACES[length - 1]
+        if lengths and length not in lengths:
+            continue
+        fits = (doc[:count] == doc[length - 1:]) & (literal[length:] - literal[:count] >= LITERALS)
+        if not lengths:
+            long = size[doc[:count]] > RUN
+            if length == WINDOW:
+                whole = total(fits)
+            gaps = whole[length - WINDOW + 1:][:count] - whole[:count] <= length - WINDOW if length == RUN else length == WINDOW
+            fits &= np.where(long, gaps, size[doc[:count]] == length)
+        at = np.flatnonzero(fits)
+        window = mix(joined[at]).view(np.int64)
+        if known is not None:
+            bit = window & (1 << FILTER_BITS) - 1
+            hit = (known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            at, window = at[hit], window[hit]
+        values = np.concatenate([x[at[:, None] + np.arange(length)] for x in behind], axis=1)
+        yield doc[at], at - first[doc[at]], window, values.view(np.int64), size[doc[at]]
+
+
+def _window_rows(known: np.ndarray | None, lengths: set[int] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch["text"]):
-                doc, place, window, values, size = _windows(batch["text"][a:b], known is None)
-                if known is not None:
-                    bit = window & (1 << FILTER_BITS) - 1
-                    hit = (known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-                    doc, place, window, values, size = (x[hit] for x in (doc, place, window, values, size))
-                yield pa.record_batch([batch["id"][a:b].take(pa.array(doc)), pa.array(place), pa.array(window), pa.array(list(values), pa.list_(pa.int64())), pa.array(size)],
-                                      names=["id", "place", "window", "values", "size"])
+                for doc, place, window, values, size in _windows(batch["text"][a:b], known, lengths):
+                    yield pa.record_batch([batch["id"][a:b].take(pa.array(doc)), pa.array(place), pa.array(window), pa.array(list(values), pa.list_(pa.int64())), pa.array(size)],
+                                          names=["id", "place", "window", "values", "size"])
 
     return run
 
 
-def _all_windows(table: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
+def _all_windows(table: DataFrame, key: str, known: np.ndarray | None = None, lengths: set[int] | None = None) -> DataFrame:
     narrow = table.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    return narrow.mapInArrow(_window_rows(known), "id long, place long, window long, values array<long>, size long")
+    return narrow.mapInArrow(_window_rows(known, lengths), "id long, place long, window long, values array<long>, size long")
 
 
 def _marked(windows: DataFrame) -> np.ndarray:
@@ -150,8 +171,8 @@ def _marked(windows: DataFrame) -> np.ndarray:
 
 def _matched(windows: Column) -> Column:
     """Tokens covered by windows in order of their places."""
-    return F.aggregate(windows["place"], F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-WINDOW).cast("long").alias("last")), lambda acc, at: F.struct(
-        (acc["sum"] + F.least(F.lit(WINDOW), at - acc["last"])).cast("long").alias("sum"), at.alias("last")), lambda acc: acc["sum"])
+    return F.aggregate(windows, F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).cast("long").alias("end")), lambda acc, w: F.struct(
+        (acc["sum"] + F.greatest(F.lit(0), w["end"] - F.greatest(acc["end"], w["place"]))).cast("long").alias("sum"), F.greatest(acc["end"], w["end"]).alias("end")), lambda acc: acc["sum"])
 
 
 def _differs(window: Column) -> Column:
@@ -180,17 +201,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id, item_id, matched_tokens, item_tokens, changed`` for each
     pair found; ``changed`` tells that values differ. A find needs RUN template
     tokens alongside each other, or the whole question if it is shorter.
-    Questions with fewer than WINDOW tokens, or made of placeholders only, are
-    too short to tell and never found. Of questions with equal text the
+    Questions with fewer than LITERALS words besides placeholders cannot be told
+    from other text and are never found. Of questions with equal text the
     smallest ``item_id`` stands for all. Null texts and ids match nothing.
     """
     items = benchmark.where("item_id is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     asked = written(_all_windows(items, "item_id"), "benchmark_windows")
-    seen = _all_windows(docs.where("doc_id is not null"), "doc_id", _marked(asked))
+    lengths = {r.length for r in asked.select((F.size("values") / 2).cast("int").alias("length")).distinct().collect()}
+    seen = _all_windows(docs.where("doc_id is not null"), "doc_id", _marked(asked), lengths or {WINDOW})
     asked = asked.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("values").alias("asked"), F.col("size").alias("item_tokens"))
-    slots = F.filter(F.transform("values", lambda v, i: F.struct(F.get("asked", i + WINDOW).alias("variable"), F.get("asked", i).alias("asked"), v.alias("value"))), lambda s: s["asked"] != 0)
+    slots = F.filter(F.transform("values", lambda v, i: F.struct(F.get("asked", i + F.size("values")).alias("variable"), F.get("asked", i).alias("asked"), v.alias("value"))), lambda s: s["asked"] != 0)
     both = seen.join(asked, "window").select(F.col("id").alias("doc_id"), "item_id", "item_tokens", (F.col("place") - F.col("item_place")).alias("shift"),
-                                            F.struct(F.col("item_place").alias("place"), slots.alias("slots")).alias("window"))
+                                            F.struct(F.col("item_place").alias("place"), (F.col("item_place") + F.size("values")).alias("end"), slots.alias("slots")).alias("window"))
     # One row per pair and alignment; it holds at most the question's own places and slots.
     runs = both.groupBy("doc_id", "item_id", "item_tokens", "shift").agg(F.sort_array(F.collect_set("window")).alias("windows"))
     windows, needed = F.col("windows"), F.least(F.lit(RUN), "item_tokens")
