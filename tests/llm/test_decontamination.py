@@ -52,6 +52,15 @@ def test_short_questions_are_found_whole(spark):
     assert found(find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items)) == {(i, i % 10): False for i, _ in docs if i < 100}
 
 
+def test_case_and_sentence_ends_may_change(spark):
+    """Made-up questions with names in every few words."""
+    german = "Der Bauer bringt am Montag die Äpfel vom Garten zum Markt und die Übrigen gibt der Bauer dem Nachbarn im Dorf"
+    opener = "Peter walks to the old harbour and buys a fish."
+    items = spark.createDataFrame([(1, german), (2, opener)], "item_id long, text string")
+    docs = [(1, german.lower()), (2, german.upper()), (3, german), (4, "Today Maria walks to the old harbour and buys a fish."), (5, "today " + opener.lower())]
+    assert set(found(find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items))) == {(1, 1), (2, 1), (3, 1), (4, 2), (5, 2)}
+
+
 def test_documents_with_whole_passages(spark, data_dir):
     """Equals a search for the passages' words in a row."""
     docs, items = (load(spark, f"{data_dir}/sf0.01", t) for t in ("documents", "benchmark"))

@@ -13,9 +13,11 @@ literally the same, and unbroken runs that agree in themselves, stay finds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,45 +45,78 @@ _OPENING = byte_table(b"([{<|")
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (0x51ED270B7F3A9C11, 0x8C2F5D1E6B904A77, 0xD3A1947E0B5C6F29))
 
 
+#: Readings of a text; places in the first two are the same.
+NAMES, OPENERS, LOWER = range(3)
+
+
 def _hashes(words: list[str]) -> np.ndarray:
     return split_words(pa.array([" ".join(words)])).hashes()
 
 
-def template_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``tokens, values, first``: a hash per template token, the hash of what
-    stands behind a placeholder (0 for other words), and where each text's
-    tokens begin."""
-    words = split_words(texts)
+@dataclass
+class Reading:
+    """One way to read texts as tokens.
+
+    token: a hash per token; slot: the hash of what stands behind a placeholder
+    (0 for other words); first: where each text's tokens begin; name: tokens
+    that the capitals make a name; fresh: tokens that set this reading apart, if
+    its other windows are those of the reading before it.
+    """
+
+    token: np.ndarray
+    slot: np.ndarray
+    first: np.ndarray
+    name: np.ndarray
+    fresh: np.ndarray | None = None
+
+
+def _total(flag: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(flag)))
+
+
+def readings(texts: pa.Array) -> dict[int, Reading]:
+    """The texts with names as placeholders, with capitalised sentence openers
+    as names too, and with all names as lower-case words.
+
+    Capitals and sentence ends change from copy to copy, so no single reading
+    tells a name for sure.
+    """
+    written_as = split_words(texts)
+    words = split_words(pc.utf8_lower(texts))
     data, start, end = words.data, words.start, words.end.copy()
-    if not len(start):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), words.first
-    total = lambda flag: np.concatenate(([0], np.cumsum(flag)))
     doc = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    breaks = total(data == 10)
+    breaks = _total(data == 10)
     opens = np.ones(len(start), bool)
     opens[1:] = _STOP[data[end[:-1] - 1]] | (breaks[start[1:]] > breaks[end[:-1]]) | (doc[1:] != doc[:-1])
     begin = start.copy()
     for _ in range(3):
         end -= _PUNCTUATION[data[end - 1]] & (end > begin)
         begin += _PUNCTUATION[data[np.minimum(begin, len(data) - 1)]] & (end > begin)
-    bare = Words(data, begin, end, words.first, words.text_start)
-    value = bare.hashes()
+    value = Words(data, begin, end, words.first, words.text_start).hashes()
     begin = np.where(np.isin(value, _hashes(BULLETS)), end, begin)
     opens |= _OPENING[data[start]]
     # A bullet at the start of a line leaves the opening to the next word.
     opens[1:] |= opens[:-1] & (begin == end)[:-1]
-    digits, usual, upper = (total(t[data]) for t in (_DIGIT, _IN_NUMBER, _UPPER))
+    digits, usual, upper = _total(_DIGIT[data]), _total(_IN_NUMBER[data]), _total(_UPPER[written_as.data])
     number = (digits[end] > digits[begin]) & (usual[end] - usual[begin] == end - begin) | np.isin(value, _hashes(NUMBER_WORDS))
     after = np.zeros(len(start), bool)
     after[1:] = number[:-1]
     unit = after & np.isin(value, _hashes(UNITS))
-    name = ~opens & ~number & (end - begin > 1) & (upper[end] - upper[begin] == 1) & _UPPER[data[np.minimum(begin, len(data) - 1)]]
-    token = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value)
-    slot = np.where(number | unit | name, value, np.uint64(0))
+    # Signs before a word take as many bytes in either case.
+    initial = np.minimum(written_as.start + begin - start, len(written_as.data) - 1)
+    capital = ~number & (end - begin > 1) & (upper[written_as.end] - upper[written_as.start] == 1) & _UPPER[written_as.data[initial]]
+    name, keep = capital & ~opens, end > begin
+    none = np.zeros(len(start), bool)
+
+    def read(names: np.ndarray, keep: np.ndarray, fresh: np.ndarray | None = None) -> Reading:
+        token = np.select([number, unit, names], [_NUMBER, _UNIT, _NAME], value)
+        slot = np.where(number | unit | names, value, np.uint64(0))
+        return Reading(token[keep], slot[keep], _total(keep)[words.first], name[keep], None if fresh is None else fresh[keep])
+
     # Names of several words are one placeholder.
-    keep = end > begin
-    keep[1:] &= ~(name[1:] & name[:-1])
-    return token[keep], slot[keep], np.concatenate(([0], np.cumsum(keep)))[words.first]
+    single = keep.copy()
+    single[1:] &= ~(name[1:] & name[:-1])
+    return {NAMES: read(name, single), OPENERS: read(capital, single, capital & opens), LOWER: read(none, keep)}
 
 
 def question_variables(token: np.ndarray, slot: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -107,56 +142,64 @@ def question_variables(token: np.ndarray, slot: np.ndarray, first: np.ndarray) -
 
 
 def _windows(texts: pa.Array, known: np.ndarray | None, lengths: set[int] | None) -> Iterator[tuple[np.ndarray, ...]]:
-    """Text, place, hash, values and text length of the windows with enough
-    words of their own, one length at a time.
+    """Text, place, hash, values, text length, reading and capitals of the
+    windows with enough words of their own, one reading and length at a time.
 
     Of documents, only windows of these ``lengths`` whose hash is marked in
     ``known`` count. Without those the texts are questions. One of up to RUN tokens is a
     single window; longer ones have windows of WINDOW tokens, and of RUN tokens
     where those leave gaps. Their values are followed by their variables.
     """
-    token, slot, first = template_tokens(texts)
-    size = np.diff(first)
-    doc = np.repeat(np.arange(len(size)), size)
-    total = lambda flag: np.concatenate(([0], np.cumsum(flag)))
-    literal, joined = total(slot == 0), np.zeros(len(token) + 1, np.uint64)
-    behind = [slot] if lengths else [slot, question_variables(token, slot, first)]
-    for length in range(1, min(max(lengths or [RUN]), len(token)) + 1):
-        count = len(token) - length + 1
-        joined = joined[:count] + token[length - 1:] * PLACES[length - 1]
-        if lengths and length not in lengths:
-            continue
-        fits = (doc[:count] == doc[length - 1:]) & (literal[length:] - literal[:count] >= LITERALS)
-        if not lengths:
-            long = size[doc[:count]] > RUN
-            if length == WINDOW:
-                whole = total(fits)
-            gaps = whole[length - WINDOW + 1:][:count] - whole[:count] <= length - WINDOW if length == RUN else length == WINDOW
-            fits &= np.where(long, gaps, size[doc[:count]] == length)
-        at = np.flatnonzero(fits)
-        window = mix(joined[at]).view(np.int64)
-        if known is not None:
-            bit = window & (1 << FILTER_BITS) - 1
-            hit = (known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-            at, window = at[hit], window[hit]
-        values = np.concatenate([x[at[:, None] + np.arange(length)] for x in behind], axis=1)
-        yield doc[at], at - first[doc[at]], window, values.view(np.int64), size[doc[at]]
+    for kind, reading in readings(texts).items():
+        token, slot, first = reading.token, reading.slot, reading.first
+        size = np.diff(first)
+        doc = np.repeat(np.arange(len(size)), size)
+        literal, joined = _total(slot == 0), np.zeros(len(token) + 1, np.uint64)
+        fresh = None if reading.fresh is None else _total(reading.fresh)
+        behind = [slot] if lengths else [slot, question_variables(token, slot, first)]
+        for length in range(1, min(max(lengths or [RUN]), len(token)) + 1):
+            count = len(token) - length + 1
+            joined = joined[:count] + token[length - 1:] * PLACES[length - 1]
+            if lengths and length not in lengths:
+                continue
+            fits = (doc[:count] == doc[length - 1:]) & (literal[length:] - literal[:count] >= LITERALS)
+            if not lengths:
+                long = size[doc[:count]] > RUN
+                if length == WINDOW:
+                    whole = _total(fits)
+                gaps = whole[length - WINDOW + 1:][:count] - whole[:count] <= length - WINDOW if length == RUN else length == WINDOW
+                fits &= np.where(long, gaps, size[doc[:count]] == length)
+            if fresh is not None:
+                fits &= fresh[length:] > fresh[:count]
+            at = np.flatnonzero(fits)
+            window = mix(joined[at] + np.uint64(kind == LOWER)).view(np.int64)
+            if known is not None:
+                bit = window & (1 << FILTER_BITS) - 1
+                hit = (known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+                at, window = at[hit], window[hit]
+            inside = at[:, None] + np.arange(length)
+            capitals = reading.name[inside] @ (1 << np.arange(length))
+            if not lengths:
+                # With few words besides names, only the lower-case reading can tell.
+                capitals[((slot[inside] == 0) & ~reading.name[inside]).sum(axis=1) < LITERALS] = -1
+            values = np.concatenate([x[inside] for x in behind], axis=1)
+            yield doc[at], at - first[doc[at]], window, values.view(np.int64), size[doc[at]], np.full(len(at), kind), capitals
 
 
 def _window_rows(known: np.ndarray | None, lengths: set[int] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch["text"]):
-                for doc, place, window, values, size in _windows(batch["text"][a:b], known, lengths):
-                    yield pa.record_batch([batch["id"][a:b].take(pa.array(doc)), pa.array(place), pa.array(window), pa.array(list(values), pa.list_(pa.int64())), pa.array(size)],
-                                          names=["id", "place", "window", "values", "size"])
+                for doc, place, window, values, *rest in _windows(batch["text"][a:b], known, lengths):
+                    yield pa.record_batch([batch["id"][a:b].take(pa.array(doc)), pa.array(place), pa.array(window), pa.array(list(values), pa.list_(pa.int64())), *map(pa.array, rest)],
+                                          names=["id", "place", "window", "values", "size", "reading", "capitals"])
 
     return run
 
 
 def _all_windows(table: DataFrame, key: str, known: np.ndarray | None = None, lengths: set[int] | None = None) -> DataFrame:
     narrow = table.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    return narrow.mapInArrow(_window_rows(known, lengths), "id long, place long, window long, values array<long>, size long")
+    return narrow.mapInArrow(_window_rows(known, lengths), "id long, place long, window long, values array<long>, size long, reading long, capitals long")
 
 
 def _marked(windows: DataFrame) -> np.ndarray:
@@ -187,12 +230,22 @@ def _consistent(windows: Column) -> Column:
 
 def _agreeing(windows: Column) -> Column:
     """The most tokens that agree: of all windows, of those with the question's
-    own values, or of one unbroken run."""
+    own values, or of one unbroken run; with sentence openers as names or not."""
+    strict = F.filter(windows, lambda w: ~w["openers"])
+    choices = F.concat(F.array(strict, F.filter(windows, lambda w: ~_differs(w))), _unbroken(windows), _unbroken(strict))
+    parts = F.array_max(F.transform(choices, lambda c: F.when(_consistent(c), _matched(c)).otherwise(0)))
+    # No part has more tokens than the whole.
+    return F.when(_consistent(windows), _matched(windows)).otherwise(parts)
+
+
+def _unbroken(windows: Column) -> Column:
+    """The runs of windows at consecutive places."""
     places = windows["place"]
-    begins = F.filter(places, lambda at, i: (i == 0) | (F.get(places, i - 1) < at - 1))
-    runs = F.transform(begins, lambda begin, i: F.filter(windows, lambda w: (w["place"] >= begin) & (w["place"] < F.coalesce(F.get(begins, i + 1), F.lit(1 << 62)))))
-    choices = F.concat(F.array(windows, F.filter(windows, lambda w: ~_differs(w))), runs)
-    return F.array_max(F.transform(choices, lambda c: F.when(_consistent(c), _matched(c)).otherwise(0)))
+    before = F.concat(F.array(F.lit(-2).cast("long")), places)
+    steps = F.zip_with(places, F.slice(before, 1, F.size(places)), lambda at, last: F.when(last < at - 1, at))
+    begins = F.filter(steps, lambda at: at.isNotNull())
+    ranges = F.zip_with(begins, F.concat(F.slice(begins, 2, F.size(begins)), F.array(F.lit(1 << 62))), lambda begin, end: F.struct(begin.alias("begin"), end.alias("next")))
+    return F.transform(ranges, lambda r: F.filter(windows, lambda w: (w["place"] >= r["begin"]) & (w["place"] < r["next"])))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -209,16 +262,19 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     asked = written(_all_windows(items, "item_id"), "benchmark_windows")
     lengths = {r.length for r in asked.select((F.size("values") / 2).cast("int").alias("length")).distinct().collect()}
     seen = _all_windows(docs.where("doc_id is not null"), "doc_id", _marked(asked), lengths or {WINDOW})
-    asked = asked.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("values").alias("asked"), F.col("size").alias("item_tokens"))
+    asked = asked.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("values").alias("asked"), F.col("size").alias("item_tokens"),
+                         F.col("reading").alias("item_reading"), F.col("capitals").alias("item_capitals"))
     slots = F.filter(F.transform("values", lambda v, i: F.struct(F.get("asked", i + F.size("values")).alias("variable"), F.get("asked", i).alias("asked"), v.alias("value"))), lambda s: s["asked"] != 0)
-    both = seen.join(asked, "window").select(F.col("id").alias("doc_id"), "item_id", "item_tokens", (F.col("place") - F.col("item_place")).alias("shift"),
-                                            F.struct(F.col("item_place").alias("place"), (F.col("item_place") + F.size("values")).alias("end"), slots.alias("slots")).alias("window"))
+    both = seen.join(asked, "window").select(F.col("id").alias("doc_id"), "item_id", "item_tokens", (F.col("place") - F.col("item_place")).alias("shift"), (F.col("reading") == LOWER).alias("lower"), (F.col("capitals") != F.col("item_capitals")).alias("news"),
+                                            F.struct(F.col("item_place").alias("place"), (F.col("item_place") + F.size("values")).alias("end"), ((F.col("reading") == OPENERS) | (F.col("item_reading") == OPENERS)).alias("openers"), slots.alias("slots")).alias("window"))
     # One row per pair and alignment; it holds at most the question's own places and slots.
-    runs = both.groupBy("doc_id", "item_id", "item_tokens", "shift").agg(F.sort_array(F.collect_set("window")).alias("windows"))
+    runs = both.groupBy("doc_id", "item_id", "item_tokens", "shift", "lower").agg(F.sort_array(F.collect_set("window")).alias("windows"), F.max("news").alias("news"))
+    # Where capitals agree, the readings with names have judged the place already.
+    runs = runs.where(~F.col("lower") | F.col("news"))
     windows, needed = F.col("windows"), F.least(F.lit(RUN), "item_tokens")
     found = runs.where(_matched(windows) >= needed).select("doc_id", "item_id", "item_tokens", _agreeing(windows).alias("matched_tokens"), F.exists(windows, _differs).alias("changed"))
     found = found.where(F.col("matched_tokens") >= needed)
-    return found.groupBy("doc_id", "item_id").agg(F.max("matched_tokens").alias("matched_tokens"), F.first("item_tokens").alias("item_tokens"), F.min_by("changed", -F.col("matched_tokens")).alias("changed"))
+    return found.groupBy("doc_id", "item_id").agg(F.max("matched_tokens").alias("matched_tokens"), F.max_by("item_tokens", "matched_tokens").alias("item_tokens"), F.min_by("changed", -F.col("matched_tokens")).alias("changed"))
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
