@@ -89,15 +89,22 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], BASE_KINDS.index(s[2])))
 
 
+#: A value given to a word that announces a secret, such as ``password=...``.
+_ANNOUNCED = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth|bearer|credential)s?["']?(?:\s{0,2}[:=]{1,2}>?\s{0,2}|\s(?:is\s)?)["'`]?([^\s"'`]{6,})""", re.I)
+
+
 def proposals(text: str) -> list[Span]:
-    """Everything that could be private beyond the strict finds; every secret
-    and number has a digit."""
-    return [(*m.span(), kind) for kind, pattern in _PROPOSALS.items() for m in pattern.finditer(text) if _ANY.search(m[0])]
+    """Everything that could be private beyond the strict finds: runs with a
+    digit, and whatever follows a word that announces a secret."""
+    found = [(*m.span(), kind) for kind, pattern in _PROPOSALS.items() for m in pattern.finditer(text) if _ANY.search(m[0])]
+    announced = [(m.start(1), m.start(1) + len(m[1].rstrip(".,;:)]}")), "secret") for m in _ANNOUNCED.finditer(text)]
+    return list(dict.fromkeys(found + [s for s in announced if s[1] - s[0] >= 6]))
 
 
 #: Words that announce a secret, and those that announce a person's number.
 _SECRET_WORDS = re.compile(r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_ -]?key|key|auth|bearer|credential)s?\W{0,4}\Z", re.I)
 _NUMBER_WORDS = re.compile(r"(?:tel|phone|call|mobile|cell|fax|card|visa|iban|ssn|account|passport)\w*\W{0,4}\Z", re.I)
+_ASSIGNED = re.compile(r"[:=]\s{0,2}[\"'`]?\Z")
 _HEX = set("0123456789abcdefABCDEF")
 
 
@@ -111,7 +118,7 @@ def features(text: str, span: Span) -> list[float]:
     entropy = -sum(c / n * math.log2(c / n) for c in map(own.count, set(own)))
     groups = re.findall(r"[0-9]+", own)
     return [kind == "secret", n, digits, digits / n, upper / n, lower / n, n - digits - upper - lower, changes / n, entropy, set(own) <= _HEX,
-            bool(_SECRET_WORDS.search(before)), bool(_NUMBER_WORDS.search(before)), before[-1:] in ("=", ":", '"', "'"), after in ('"', "'"),
+            bool(_SECRET_WORDS.search(before)), bool(_NUMBER_WORDS.search(before)), before[-1:] in ("=", ":", '"', "'"), bool(_ASSIGNED.search(before)), after in ('"', "'"),
             len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0), own[:1] == "(", "(" in own, 12 < digits < 20 and luhn(_digits(own))]
 
 
@@ -122,7 +129,10 @@ def generated_examples(count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarra
     word = lambda: some(string.ascii_lowercase, 2, 9)
     digits, alnum = string.digits, string.ascii_letters + string.digits
     day = lambda: f"{rng.randint(1990, 2030)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}"
+    signs = alnum + "!@#$%&*?^+-_"
+    announced = lambda: rng.choice(("password=", "password: ", "pwd: ", "passwd=", "secret=", "api_key=", "token: ", "token=", "auth_key = "))
     private = [
+        lambda: (announced(), some(signs, 7, 20)), lambda: (announced(), word() + word() + word()), lambda: (announced(), f"{word()}{word()}{rng.randint(1, 99)}"),
         lambda: ("", some("0123456789abcdef", 32, 64)), lambda: ("", "AKIA" + some(string.ascii_uppercase + digits, 16, 16)),
         lambda: ("", rng.choice(("ghp_", "sk-", "xoxb-")) + some(alnum, 20, 40)), lambda: ("token = \"", some("0123456789abcdef", 16, 40)),
         lambda: (rng.choice(("password=", "pwd: ", "secret=", "api_key=")), some(alnum, 10, 24)), lambda: ("password=", some("0123456789abcdef", 12, 24)),
@@ -131,6 +141,7 @@ def generated_examples(count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarra
         lambda: (rng.choice(("ssn ", "account ", "card ")), f"{some(digits, 3, 4)}-{some(digits, 2, 4)}-{some(digits, 4, 4)}"),
     ]
     harmless = [
+        lambda: (rng.choice(("password ", "secret ", "token ", "key ", "passwords ", "the key is ")), some(string.ascii_lowercase, 6, 12)),
         lambda: ("", f"{word()}-{word()}-{rng.randint(1, 99)}"), lambda: ("", f"{word()}_{word()}_{day()}.csv"), lambda: ("", f"{word()}/{word()}/{rng.randint(1, 9999)}"),
         lambda: ("", f"version-{rng.randint(1, 9)}.{rng.randint(0, 99)}.{rng.randint(0, 99)}"), lambda: ("", day()), lambda: ("", f"{day()} {rng.randint(10, 23)}"),
         lambda: (rng.choice(("order ", "id ", "no. ", "")), some(digits, 7, 19)), lambda: ("", f"{rng.randint(1, 99)} {rng.randint(100, 999)} {rng.randint(100, 999)}"),
@@ -219,8 +230,6 @@ def private_spans(text: str, model: BoostedTrees) -> list[Span]:
     """Strict finds and selected proposals, by start and then kind. A proposal
     that touches a strict find or a more probable proposal is left out."""
     base = base_spans(text)
-    if not _ANY.search(text):
-        return base
     free, taken = _apart(proposals(text), base), []
     if free:
         chance = model.probability(np.array([features(text, p) for p in free], float))
