@@ -104,6 +104,8 @@ def proposals(text: str) -> list[Span]:
 #: Words that announce a secret, and those that announce a person's number.
 _SECRET_WORDS = re.compile(r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_ -]?key|key|auth|bearer|credential)s?\W{0,4}\Z", re.I)
 _NUMBER_WORDS = re.compile(r"(?:tel|phone|call|mobile|cell|fax|card|visa|iban|ssn|account|passport)\w*\W{0,4}\Z", re.I)
+#: Names that only a password or key follows, unlike "The key: patience".
+_PASSWORD = re.compile(r"(?:pass(?:word|wd|phrase|code)|pwd|api[_ -]?key)[\"']?\s{0,2}[:=]\W{0,2}\Z|=\W{0,2}\Z", re.I)
 _ASSIGNED = re.compile(r"[:=]\s{0,2}[\"'`]?\Z")
 _HEX = set("0123456789abcdefABCDEF")
 
@@ -118,7 +120,7 @@ def features(text: str, span: Span) -> list[float]:
     entropy = -sum(c / n * math.log2(c / n) for c in map(own.count, set(own)))
     groups = re.findall(r"[0-9]+", own)
     return [kind == "secret", n, digits, digits / n, upper / n, lower / n, n - digits - upper - lower, changes / n, entropy, set(own) <= _HEX,
-            bool(_SECRET_WORDS.search(before)), bool(_NUMBER_WORDS.search(before)), before[-1:] in ("=", ":", '"', "'"), bool(_ASSIGNED.search(before)), after in ('"', "'"),
+            bool(_SECRET_WORDS.search(before)), bool(_NUMBER_WORDS.search(before)), before[-1:] in ("=", ":", '"', "'"), bool(_ASSIGNED.search(before)), bool(_PASSWORD.search(before)), after in ('"', "'"),
             len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0), own[:1] == "(", "(" in own, 12 < digits < 20 and luhn(_digits(own))]
 
 
@@ -132,7 +134,7 @@ def generated_examples(count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarra
     signs = alnum + "!@#$%&*?^+-_"
     announced = lambda: rng.choice(("password=", "password: ", "pwd: ", "passwd=", "secret=", "api_key=", "token: ", "token=", "auth_key = "))
     private = [
-        lambda: (announced(), some(signs, 7, 20)), lambda: (announced(), word() + word() + word()), lambda: (announced(), f"{word()}{word()}{rng.randint(1, 99)}"),
+        lambda: (announced(), some(signs, 7, 20)), lambda: (rng.choice(("password=", "password: ", "pwd: ", "secret=", "api_key=", "token=")), word() + word() + word()), lambda: (announced(), f"{word()}{word()}{rng.randint(1, 99)}"),
         lambda: ("", some("0123456789abcdef", 32, 64)), lambda: ("", "AKIA" + some(string.ascii_uppercase + digits, 16, 16)),
         lambda: ("", rng.choice(("ghp_", "sk-", "xoxb-")) + some(alnum, 20, 40)), lambda: ("token = \"", some("0123456789abcdef", 16, 40)),
         lambda: (rng.choice(("password=", "pwd: ", "secret=", "api_key=")), some(alnum, 10, 24)), lambda: ("password=", some("0123456789abcdef", 12, 24)),
@@ -141,6 +143,7 @@ def generated_examples(count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarra
         lambda: (rng.choice(("ssn ", "account ", "card ")), f"{some(digits, 3, 4)}-{some(digits, 2, 4)}-{some(digits, 4, 4)}"),
     ]
     harmless = [
+        lambda: (rng.choice(("key: ", "secret: ", "token: ", "keys: ")), some(string.ascii_lowercase, 6, 14)),
         lambda: (rng.choice(("password ", "secret ", "token ", "key ", "passwords ", "the key is ")), some(string.ascii_lowercase, 6, 12)),
         lambda: ("", f"{word()}-{word()}-{rng.randint(1, 99)}"), lambda: ("", f"{word()}_{word()}_{day()}.csv"), lambda: ("", f"{word()}/{word()}/{rng.randint(1, 9999)}"),
         lambda: ("", f"version-{rng.randint(1, 9)}.{rng.randint(0, 99)}.{rng.randint(0, 99)}"), lambda: ("", day()), lambda: ("", f"{day()} {rng.randint(10, 23)}"),
