@@ -93,14 +93,14 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, most: int = SLICE_BYTES) -> I
         yield begin, len(sizes)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words of each text; null texts have none."""
+def split_words(texts: pa.Array, gaps: np.ndarray = _SPACE) -> Words:
+    """Words of each text, parted by the bytes flagged in ``gaps``; null texts have none."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data is not None and at[-1] > at[0] else np.zeros(0, np.uint8)
     at = at - at[0]
-    space = _SPACE[raw]
+    space = gaps[raw]
     begins, ends = ~space, ~space
     begins[1:] &= space[:-1]
     ends[:-1] &= space[1:]
