@@ -58,7 +58,7 @@ class PhraseTrie:
     """Phrases of up to ``phrases.shape[1]`` word codes, shorter ones filled up with 0."""
 
     def __init__(self, phrases: np.ndarray):
-        self.size = len(phrases)
+        self.phrases, self.size = phrases, len(phrases)
         self.codes = np.unique(phrases[phrases != 0])
         self.shifts = range(DIGIT_BITS * ((max(1, len(self.codes)).bit_length() - 1) // DIGIT_BITS), -1, -DIGIT_BITS)
         node, nodes = np.zeros(self.size, np.int64), 1
@@ -87,7 +87,7 @@ class PhraseTrie:
         the one before it."""
         number = np.searchsorted(self.codes, codes)
         known = self.codes[np.minimum(number, len(self.codes) - 1)] == codes
-        at, state, counts = starts[known[starts]], None, np.zeros(self.size, np.int64)
+        at, counts = starts[known[starts]], np.zeros(self.size, np.int64)
         state = np.zeros(len(at), np.int32)
         for word in range(words):
             if word:

@@ -30,9 +30,9 @@ from tidepool.llm.words import byte_table, mix, split_words, text_slices
 from tidepool.tables import load
 
 LONGEST = 3
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 FILTER_BITS = 1 << 27
-TRIE_PHRASES = 4_000_000
+TRIE_PHRASES = 400_000
 #: First choices are made in this many groups per language, so that no task ranks a whole language.
 RANKING_GROUPS = 64
 
@@ -137,13 +137,22 @@ def candidates(texts: DataFrame, frequent: DataFrame, words: int, least: int, sl
     return written(found.groupBy("first", "second", "third").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= least).drop("seen"), "phrase_candidates")
 
 
-def _count_phrases(trie, slice_bytes: int):
+def trie_of(first: Column | np.ndarray, second: Column | np.ndarray, tries: int) -> Column | np.ndarray:
+    """The trie that holds the phrases which begin with these two words."""
+    if isinstance(first, np.ndarray):
+        return (first ^ second) % tries
+    return F.pmod(first.bitwiseXOR(second), F.lit(tries))
+
+
+def _count_phrases(trie, which: int, tries: int, slice_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(trie.value.size, np.int64)
         for found, _ in places(batches, slice_bytes):
-            counts += trie.value.count(found.codes, found.follows, np.arange(found.own), LONGEST)
+            at = found.phrases(2)
+            at = at[trie_of(found.codes[at], found.codes[at + 1], tries) == which]
+            counts += trie.value.count(found.codes, found.follows, at, LONGEST)
         seen = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], names=["number", "n"])
+        yield pa.record_batch([*map(pa.array, trie.value.phrases[seen].T), pa.array(counts[seen])], names=["first", "second", "third", "n"])
 
     return run
 
@@ -155,11 +164,12 @@ def count_phrases(texts: DataFrame, wanted: DataFrame, least: int, slice_bytes:
     counted = []
     for i in range(tries):
         # Bounded by TRIE_PHRASES, but for the unevenness of a hash.
-        phrases = wanted.where(F.pmod(F.xxhash64(*codes), F.lit(tries)) == i).toArrow()
+        phrases = wanted.where(trie_of(F.col("first"), F.col("second"), tries) == i).toArrow()
+        if not len(phrases):
+            continue
         trie = context.broadcast(PhraseTrie(np.stack([phrases[c].to_numpy() for c in codes], axis=1)))
-        numbered = texts.sparkSession.createDataFrame(phrases.append_column("number", pa.array(np.arange(len(phrases)))))
-        sums = texts.mapInArrow(_count_phrases(trie, slice_bytes), "number long, n long").groupBy("number").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-        counted.append(written(sums.join(numbered, "number").select(*codes, "a"), "phrase_counts"))
+        found = texts.mapInArrow(_count_phrases(trie, i, tries, slice_bytes), "first long, second long, third long, n long")
+        counted.append(written(found.groupBy(*codes).agg(F.sum("n").alias("a")).where(F.col("a") >= least), "phrase_counts"))
         trie.unpersist()
     if not counted:
         return written(wanted.withColumn("a", F.lit(0).cast("long")), "phrase_counts")
