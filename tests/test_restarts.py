@@ -88,6 +88,20 @@ def test_jobs_go_on_where_they_stopped(spark, data_dir, runs):
         assert sorted(job(spark, str(tables)).collect()) == sorted(job(spark, str(tables)).collect())
 
 
+def test_a_follower_starts_at_the_end_and_goes_on_where_it_stopped(spark, tmp_path):
+    """Partition 0 is stored before the start, partition 1 only after it; one
+    late record has an old timestamp and one is a replay."""
+    path, run = str(tmp_path / "log"), str(tmp_path / "run")
+    append = lambda *rows: log_df(spark, [("k", "v", "t", p, o, at(m)) for p, o, m in rows]).coalesce(1).write.mode("append").parquet(path)
+    follow = lambda: sorted((r.partition, r.offset) for r in logs.follow_from_latest(spark, path, run).collect())
+    append((0, 3, 1), (0, 9, 2))
+    assert follow() == []
+    append((0, 10, 0), (0, 12, 3), (0, 12, 3), (1, 1, 1))
+    assert follow() == follow() == [(0, 10), (0, 12), (1, 1)]
+    append((0, 9, 2), (0, 12, 3), (0, 20, 9), (1, 5, 9))
+    assert follow() == [(0, 10), (0, 12), (0, 20), (1, 1), (1, 5)]
+
+
 def test_quarantine_and_typed_tables_hold_every_record(spark, data_dir, tmp_path):
     log = load_log(spark, f"{data_dir}/sf0.001", "transit_log")
     status = transit.quarantine_transit_records(spark, log, str(tmp_path))

@@ -16,8 +16,9 @@ from tidepool.operators.maintenance import compact, dedupe, retain
 from tidepool.operators.records import json_records, merge_streams
 from tidepool.plans import _sql as Q
 from tidepool.plans._run import stream_to_table
-from tidepool.sources.log import LOG_COLUMNS, RECORD_ID, distinct_records, matching_topics, of_topic, of_topics, stream_log
-from tidepool.streaming.runner import new_run_dir
+from tidepool.sources.log import LOG_COLUMNS, RECORD_ID, distinct_records, end_positions, matching_topics, of_topic, of_topics, read_log, stream_log
+from tidepool.streaming.runner import job_dir, new_run_dir, run_available, start_to_files
+from tidepool.streaming.tables import table_exists
 from tidepool.tables import load, load_log, table_path
 
 ARRIVALS_PATTERN = r"^transit\.station\.arrivals\..+"
@@ -87,6 +88,25 @@ def resume_from_commits(logs: list[DataFrame], commits: DataFrame, group: str) -
     return distinct_records(kept.select(*LOG_COLUMNS)).select(*LOG_COLUMNS)
 
 
+def follow_from_latest(spark: SparkSession, path: str, run: str, since: str | None = None) -> DataFrame:
+    """Records appended to the stored log ``path`` after this consumer's first
+    start, handled so far.
+
+    The first call fixes where each partition ended and keeps that in the
+    folder ``run``, with the progress of the stream. Later calls go on behind
+    the last record handled, so none is skipped or repeated. A partition that
+    was not there at the start is read from its first record. The positions
+    have one row per stored partition and are broadcast.
+    """
+    if not table_exists(spark, f"{run}/start"):
+        end_positions(read_log(spark, path), since).write.mode("overwrite").parquet(f"{run}/start")
+    start = spark.read.schema("topic string, partition int, start bigint").parquet(f"{run}/start")
+    joined = stream_log(spark, path).join(broadcast_small(start), ["topic", "partition"], "left")
+    new = joined.filter(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).select(*LOG_COLUMNS)
+    run_available(start_to_files(distinct_records(new), f"{run}/table", f"{run}/checkpoint"))
+    return spark.read.schema(new.schema).parquet(f"{run}/table")
+
+
 def consumer_lag(logs: list[DataFrame], commits: DataFrame, offsets_per_bucket: int = 1 << 20) -> DataFrame:
     """Per (group, topic, partition) in the commits: the committed offset,
     the end offset (last offset + 1) and the lag in records at or above the
@@ -255,6 +275,11 @@ def topic_partition_sizes_job(spark: SparkSession, tables: str) -> DataFrame:
     return topic_partition_sizes([load_log(spark, tables, t) for t in ("broker_log", "change_log", "transit_log")])
 
 
+def follow_from_latest_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Transit records appended since 16 June 2025, when the consumer starts."""
+    return follow_from_latest(spark, table_path(tables, "transit_log"), job_dir(spark, "follow_from_latest"), "2025-06-16T00:00:00Z")
+
+
 def consumer_lag_job(spark: SparkSession, tables: str) -> DataFrame:
     logs = [load_log(spark, tables, t) for t in ("broker_log", "change_log", "transit_log")]
     return consumer_lag(logs, load(spark, tables, "offset_commits"))
@@ -332,6 +357,14 @@ FROM r LEFT JOIN g ON r.topic = g.topic AND r."partition" = g."partition"
 WHERE r.topic IN (SELECT topic FROM g) AND (g.committed_offset IS NULL OR r."offset" >= g.committed_offset)
 """
 
+FOLLOW_FROM_LATEST_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+FROM transit_log JOIN (
+  SELECT topic, "partition", min("offset") AS start FROM transit_log
+  WHERE "timestamp" >= TIMESTAMPTZ '2025-06-16 00:00:00+00' GROUP BY ALL) USING (topic, "partition")
+WHERE "offset" >= start
+"""
+
 CONSUMER_LAG_SQL = f"""
 WITH c AS ({_LATEST_COMMITS}),
 r AS (SELECT DISTINCT topic, "partition", "offset" FROM (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
@@ -18,14 +18,16 @@ from tidepool.operators.aggregates import first_by_key, histogram, list_values,
 from tidepool.operators.records import json_records
 from tidepool.operators.windows import current_window, running_max_before, tumbling
 from tidepool.plans import _sql as Q
-from tidepool.sinks.topics import keyed_json, publish, read_latest, read_published
+from tidepool.sinks.topics import keyed_json, publish, read_latest, read_published, store_log
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
-from tidepool.sources.log import RECORD_ID, distinct_records, of_topic, stream_log
-from tidepool.streaming.runner import job_dir, run_available
+from tidepool.sources.log import LOG_COLUMNS, RECORD_ID, distinct_records, of_topic, read_log, stream_log
+from tidepool.streaming.runner import job_dir, new_run_dir, run_available
 from tidepool.tables import load, load_log, table_path
 
 PURCHASES = "purchases"
 USERS = "users"
+CLICKS = "clickevents"
+RISK_EVENTS = "risk-events"
 USER_FIELDS = ["email", "phone_number", "address"]
 
 
@@ -156,6 +158,59 @@ def user_table(log: DataFrame) -> DataFrame:
     return user_writes(log).filter(~F.col("deleted")).drop("deleted")
 
 
+def record_subject() -> Column:
+    """Whom a record is about, as ``kind:text``: the user of ``users`` and
+    ``purchases`` records (their key or, without one, the ``username`` member)
+    and the email of clicks and risk events; null for anyone or anything else."""
+    text, topic = F.col("value").cast("string"), F.col("topic")
+    v = J.parse(text)
+    member = lambda name: F.when(J.is_object(text, v), J.as_text(v, name))
+    user = F.coalesce(F.col("key").cast("string"), member("username"))
+    return (
+        F.when(topic.isin(USERS, PURCHASES), F.concat(F.lit("user:"), user))
+        .when(topic == CLICKS, F.concat(F.lit("email:"), member("email")))
+        .when(topic == RISK_EVENTS, F.concat(F.lit("email:"), member("customer")))
+    )
+
+
+def deleted_subjects(log: DataFrame) -> DataFrame:
+    """``subject`` of every deleted user and of the emails that only deleted
+    users had. A user is deleted when the last write of their key is null."""
+    users = of_topic(log, USERS)
+    last = users.filter(F.col("key").isNotNull()).groupBy("key").agg(
+        F.max_by(F.col("value").isNull(), F.struct("offset", "partition")).alias("deleted"))
+    names = last.filter("deleted").select(F.concat(F.lit("user:"), F.col("key").cast("string")).alias("subject"))
+    v = J.parse(F.col("value").cast("string"))
+    emails = users.select(record_subject().alias("subject"), F.when(J.is_object("value", v), J.as_text(v, "email")).alias("email"))
+    theirs = emails.filter(F.col("email").isNotNull()).join(names, "subject", "left_semi").select("email").distinct()
+    free = theirs.join(user_table(log).select("email"), "email", "left_anti")
+    return names.unionByName(free.select(F.concat(F.lit("email:"), F.col("email")).alias("subject")))
+
+
+def without_deleted_users(log: DataFrame) -> DataFrame:
+    """The log's distinct records without those about deleted users. Null
+    values of ``users`` stay, since they tell other readers of the deletion.
+
+    Topics that name no user pass by without a join. In the others, a record
+    about nobody gets a subject of its own, so that such records, however
+    many, do not meet in one task.
+    """
+    named = F.col("topic").isin(USERS, PURCHASES, CLICKS, RISK_EVENTS)
+    kept = (F.col("topic") == USERS) & F.col("value").isNull()
+    subject = F.when(~kept, record_subject())
+    own = F.concat_ws(":", F.lit("record"), "topic", "partition", "offset")
+    personal = log.filter(named).withColumn("subject", F.coalesce(subject, own))
+    left = personal.join(deleted_subjects(log), "subject", "left_anti").select(*LOG_COLUMNS)
+    return distinct_records(log.filter(~named).select(*LOG_COLUMNS).unionByName(left))
+
+
+def purge_deleted_users(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
+    """Write the log anew under ``path`` without the records of deleted users
+    and read it back. The old log can then be removed."""
+    store_log(without_deleted_users(log), path)
+    return read_log(spark, path).select(*LOG_COLUMNS)
+
+
 def users_with_purchase_totals(log: DataFrame) -> DataFrame:
     """Full outer join of the current user table with per-user purchase counts
     and totals."""
@@ -214,6 +269,10 @@ def user_table_job(spark: SparkSession, tables: str) -> DataFrame:
     return user_table(load_log(spark, tables, "broker_log"))
 
 
+def purge_deleted_users_job(spark: SparkSession, tables: str) -> DataFrame:
+    return purge_deleted_users(spark, load_log(spark, tables, "broker_log"), new_run_dir(spark, "purge_deleted_users"))
+
+
 def users_with_purchase_totals_job(spark: SparkSession, tables: str) -> DataFrame:
     return users_with_purchase_totals(load_log(spark, tables, "broker_log"))
 
@@ -336,6 +395,32 @@ FROM (
 
 USER_CHANGELOG_SQL = USER_TABLE_SQL
 
+PURGE_DELETED_USERS_SQL = f"""
+WITH records AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") *, try(decode(key)) AS k, try(decode(value)) AS t,
+         CASE WHEN json_valid(try(decode(value))) AND json_type(try(decode(value))) = 'OBJECT' THEN try(decode(value)) END AS v
+  FROM broker_log
+), named AS (
+  SELECT *, coalesce(k, {Q.text('username')}) AS username FROM records WHERE topic IN ('users', 'purchases')
+), deleted AS (
+  SELECT k AS username FROM (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY "offset" DESC, "partition" DESC) AS rn
+    FROM records WHERE topic = 'users' AND k IS NOT NULL) WHERE rn = 1 AND value IS NULL
+), emails AS (
+  SELECT DISTINCT {Q.text('email')} AS email FROM named WHERE topic = 'users' AND username IN (SELECT username FROM deleted)
+), lost AS (
+  SELECT email FROM emails WHERE email IS NOT NULL AND email NOT IN (SELECT email FROM ({USER_TABLE_SQL}) WHERE email IS NOT NULL)
+), gone AS (
+  SELECT topic, "partition", "offset" FROM named
+  WHERE username IN (SELECT username FROM deleted) AND (topic = 'purchases' OR value IS NOT NULL)
+  UNION ALL
+  SELECT topic, "partition", "offset" FROM records
+  WHERE (topic = 'clickevents' AND {Q.text('email')} IN (SELECT email FROM lost))
+     OR (topic = 'risk-events' AND {Q.text('customer')} IN (SELECT email FROM lost))
+)
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM records ANTI JOIN gone USING (topic, "partition", "offset")
+"""
+
 USERS_WITH_PURCHASE_TOTALS_SQL = f"""
 SELECT coalesce(u.username, t.username) AS username, u.email, coalesce(t.purchases, 0) AS purchases,
        CAST(coalesce(t.amount_total, 0) AS BIGINT) AS amount_total

@@ -100,6 +100,19 @@ def of_topics(log: DataFrame, topics: list[str]) -> DataFrame:
     return log.filter(F.col("topic").isin(topics))
 
 
+def end_positions(log: DataFrame, since: str | None = None) -> DataFrame:
+    """Per stored (topic, partition), the offset ``start`` at which a consumer
+    begins that wants only new records: one past the last.
+
+    With ``since`` (an ISO instant with a zone) the consumer is taken to have
+    started then: it begins at the first offset stored since.
+    """
+    end = F.max("offset") + 1
+    if since is not None:
+        end = F.coalesce(F.min(F.when(F.col("timestamp") >= F.lit(since).cast("timestamp"), F.col("offset"))), end)
+    return log.groupBy("topic", "partition").agg(end.alias("start"))
+
+
 def matching_topics(log: DataFrame, pattern: str) -> DataFrame:
     """Records whose whole topic name matches a regular expression. The
     literal text it begins with is also compared on its own, since a scan can
