@@ -19,6 +19,7 @@ from tidepool.operators.records import json_records
 from tidepool.operators.windows import current_window, running_max_before, tumbling
 from tidepool.plans import _sql as Q
 from tidepool.sinks.topics import keyed_json, publish, read_latest, read_published, store_log
+from tidepool.sources.files import read_csv
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
 from tidepool.sources.log import LOG_COLUMNS, RECORD_ID, distinct_records, of_topic, read_log, stream_log
 from tidepool.streaming.runner import job_dir, new_run_dir, run_available
@@ -28,6 +29,7 @@ PURCHASES = "purchases"
 USERS = "users"
 CLICKS = "clickevents"
 RISK_EVENTS = "risk-events"
+PURCHASE_ROW = "id bigint, username string, currency string, amount int"
 USER_FIELDS = ["email", "phone_number", "address"]
 
 
@@ -226,6 +228,13 @@ def users_with_purchase_totals(log: DataFrame) -> DataFrame:
     )
 
 
+def load_purchase_csv(spark: SparkSession, files: str, table: str) -> DataFrame:
+    """Load purchase files with a header line into the typed table ``table``,
+    in place of what it held, and return the table."""
+    read_csv(spark, files, PURCHASE_ROW).write.mode("overwrite").parquet(table)
+    return spark.read.schema(PURCHASE_ROW).parquet(table)
+
+
 # ---- jobs over a folder of tables -------------------------------------------------
 
 
@@ -300,7 +309,7 @@ def purchase_rows_incremental(spark: SparkSession, rows: DataFrame, state: str,
     run_out = f"{topics}/run={uuid.uuid4().hex}"
     publish(keyed_json(new, None), run_out, prefix + table)
     emitted = read_published(spark, run_out).select(
-        F.from_json("value", "id bigint, username string, currency string, amount int").alias("r")
+        F.from_json("value", PURCHASE_ROW).alias("r")
     ).select("r.*")
     save_mark(spark, f"{state}/mark", emitted, "id")
     return emitted

@@ -13,13 +13,29 @@ def read_text(spark: SparkSession, path: str, cache: bool = True) -> DataFrame:
     return df.cache() if cache else df
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """CSV with a header row under a declared schema; leading spaces after
-    the separators are ignored so ``1, 2`` reads as numbers."""
+#: Stands for a missing field while a file is parsed. It is no character, so no text holds it.
+_MISSING = "\uffff"
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, trim: bool = False) -> DataFrame:
+    """CSV files with a header line under a declared schema.
+
+    A field without anything is null and a pair of quotes is empty text;
+    quotes inside a quoted field are doubled, and such a field may hold line
+    breaks. The header must name the schema's columns, and a field that
+    doesn't fit its type is an error. With ``trim``, spaces around fields
+    don't count, so that ``1, 2`` reads as numbers. A file is read by one
+    task, since a line break doesn't tell where a row ends.
+    """
     return (
         spark.read.option("header", "true")
-        .option("ignoreLeadingWhiteSpace", "true")
-        .option("ignoreTrailingWhiteSpace", "true")
+        .option("enforceSchema", "false")
+        .option("mode", "FAILFAST")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("nullValue", _MISSING)
+        .option("ignoreLeadingWhiteSpace", trim)
+        .option("ignoreTrailingWhiteSpace", trim)
         .schema(schema)
         .csv(path)
     )
