@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, log_df
 from tidepool.plans import fleet, logs, purchases, transit
-from tidepool.sinks.topics import publish, read_latest, read_topic_folder
+from tidepool.sinks.topics import as_log_records, publish, read_latest, read_topic_folder
 from tidepool.sources.log import RECORD_ID, stream_log
 from tidepool.streaming.runner import run_available, start_foreach_batch
 from tidepool.streaming.tables import materialize
@@ -44,6 +44,13 @@ def test_last_record_of_a_key_counts_and_null_deletes(spark, tmp_path):
     assert [tuple(r) for r in read_latest(spark, path, "t").collect()] == [("a", "b")]
 
 
+def test_batches_far_into_a_stream_keep_their_order(spark):
+    """One more than a million batches, and a thousand times as many."""
+    row = spark.createDataFrame([("a", "1"), ("b", "2")], "key string, value string").coalesce(1)
+    offsets = [r.offset for n in (0, 1, 1 << 20, 1 << 29) for r in as_log_records(row, "t", batch_id=n).collect()]
+    assert offsets == sorted(set(offsets))
+
+
 def test_table_is_completed_after_a_broken_first_run(spark, tmp_path):
     entry = lambda n: log_df(spark, [("k", {"station_id": 1, "station_name": "A"}, transit.TURNSTILE, 0, n, at(n))])
     for n in range(3):

@@ -18,10 +18,8 @@ from tidepool.sources.log import LOG_COLUMNS, LOG_SCHEMA
 from tidepool.streaming.runner import start_foreach_batch
 from tidepool.streaming.tables import table_exists, write_batch
 
-DEFAULT_PARTITIONS = 16
-# Offsets set aside for one batch: 2**33 rows in each of at most 1024 tasks.
-MOST_TASKS = 1 << 10
-BATCH_OFFSETS = 1 << 43
+# Bits of an offset that number a batch's rows within one task; those above hold the batch.
+ROW_BITS = 33
 
 
 def keyed_json(df: DataFrame, key: str | Column | None, columns: list[str] | None = None) -> DataFrame:
@@ -38,23 +36,20 @@ def keyed_text(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.select(F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value"))
 
 
-def as_log_records(df: DataFrame, topic: str | Column, partitions: int = DEFAULT_PARTITIONS, batch_id: int = 0) -> DataFrame:
-    """``key, value`` text rows to log records of ``topic``.
+def as_log_records(df: DataFrame, topic: str | Column, batch_id: int = 0) -> DataFrame:
+    """``key, value`` text rows to log records of ``topic``, without a shuffle.
 
-    The partition is a hash of the key, so one key keeps to a partition;
-    records without a key are spread by their value. Offsets are unique, rise
-    from batch to batch, and come out the same when a batch is written again,
-    because each partition's rows are put in a fixed order first. They have
-    gaps, as a compacted log has.
+    Each task's rows form a partition and are numbered in it behind those of
+    earlier batches, so (topic, partition, offset) names a record and later
+    batches have higher offsets in every partition. Rows of one batch have no
+    order between tasks: a keyed table is published with one row per key and
+    batch.
     """
-    key, value = F.encode(F.col("key"), "UTF-8"), F.encode(F.col("value"), "UTF-8")
-    partition = F.pmod(F.xxhash64(F.coalesce(key, value)), F.lit(partitions)).cast("int")
-    topic_col = F.lit(topic) if isinstance(topic, str) else topic
-    records = df.select(key.alias("key"), value.alias("value"), topic_col.alias("topic"), partition.alias("partition"))
-    tasks = min(MOST_TASKS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = records.repartition(tasks, "topic", "partition").sortWithinPartitions("topic", "partition", "key", "value")
-    return ordered.select("*", (F.monotonically_increasing_id() + F.lit(batch_id * BATCH_OFFSETS)).alias("offset"),
-                          F.current_timestamp().alias("timestamp")).select(*LOG_COLUMNS)
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return df.select(
+        F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
+        (F.lit(topic) if isinstance(topic, str) else topic).alias("topic"), F.spark_partition_id().alias("partition"),
+        (row + F.lit(batch_id << ROW_BITS)).alias("offset"), F.current_timestamp().alias("timestamp"))
 
 
 def publish(df: DataFrame, path: str, topic: str | Column, checkpoint: str | None = None, mode: str = "append"):
@@ -93,7 +88,7 @@ def read_published(spark: SparkSession, path: str, topic: str | None = None) ->
 def read_latest(spark: SparkSession, path: str, topic: str) -> DataFrame:
     """The table that a keyed topic describes: each key's last ``value``;
     a null value deletes its key."""
-    last = read_topic_folder(spark, path, topic).groupBy("key").agg(F.max_by(F.struct("value"), "offset").alias("r"))
+    last = read_topic_folder(spark, path, topic).groupBy("key").agg(F.max_by(F.struct("value"), F.struct("offset", "partition")).alias("r"))
     return last.select(F.col("key").cast("string").alias("key"), F.col("r.value").cast("string").alias("value")).filter("value is not null")
 
 
