@@ -3,6 +3,7 @@ run, and jobs that go on where they stopped."""
 
 from __future__ import annotations
 
+import json
 import shutil
 
 import pytest
@@ -109,6 +110,22 @@ def test_a_follower_starts_at_the_end_and_goes_on_where_it_stopped(spark, tmp_pa
     assert follow() == [(0, 10), (0, 12), (0, 20), (1, 1), (1, 5)]
 
 
+def test_only_real_changes_of_the_user_table_are_published(spark, tmp_path):
+    """Batches of made-up writes: offset, user, email (None deletes)."""
+    path = str(tmp_path / "log")
+    for batch in ([(1, "ann", "a"), (2, "bob", "b"), (3, "cid", None)], [(4, "ann", "a"), (5, "bob", "c"), (1, "ann", "a")],
+                  [(3, "bob", "old"), (6, "ann", None)], [(7, "ann", None), (8, "bob", "d"), (9, "bob", "c")], [(10, "ann", "a")]):
+        log_df(spark, [(u, e and {"username": u, "email": e}, "users", 0, o, at(o)) for o, u, e in batch]).coalesce(1).write.mode("append").parquet(path)
+        changes = purchases.user_changes(stream_log(spark, path))
+        run_available(publish(changes, str(tmp_path / "out"), "changes", str(tmp_path / "checkpoint")))
+    rows = read_topic_folder(spark, str(tmp_path / "out"), "changes").orderBy("offset", "partition").collect()
+    email = lambda r: r.value and json.loads(r.value)["email"]
+    found = [(r.key.decode(), email(r)) for r in rows]
+    assert [e for u, e in found if u == "ann"] == ["a", None, "a"]
+    assert [e for u, e in found if u == "bob"] == ["b", "c"]
+    assert len(found) == 5
+
+
 def test_quarantine_and_typed_tables_hold_every_record(spark, data_dir, tmp_path):
     log = load_log(spark, f"{data_dir}/sf0.001", "transit_log")
     status = transit.quarantine_transit_records(spark, log, str(tmp_path))

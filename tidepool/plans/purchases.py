@@ -23,6 +23,7 @@ from tidepool.sources.files import read_csv
 from tidepool.sources.jdbc import read_mark, rows_above, save_mark
 from tidepool.sources.log import LOG_COLUMNS, RECORD_ID, distinct_records, of_topic, read_log, stream_log
 from tidepool.streaming.runner import job_dir, new_run_dir, run_available
+from tidepool.streaming.state import table_changes
 from tidepool.tables import load, load_log, table_path
 
 PURCHASES = "purchases"
@@ -286,15 +287,21 @@ def users_with_purchase_totals_job(spark: SparkSession, tables: str) -> DataFram
     return users_with_purchase_totals(load_log(spark, tables, "broker_log"))
 
 
+def user_changes(log: DataFrame) -> DataFrame:
+    """Stream of the user table's changes as ``key, value``: the username and
+    the new row as JSON, null for a deletion."""
+    v = J.parse(F.col("value").cast("string"))
+    row = F.when(J.is_object("value", v), F.to_json(F.struct(*[J.as_text(v, f).alias(f) for f in USER_FIELDS])))
+    writes = of_topic(log, USERS).filter(F.col("key").isNotNull()).select(F.col("key").cast("string").alias("key"), "offset", "partition", row.alias("value"))
+    return table_changes(writes, "key", ["offset", "partition"], "value")
+
+
 def user_changelog_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream the user table in update mode and publish every batch's writes
-    as records keyed by username, with a null value for a deletion (a retried
-    batch overwrites its own folder); the table is rebuilt from them."""
+    """Publish every change of the user table as a record keyed by username (a
+    retried batch overwrites its own folder); the table is rebuilt from them."""
     run = job_dir(spark, "user_changelog")
-    changes = user_writes(stream_log(spark, table_path(tables, "broker_log")))
-    row = F.to_json(F.struct("email", "phone_number", "address"))
-    keyed = changes.select(F.col("username").alias("key"), F.when(~F.col("deleted"), row).alias("value"))
-    run_available(publish(keyed, f"{run}/topics", "user-changes", f"{run}/checkpoint", mode="update"))
+    changes = user_changes(stream_log(spark, table_path(tables, "broker_log")))
+    run_available(publish(changes, f"{run}/topics", "user-changes", f"{run}/checkpoint"))
     rows = read_latest(spark, f"{run}/topics", "user-changes")
     return rows.select(F.col("key").alias("username"), F.from_json("value", "email string, phone_number string, address string").alias("r")).select("username", "r.*")
 

@@ -1,4 +1,5 @@
-"""Custom per-key state for streams: running totals after every event.
+"""Custom per-key state for streams: running totals after every event, and
+changes of a keyed table.
 
 Spark's streaming aggregates emit one row per key and batch, not one per
 event, and window functions over unbounded frames are not available on
@@ -43,3 +44,30 @@ def running_total_stream(df: DataFrame, key: str, order: list[str], value: str,
     return df.groupBy(key).applyInPandasWithState(
         add_totals, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def table_changes(writes: DataFrame, key: str, order: list[str], row: str) -> DataFrame:
+    """``key, row`` each time the table described by a stream of keyed writes changes.
+
+    The write that is last by ``order`` (whole numbers) sets the key's row,
+    and a null row removes it. State keeps that write for each key, so writes
+    that repeat the row, arrive late or are replayed emit nothing, and nor
+    does removing a key that had no row. A batch emits at most one change per key.
+    """
+    state_schema = ", ".join([*(f"o{i} long" for i in range(len(order))), "row string"])
+
+    def last_change(name, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        old = state.get if state.exists else None
+        last = tuple(old) if old else None
+        for frame in frames:
+            top = frame.sort_values(order).iloc[-1]
+            write = (*(int(top[c]) for c in order), None if pd.isna(top[row]) else top[row])
+            if last is None or write[:-1] > last[:-1]:
+                last = write
+        state.update(last)
+        if last[-1] != (old[-1] if old else None):
+            yield pd.DataFrame({key: [name[0]], row: [last[-1]]})
+
+    narrow = writes.select(key, *order, row)
+    out = StructType([narrow.schema[key], narrow.schema[row]])
+    return narrow.groupBy(key).applyInPandasWithState(last_change, out, state_schema, "append", GroupStateTimeout.NoTimeout)
