@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, envelope, log_df
 from tidepool.operators.maintenance import decrypt_with_keys, encrypt_by_subject
-from tidepool.plans import purchases, risk, transit
+from tidepool.plans import fleet, purchases, risk, transit
 from tidepool.plans._run import read_json_topic
 from tidepool.sinks.topics import keyed_json, publish
 from tidepool.sources.log import stream_log
@@ -54,6 +54,21 @@ def test_stream_restart_equals_one_run(spark):
     assert streamed.count() == 14
 
 
+def test_a_busy_key_is_joined_in_several_partitions(spark, tmp_path):
+    """One truck sends every status; its check-ins come in a later batch."""
+    log, status = str(tmp_path / "log"), {"truckNumber": "T1", "destination": "Vik", "milesFromShop": 5}
+    states = log_df(spark, [("T1", {**status, "odometerReading": i}, "vehicle-status", 0, i, at(i)) for i in range(60)])
+    checkins = log_df(spark, [("T1", {"reservationId": str(i), "truckNumber": "T1"}, "check-in", 0, i, at(i)) for i in range(3)])
+    for rows in (states, checkins):
+        rows.coalesce(1).write.mode("append").parquet(log)
+        joined = fleet.checkin_status(stream_log(spark, log)).withColumn("task", F.spark_partition_id())
+        run_available(start_to_files(joined, str(tmp_path / "table"), str(tmp_path / "checkpoint")))
+    found = spark.read.parquet(str(tmp_path / "table"))
+    plain = fleet.checkin_status(spark.read.parquet(log))
+    assert Counter(map(tuple, found.drop("task").collect())) == Counter(map(tuple, plain.collect())) and found.count() == 180
+    assert found.select("task").distinct().count() > 1
+
+
 def test_replayed_batch_adds_no_copies(spark):
     path = tempfile.mkdtemp(prefix="tidepool-tbl-") + "/t"
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")

@@ -3,8 +3,7 @@
 All joins here are equi-joins, so Spark plans them as hash or sort-merge
 joins on the key; with adaptive execution on, a side that turns out small at
 run time is broadcast and, in batch joins, a skewed key's partitions are
-split; a stream join keeps all rows of a key in one state partition. Nothing is
-broadcast on a guess: ``broadcast_small`` is only for inputs whose size is
+split; ``join_streams`` splits keys on streams. Nothing is broadcast on a guess: ``broadcast_small`` is only for inputs whose size is
 bounded independently of the data (a station list, one row per topic
 partition).
 """
@@ -17,10 +16,19 @@ from pyspark.sql import functions as F
 from tidepool.operators.windows import duration_micros
 
 
-def join_streams(left: DataFrame, right: DataFrame, on: Column | str | list[str], how: str = "inner") -> DataFrame:
-    """Inner many-to-many join, unbounded in time (both sides kept in state
-    when streaming)."""
-    return left.join(right, on, how)
+def join_streams(large: DataFrame, small: DataFrame, large_key: str, small_key: str, salts: int = 8) -> DataFrame:
+    """Inner many-to-many join on equal keys, unbounded in time.
+
+    On streams both sides stay in state, and Spark can't split a busy key at
+    run time as it does for tables. So each row of the larger side goes to one
+    of ``salts`` parts of its key, by a hash of the whole row, and rows of the
+    other side are repeated for every part. Each pair still meets once.
+    """
+    if not (large.isStreaming or small.isStreaming):
+        return large.join(small, large[large_key] == small[small_key])
+    parted = large.withColumn("__part", F.pmod(F.xxhash64(*large.columns), F.lit(salts)).cast("int"))
+    repeated = small.withColumn("__each", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return parted.join(repeated, (parted[large_key] == repeated[small_key]) & (F.col("__part") == F.col("__each"))).drop("__part", "__each")
 
 
 def join_within(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidepool.functions import changes as C
 from tidepool.functions import json as J
 from tidepool.functions.columns import utc_day
+from tidepool.operators.joins import join_streams
 from tidepool.operators.records import json_records
 from tidepool.operators.windows import neighbor, running_total
 from tidepool.plans import _sql as Q
@@ -75,9 +76,7 @@ def risk_scores(broker_log: DataFrame) -> DataFrame:
 
 def join_risk(customers: DataFrame, risk: DataFrame) -> DataFrame:
     """Inner, many-to-many join on exact email text."""
-    return customers.join(risk, customers["email"] == risk["customer"], "inner").select(
-        customers["email"], customers["birthYear"], risk["customer"], risk["score"]
-    )
+    return join_streams(risk, customers, "customer", "email").select("email", "birthYear", "customer", "score")
 
 
 def risk_by_birth_year(change_log: DataFrame, broker_log: DataFrame) -> DataFrame:
