@@ -104,3 +104,19 @@ def test_time_notations(spark):
 def test_slugify(spark):
     df = spark.createDataFrame([("Lumen/Honsal",), ("O'Hare Airport",), ("Skåne-Vik Park",)], "s string")
     assert [r[0] for r in df.select(slugify("s")).collect()] == ["lumen_and_honsal", "ohare_airport", "skåne_vik_park"]
+
+
+def test_text_behind_a_json_value_makes_it_no_json(spark):
+    texts = ["12 abc", '{"a":1} x', '{"a":1} {"a":2}', "1],[2", '"a', "1,2", "1.2.3", "12abc", "{} }", '{"a":"}"} 1', '{"a":"}" x}']
+    good = ["12", ' {"a":1} ', "null", "[1,2]", '"x"', "true"]
+    rows = [("t", t, "t", 0, i, at(i)) for i, t in enumerate(texts + good)] + [("t", None, "t", 0, 99, at(0))]
+    shapes = {r["shape"]: r["records"] for r in logs.schema_drift(log_df(spark, rows)).collect()}
+    assert shapes == {"not_json": len(texts), "number": 1, "a:number": 1, "null": 2, "array": 1, "string": 1, "boolean": 1}
+
+
+def test_numbers_keep_their_digits(spark):
+    values = ['{"truckNumber":"7.50","milesFromShop":21.0,"odometerReading": 1.50}', '{"truckNumber":-0.10,"milesFromShop":1e3,"destination":"\\"milesFromShop\\": 5"}',
+              '{"destination":{"milesFromShop":4.0},"milesFromShop":12,"odometerReading":null}']
+    log = log_df(spark, [("t", v, "vehicle-status", 0, i, at(i)) for i, v in enumerate(values)])
+    got = [(r.truckNumber, r.milesFromShop, r.odometerReading) for r in fleet.status_records(log).orderBy("offset").collect()]
+    assert got == [("7.50", "21.0", "1.50"), ("-0.10", "1e3", None), (None, "12", None)]

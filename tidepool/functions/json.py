@@ -10,6 +10,8 @@ second parse and without Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,22 @@ def parse(text: str | Column) -> Column:
     return F.try_parse_json(_c(text).cast("string"))
 
 
+def parse_whole(text: str | Column) -> Column:
+    """Like ``parse``, but null also where anything follows the first value
+    (``12 abc``), which ``parse`` doesn't look at.
+
+    Nothing can follow a valid object whose only closing brace is the text's
+    last character, or a single word or number. Any other text is parsed as
+    the first entry of an array that ends with the text's own hash, so the
+    hash comes second only if the text is one value.
+    """
+    text = _c(text).cast("string")
+    alone = text.rlike(r"^[ \t\r\n]*(\{[^{}]*\}|[-+.\w]*)[ \t\r\n]*$")
+    around = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
+    whole = F.when(F.try_variant_get(around, "$[1]", "bigint") == F.xxhash64(text), F.variant_get(around, "$[0]", "variant"))
+    return F.when(alone, F.try_parse_json(text)).otherwise(whole)
+
+
 def is_object(text: str | Column, parsed: str | Column) -> Column:
     """True when the text parsed and its top-level value is a JSON object."""
     return _c(parsed).isNotNull() & _c(text).cast("string").rlike(r"^[ \t\r\n]*\{")
@@ -71,6 +89,14 @@ def as_text(v: str | Column, name: str) -> Column:
     return F.when(present(v, name), F.try_variant_get(_c(v), _path(name), "string"))
 
 
+def as_written(text: str | Column, v: str | Column, name: str) -> Column:
+    """Like ``as_text``, with numbers digit for digit as they stand in the
+    object's ``text`` (``21.0``, ``1.50``), where ``as_text`` shortens them."""
+    digits = F.regexp_extract(_c(text), rf'(?<!\\)"{re.escape(name)}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)
+    same = digits.try_cast("double") == F.try_variant_get(_c(v), _path(name), "double")
+    return F.when((_schema(v, name) != "STRING") & same, digits).otherwise(as_text(v, name))
+
+
 def _schema(v: str | Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(_c(v), _path(name), "variant"))
 

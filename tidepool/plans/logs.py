@@ -155,14 +155,14 @@ def schema_drift(log: DataFrame) -> DataFrame:
     are summed per shape (different number types share one shape).
     """
     recs = log.select(*RECORD_ID, F.col("value").cast("string").alias("value"))
-    recs = recs.select("*", J.parse("value").alias("v"))
+    recs = recs.select("*", J.parse_whole("value").alias("v"))
     sig = F.when(F.col("value").isNull(), "null").when(F.col("v").isNull(), "not_json").otherwise(F.schema_of_variant("v"))
     recs = recs.select(*RECORD_ID, "value", sig.alias("sig"))
     counts = distinct_records(recs.select(*RECORD_ID, "sig")).groupBy("topic", "partition", "sig").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
     )
     samples = recs.groupBy("sig").agg(F.any_value("value").alias("value"))
-    shapes = samples.select("sig", J.shape(F.col("value"), J.parse("value")).alias("shape"))
+    shapes = samples.select("sig", J.shape(F.col("value"), J.parse_whole("value")).alias("shape"))
     j = counts.join(shapes, "sig", "inner")
     return j.groupBy("topic", "partition", "shape").agg(
         F.sum("records").alias("records"), F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")
