@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.joins import broadcast_small
 from tidepool.sources.log import LOG_COLUMNS, distinct_records
 
 
@@ -44,16 +45,16 @@ def retain(log: DataFrame, as_of: str, max_age: str | None, max_bytes: int | Non
     The running size is a distributed prefix sum over offset buckets: bucket
     totals give the bytes of all newer buckets, buckets already past the
     budget are dropped without a per-row pass, and only the remaining ones
-    are summed row by row, one bucket per window group.
+    are summed row by row, one bucket per window group. Only record ids and
+    sizes are shuffled for that. It gives the first offset to keep in each
+    partition, one row per stored partition, which is broadcast to the log.
     """
-    recs = distinct_records(log.select(*LOG_COLUMNS))
-    young = None
     if max_age is not None:
         young = F.col("timestamp") >= F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {max_age}")
     if max_bytes is None:
-        return recs.filter(young) if max_age is not None else recs
+        return distinct_records((log if max_age is None else log.filter(young)).select(*LOG_COLUMNS))
     part = ["topic", "partition"]
-    sized = recs.withColumn("__size", record_size()).withColumn(
+    sized = distinct_records(log.select(*part, "offset", record_size().alias("__size"))).withColumn(
         "__b", F.floor(F.col("offset") / F.lit(bucket_offsets))
     )
     totals = sized.groupBy(*part, "__b").agg(F.sum("__size").alias("__bt"))
@@ -63,10 +64,11 @@ def retain(log: DataFrame, as_of: str, max_age: str | None, max_bytes: int | Non
     rows = sized.join(live, [*part, "__b"], "inner")
     w = Window.partitionBy(*part, "__b").orderBy(F.col("offset").desc()).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("__run", F.col("__newer") + F.sum("__size").over(w))
-    kept = rows.filter(F.col("__run") <= F.lit(max_bytes))
+    first = rows.filter(F.col("__run") <= F.lit(max_bytes)).groupBy(*part).agg(F.min("offset").alias("__first"))
+    kept = log.join(broadcast_small(first), part).filter(F.col("offset") >= F.col("__first"))
     if max_age is not None:
         kept = kept.filter(young)
-    return kept.select(*LOG_COLUMNS)
+    return distinct_records(kept.select(*LOG_COLUMNS))
 
 
 def current_keys(keys: DataFrame, subject: str = "subject") -> DataFrame:

@@ -51,14 +51,11 @@ def topic_pattern_records(log: DataFrame, pattern: str = ARRIVALS_PATTERN) -> Da
 
 
 def merge_transit_streams(log: DataFrame) -> DataFrame:
-    """Arrival, turnstile and weather topics merged into one stream with a
-    ``kind`` label, duplicates across topics kept."""
-    cols = [*RECORD_ID, "timestamp", F.col("value").cast("string").alias("value")]
-    arrivals = matching_topics(log, ARRIVALS_PATTERN).select(F.lit("arrival").alias("kind"), *cols)
-    turnstile = of_topic(log, TURNSTILE).select(F.lit("turnstile").alias("kind"), *cols)
-    weather = of_topic(log, WEATHER).select(F.lit("weather").alias("kind"), *cols)
-    merged = merge_streams(arrivals, turnstile, weather)
-    return distinct_records(merged).select("kind", "topic", "partition", "offset", "timestamp", "value")
+    """Arrival, turnstile and weather topics as one stream with a ``kind``
+    label, from one scan; duplicates across topics are kept."""
+    kind = F.when(F.col("topic") == TURNSTILE, "turnstile").when(F.col("topic") == WEATHER, "weather").when(F.col("topic").rlike(ARRIVALS_PATTERN), "arrival")
+    rows = log.filter(F.col("topic").startswith("transit.")).select(kind.alias("kind"), *RECORD_ID, "timestamp", F.col("value").cast("string").alias("value"))
+    return distinct_records(rows.filter(F.col("kind").isNotNull())).select("kind", "topic", "partition", "offset", "timestamp", "value")
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:

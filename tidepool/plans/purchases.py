@@ -111,12 +111,10 @@ def late_purchase_windows(log: DataFrame, allowed: str = "1 hour", offsets_per_b
                               F.floor(F.col("offset") / F.lit(offsets_per_bucket)), "__seen")
     is_late = F.coalesce(F.col("__seen") - F.expr(f"INTERVAL {allowed}") > F.col("timestamp"), F.lit(False))
     rows = seen.filter(F.col("currency").isNotNull() & F.col("amount").isNotNull()).withColumn("late", is_late)
-    kept = tumbling(rows.filter(~F.col("late")), ["currency"], "timestamp", "1 hour",
-                    [F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount_total")])
-    dropped = tumbling(rows.filter(F.col("late")), ["currency"], "timestamp", "1 hour",
-                       [F.count(F.lit(1)).alias("dropped")]).drop("window_end")
-    out = kept.join(dropped, ["currency", "window_start"], "left")
-    return out.withColumn("dropped", F.coalesce(F.col("dropped"), F.lit(0).cast("bigint")))
+    totals = tumbling(rows, ["currency"], "timestamp", "1 hour", [
+        F.count_if(~F.col("late")).alias("purchases"), F.sum(F.when(~F.col("late"), F.col("amount"))).alias("amount_total"),
+        F.count_if("late").alias("dropped")])
+    return totals.filter(F.col("purchases") > 0)
 
 
 def late_purchase_windows_stream(log: DataFrame, allowed: str = "1 hour") -> DataFrame:
