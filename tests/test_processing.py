@@ -7,7 +7,9 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
+from tests.helpers import at, log_df
 from tidepool.plans import processing
+from tidepool.sources.log import stream_log
 
 
 def _duck(path: str, sql: str):
@@ -37,6 +39,18 @@ def test_bounded_groups_cover_every_record_once(spark, data_dir):
     assert sorted(v for v in by_window.values()) == sorted((lo, hi, n) for _, _, lo, hi, n in spans)
 
 
+def test_groups_go_on_over_micro_batches(spark, tmp_path):
+    """40 records in drops of 1 to 13, with a replay in each drop."""
+    log, cuts = str(tmp_path / "log"), [0, 1, 4, 17, 18, 29, 40]
+    rows = [("k", "v", "t", i % 2, 3 * i, at(i * 4)) for i in range(40)]
+    for a, b in zip(cuts, cuts[1:]):
+        log_df(spark, rows[a:b] + rows[:1]).coalesce(1).write.mode("append").parquet(log)
+        got = processing.process_in_batches(spark, stream_log(spark, log), str(tmp_path / "run"), 3, "1 hour")
+    whole = processing.bounded_groups(log_df(spark, rows), 3, "1 hour").select(got.columns)
+    assert sorted(got.collect()) == sorted(whole.collect())
+    assert max(r.records for r in got.collect()) == 3
+
+
 def test_processor_chain_keeps_every_click_and_adds_its_fields(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     out = processing.apply_processors_job(spark, tables)

@@ -17,7 +17,8 @@ from tidepool.plans.risk import RISK_JOIN_SCHEMA, risk_by_birth_year
 from tidepool.sinks.topics import as_log_records, keyed_json
 from tidepool.sources.log import RECORD_ID, distinct_records, stream_log
 from tidepool.streaming.runner import job_dir, new_run_dir, run_available, start_foreach_batch
-from tidepool.streaming.tables import fan_out_writer, write_batch
+from tidepool.streaming.state import counted_groups
+from tidepool.streaming.tables import changelog_writer, fan_out_writer, rebuild_table, write_batch
 from tidepool.tables import table_path
 
 
@@ -77,16 +78,19 @@ def bounded_groups(events: DataFrame, max_records: int, within: str) -> DataFram
 
 def process_in_batches(spark: SparkSession, log: DataFrame, run: str, max_records: int = 100,
                        within: str = "1 hour") -> DataFrame:
-    """Handle a stream in groups bounded by count and time: each micro-batch
-    is split by ``bounded_groups`` and the groups are written with the
-    batch id (idempotent on replay). Returns every group handled."""
-    events = distinct_records(log.select(*RECORD_ID, "timestamp"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(bounded_groups(batch, max_records, within), batch_id, f"{run}/groups")
-
-    run_available(start_foreach_batch(events, handle, f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/groups")
+    """Handle a stream in the groups of ``bounded_groups``. A group stays open
+    until it is full, however many micro-batches that takes, so the groups of
+    records that arrive in offset order don't depend on how the stream is cut.
+    Each batch writes the groups it added to (idempotent on replay). Returns
+    every group as it stands."""
+    start = F.unix_micros(F.window("timestamp", within)["start"]).alias("start")
+    week = F.floor(F.unix_micros("timestamp") / F.lit(7 * 86_400_000_000)).alias("week")
+    events = distinct_records(log.select(*RECORD_ID, "timestamp")).select(*RECORD_ID, week, start)
+    groups = counted_groups(events, ["topic", "partition", "week"], "start", "offset", max_records).drop("week")
+    run_available(start_foreach_batch(groups, changelog_writer(f"{run}/groups"), f"{run}/checkpoint"))
+    latest = rebuild_table(spark, f"{run}/groups", ["topic", "partition", "start", "chunk"])
+    return latest.select("topic", "partition", F.timestamp_micros("start").alias("window_start"), F.col("chunk").cast("int").alias("chunk"),
+                         "records", "first_offset", "last_offset")
 
 
 def process_in_batches_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Custom per-key state for streams: running totals after every event, and
-changes of a keyed table.
+"""Custom per-key state for streams: running totals after every event, 
+changes of a keyed table, and groups bounded by a count.
 
 Spark's streaming aggregates emit one row per key and batch, not one per
 event, and window functions over unbounded frames are not available on
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 
 def running_total_stream(df: DataFrame, key: str, order: list[str], value: str, name: str = "total") -> DataFrame:
@@ -71,3 +71,34 @@ def table_changes(writes: DataFrame, key: str, order: list[str], row: str) -> Da
     narrow = writes.select(key, *order, row)
     out = StructType([narrow.schema[key], narrow.schema[row]])
     return narrow.groupBy(key).applyInPandasWithState(last_change, out, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+GROUP = ["span", "chunk", "records", "first_offset", "last_offset"]
+
+
+def counted_groups(rows: DataFrame, keys: list[str], span: str, offset: str, most: int) -> DataFrame:
+    """Deal the rows of each key and ``span`` (a whole number) into groups of
+    ``most``, in the order in which they arrive.
+
+    Returns ``keys, span, chunk, records, first_offset, last_offset`` for every
+    group that a micro-batch begins or goes on with; a later row for the same
+    group replaces the earlier one. State holds the last group of each span,
+    so a group goes on over any number of batches. Choose keys with a bounded
+    number of spans, but not so few that most calls see only a handful of rows.
+    """
+    def deal(name, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(frames)).sort_values([span, offset])
+        last = pd.DataFrame(dict(zip(GROUP, state.get if state.exists else ([],) * 5, strict=True)), dtype="int64")
+        seen = (last["chunk"] * most + last["records"]).set_axis(last["span"])
+        place = new.groupby(span).cumcount() + new[span].map(seen).fillna(0).astype("int64")
+        dealt = new.assign(chunk=place // most).groupby([span, "chunk"])[offset].agg(["size", "min", "max"]).reset_index().set_axis(GROUP, axis=1)
+        again = last["span"].isin(dealt["span"])
+        parts = pd.concat([last[again & (last["records"] < most)], dealt])
+        groups = parts.groupby(["span", "chunk"], as_index=False).agg({"records": "sum", "first_offset": "min", "last_offset": "max"})
+        state.update(tuple(pd.concat([last[~again], groups.groupby("span").tail(1)])[c].tolist() for c in GROUP))
+        yield groups.rename(columns={"span": span}).assign(**dict(zip(keys, name, strict=True)))
+
+    narrow = rows.select(*keys, span, offset)
+    out = StructType([narrow.schema[k] for k in keys] + [StructField(c, LongType()) for c in (span, *GROUP[1:])])
+    return narrow.groupBy(*keys).applyInPandasWithState(
+        deal, out, ", ".join(f"{c} array<long>" for c in GROUP), "append", GroupStateTimeout.NoTimeout)
