@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from tidepool.llm.decontamination import find_benchmark_items, without_benchmark_items
+import random
+
+from tidepool.llm.decontamination import equal_questions, find_benchmark_items, without_benchmark_items
 from tidepool.tables import load
 
 SCHEMA = "doc_id long, text string, item_id string, window int"
@@ -26,9 +28,10 @@ def test_values_may_change_if_they_do_so_alike(spark):
         (6, "What is 1 plus 2?", "x", 1), (7, None, "x", 1), (8, "", None, None), (None, QUESTIONS[0][1], "x", 1), (9, "1 2 3 " * 9000, "x", 1), (1, "repeated id", "x", 1),
     ]
     docs, items = spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(QUESTIONS, "item_id long, text string")
-    assert found(find_benchmark_items(docs, items)) == {(1, 1): False, (2, 1): True, (4, 2): False}
+    assert found(find_benchmark_items(docs, items)) == {(1, 1): False, (2, 1): True, (4, 2): False, (6, 3): False, (None, 1): False}
+    assert [tuple(r) for r in equal_questions(items).collect()] == [(4, 2)]
     kept = without_benchmark_items(docs, items)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {3, 5, 6, 7, 8, None, 9}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 5, 7, 8, 9}
     assert found(find_benchmark_items(docs.limit(0), items)) == found(find_benchmark_items(docs, items.limit(0))) == {}
 
 
@@ -68,3 +71,24 @@ def test_documents_with_whole_passages(spark, data_dir):
     texts = {r.doc_id: flat(r.text) for r in docs.collect()}
     expected = {(d, r.item_id) for r in items.collect() for d, t in texts.items() if flat(r.text).rstrip() in t}
     assert expected and set(found(find_benchmark_items(docs, items))) == expected
+
+
+def test_shared_instructions_are_no_find(spark):
+    """Made-up questions behind one instruction; documents hold the instruction before other text."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=5)) for _ in range(300)]
+    lead = "Read the question below with care and then write down only the letter of the right answer."
+    some = lambda n: " ".join(rng.choices(words, k=n))
+    asked = [(i, f"{lead} {some(rng.randint(6, 25))}") for i in range(200)]
+    asked.append((500, f"{lead} The old farmer carries 12 baskets of ripe pears to the market in town"))
+    items = spark.createDataFrame(asked, "item_id long, text string")
+    docs = [(i, f"{some(5)}. {lead} {some(30)}") for i in range(200)]
+    docs += [(1000, f"{some(9)}. {asked[7][1]} {some(9)}"), (1001, asked[500 - 300][1].replace("12", "70")), (1002, asked[-1][1].removeprefix(lead))]
+    assert found(find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items)) == {(1000, 7): False, (1001, 500): True, (1002, 500): False}
+
+
+def test_questions_of_few_words_are_found_as_they_stand(spark):
+    """Made-up sums and short questions."""
+    items = spark.createDataFrame([(1, "What is 12 times 7?"), (2, "Who wrote Hamlet?"), (3, "3 6 9 12 15 18 21 24 27 30 33 36 39 42 45")], "item_id long, text string")
+    docs = [(1, "Well, what is 12 times 7?"), (2, "What is 12 times 8?"), (3, "so who wrote hamlet"), (4, "Who wrote Faust?"), (5, "count 3 6 9 12 15 18 21 24 27 30 33 36 39 42 45 48"), (6, "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16")]
+    assert set(found(find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items))) == {(1, 1), (3, 2), (5, 3)}

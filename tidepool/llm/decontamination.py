@@ -8,6 +8,9 @@ and a question run alongside each other, the values behind the placeholders
 must then agree: whatever stands for one variable of the question must be the
 same everywhere. A contradiction counts only where it is: words that are
 literally the same, and unbroken runs that agree in themselves, stay finds.
+
+Wording that questions share, such as an instruction before each of them, is no
+find of any: a document first has to hold windows that set a question apart.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from tidepool.tables import load
 
 WINDOW = 8
 LITERALS = 4
+#: Questions of fewer words cannot be told from other text.
+SHORTEST = 3
 #: Template tokens that must run alongside; shorter questions must be found whole.
 RUN = 13
 FILTER_BITS = 24
@@ -45,8 +50,8 @@ _OPENING = byte_table(b"([{<|")
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (0x51ED270B7F3A9C11, 0x8C2F5D1E6B904A77, 0xD3A1947E0B5C6F29))
 
 
-#: Readings of a text; places in the first two are the same.
-NAMES, OPENERS, LOWER = range(3)
+#: Readings of a text; places in the first two are the same, as in the last two.
+NAMES, OPENERS, LOWER, EXACT = range(4)
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -76,7 +81,7 @@ def _total(flag: np.ndarray) -> np.ndarray:
 
 def readings(texts: pa.Array) -> dict[int, Reading]:
     """The texts with names as placeholders, with capitalised sentence openers
-    as names too, and with all names as lower-case words.
+    as names too, with all names as lower-case words, and without placeholders.
 
     Capitals and sentence ends change from copy to copy, so no single reading
     tells a name for sure.
@@ -116,7 +121,8 @@ def readings(texts: pa.Array) -> dict[int, Reading]:
     # Names of several words are one placeholder.
     single = keep.copy()
     single[1:] &= ~(name[1:] & name[:-1])
-    return {NAMES: read(name, single), OPENERS: read(capital, single, capital & opens), LOWER: read(none, keep)}
+    return {NAMES: read(name, single), OPENERS: read(capital, single, capital & opens), LOWER: read(none, keep),
+            EXACT: Reading(value[keep], np.where(number | unit, value, np.uint64(0))[keep], _total(keep)[words.first], name[keep])}
 
 
 def question_variables(token: np.ndarray, slot: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -141,28 +147,38 @@ def question_variables(token: np.ndarray, slot: np.ndarray, first: np.ndarray) -
     return out
 
 
-def _windows(texts: pa.Array, known: np.ndarray | None, lengths: set[int] | None) -> Iterator[tuple[np.ndarray, ...]]:
+def _windows(texts: pa.Array, known: np.ndarray | None, lengths: dict[bool, set[int]] | None) -> Iterator[tuple[np.ndarray, ...]]:
     """Text, place, hash, values, text length, reading and capitals of the
-    windows with enough words of their own, one reading and length at a time.
+    windows, one reading and length at a time.
+
+    Windows need enough words of their own; those with fewer are taken in the
+    exact reading, where numbers and units count as they stand.
 
-    Of documents, only windows of these ``lengths`` whose hash is marked in
-    ``known`` count. Without those the texts are questions. One of up to RUN tokens is a
-    single window; longer ones have windows of WINDOW tokens, and of RUN tokens
-    where those leave gaps. Their values are followed by their variables.
+    Of documents, only windows of these ``lengths`` (of the exact reading and of
+    the others) whose hash is marked in ``known`` count. Without those the texts
+    are questions. One of up to RUN tokens is a single window; longer ones have
+    windows of WINDOW tokens, and of RUN tokens where those leave gaps. Their
+    values are followed by their variables.
     """
     for kind, reading in readings(texts).items():
+        asked = range(1, RUN + 1) if lengths is None else lengths[kind == EXACT]
+        if not asked:
+            continue
         token, slot, first = reading.token, reading.slot, reading.first
         size = np.diff(first)
         doc = np.repeat(np.arange(len(size)), size)
         literal, joined = _total(slot == 0), np.zeros(len(token) + 1, np.uint64)
         fresh = None if reading.fresh is None else _total(reading.fresh)
+        if kind == EXACT:
+            slot = np.zeros_like(slot)
         behind = [slot] if lengths else [slot, question_variables(token, slot, first)]
-        for length in range(1, min(max(lengths or [RUN]), len(token)) + 1):
+        for length in range(1, min(max(asked), len(token)) + 1):
             count = len(token) - length + 1
             joined = joined[:count] + token[length - 1:] * PLACES[length - 1]
-            if lengths and length not in lengths:
+            if length not in asked:
                 continue
-            fits = (doc[:count] == doc[length - 1:]) & (literal[length:] - literal[:count] >= LITERALS)
+            own = literal[length:] - literal[:count] >= LITERALS
+            fits = (doc[:count] == doc[length - 1:]) & (~own & (length >= SHORTEST) if kind == EXACT else own)
             if not lengths:
                 long = size[doc[:count]] > RUN
                 if length == WINDOW:
@@ -172,7 +188,7 @@ def _windows(texts: pa.Array, known: np.ndarray | None, lengths: set[int] | None
             if fresh is not None:
                 fits &= fresh[length:] > fresh[:count]
             at = np.flatnonzero(fits)
-            window = mix(joined[at] + np.uint64(kind == LOWER)).view(np.int64)
+            window = mix(joined[at] + np.uint64(max(0, kind - OPENERS))).view(np.int64)
             if known is not None:
                 bit = window & (1 << FILTER_BITS) - 1
                 hit = (known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
@@ -186,20 +202,28 @@ def _windows(texts: pa.Array, known: np.ndarray | None, lengths: set[int] | None
             yield doc[at], at - first[doc[at]], window, values.view(np.int64), size[doc[at]], np.full(len(at), kind), capitals
 
 
-def _window_rows(known: np.ndarray | None, lengths: set[int] | None):
+def _window_rows(known: np.ndarray | None, lengths: dict[bool, set[int]] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch["text"]):
                 for doc, place, window, values, *rest in _windows(batch["text"][a:b], known, lengths):
-                    yield pa.record_batch([batch["id"][a:b].take(pa.array(doc)), pa.array(place), pa.array(window), pa.array(list(values), pa.list_(pa.int64())), *map(pa.array, rest)],
-                                          names=["id", "place", "window", "values", "size", "reading", "capitals"])
+                    rows = pa.array(doc)
+                    yield pa.record_batch([batch["id"][a:b].take(rows), batch["nameless"][a:b].take(rows), pa.array(place), pa.array(window), pa.array(list(values), pa.list_(pa.int64())), *map(pa.array, rest)],
+                                          names=["id", "nameless", "place", "window", "values", "size", "reading", "capitals"])
 
     return run
 
 
-def _all_windows(table: DataFrame, key: str, known: np.ndarray | None = None, lengths: set[int] | None = None) -> DataFrame:
-    narrow = table.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    return narrow.mapInArrow(_window_rows(known, lengths), "id long, place long, window long, values array<long>, size long, reading long, capitals long")
+def _text_key(table: DataFrame, key: str) -> list[Column]:
+    """What names a row: its id, or a hash of its text where it has none."""
+    own = table[key].cast("long")
+    return [F.coalesce(own, F.xxhash64(table["text"].cast("string"))), own.isNull()]
+
+
+def _all_windows(table: DataFrame, key: str, known: np.ndarray | None = None, lengths: dict[bool, set[int]] | None = None) -> DataFrame:
+    own, nameless = _text_key(table, key)
+    narrow = table.select(own.alias("id"), nameless.alias("nameless"), F.col("text").cast("string").alias("text"))
+    return narrow.mapInArrow(_window_rows(known, lengths), "id long, nameless boolean, place long, window long, values array<long>, size long, reading long, capitals long")
 
 
 def _marked(windows: DataFrame) -> np.ndarray:
@@ -248,41 +272,91 @@ def _unbroken(windows: Column) -> Column:
     return F.transform(ranges, lambda r: F.filter(windows, lambda w: (w["place"] >= r["begin"]) & (w["place"] < r["next"])))
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Questions of ``benchmark`` (``item_id, text``) inside ``docs``.
+def _question_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows of all questions with different texts.
 
-    Returns ``doc_id, item_id, matched_tokens, item_tokens, changed`` for each
-    pair found; ``changed`` tells that values differ. A find needs RUN template
-    tokens alongside each other, or the whole question if it is shorter.
-    Questions with fewer than LITERALS words besides placeholders cannot be told
-    from other text and are never found. Of questions with equal text the
-    smallest ``item_id`` stands for all. Null texts and ids match nothing.
+    ``common`` marks shared wording: windows that more questions have than have
+    the question's rarest ones.
     """
     items = benchmark.where("item_id is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    asked = written(_all_windows(items, "item_id"), "benchmark_windows")
-    lengths = {r.length for r in asked.select((F.size("values") / 2).cast("int").alias("length")).distinct().collect()}
-    seen = _all_windows(docs.where("doc_id is not null"), "doc_id", _marked(asked), lengths or {WINDOW})
-    asked = asked.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("values").alias("asked"), F.col("size").alias("item_tokens"),
-                         F.col("reading").alias("item_reading"), F.col("capitals").alias("item_capitals"))
+    # Names and sentence openers are judged together, the other readings alone.
+    rows = written(_all_windows(items, "item_id").withColumn("kind", F.greatest("reading", F.lit(OPENERS))), "benchmark_windows")
+    holders = rows.groupBy("window").agg(F.count_distinct("id").alias("holders"))
+    rarest = rows.join(holders, "window").groupBy("id", "kind").agg(F.min("holders").alias("rarest"))
+    return written(rows.join(holders, "window").join(rarest, ["id", "kind"]).select(
+        F.col("id").alias("item_id"), "kind", F.col("place").alias("item_place"), "window", F.col("values").alias("asked"), F.col("size").alias("item_tokens"),
+        F.col("reading").alias("item_reading"), F.col("capitals").alias("item_capitals"), (F.col("holders") > F.col("rarest")).alias("common")), "questions")
+
+
+def _own_places(asked: DataFrame) -> DataFrame:
+    """``item_id, kind, own``: the places outside shared wording, of questions that have such wording."""
+    places = asked.select("item_id", "kind", "common", F.explode(F.sequence("item_place", F.col("item_place") + F.expr("size(asked) div 2 - 1"))).alias("at"))
+    return (places.groupBy("item_id", "kind", "at").agg(F.bool_or("common").alias("common"))
+            .groupBy("item_id", "kind").agg(F.collect_list(F.when(~F.col("common"), F.col("at"))).alias("own"), F.bool_or("common").alias("any")).where("any").drop("any"))
+
+
+def _found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Finds by the key of each document (``id, nameless``)."""
+    asked = _question_windows(benchmark)
+    lengths: dict[bool, set[int]] = {False: set(), True: set()}
+    for r in asked.select((F.col("kind") == EXACT).alias("exact"), (F.size("asked") / 2).cast("int").alias("length")).distinct().collect():
+        lengths[r.exact].add(r.length)
+    seen = written(_all_windows(docs, "doc_id", _marked(asked), lengths), "document_windows")
+    at = ["id", "nameless", "item_id", "kind", "shift"]
+    apart = seen.join(asked.where("not common"), "window").withColumn("shift", F.col("place") - F.col("item_place"))
+    # Shared wording is looked up only beside windows that set the question apart.
+    shared = apart.select(*at).distinct().join(asked.where("common"), ["item_id", "kind"]).withColumn("place", F.col("item_place") + F.col("shift"))
+    both = apart.unionByName(seen.join(shared, ["id", "nameless", "window", "place"]))
     slots = F.filter(F.transform("values", lambda v, i: F.struct(F.get("asked", i + F.size("values")).alias("variable"), F.get("asked", i).alias("asked"), v.alias("value"))), lambda s: s["asked"] != 0)
-    both = seen.join(asked, "window").select(F.col("id").alias("doc_id"), "item_id", "item_tokens", (F.col("place") - F.col("item_place")).alias("shift"), (F.col("reading") == LOWER).alias("lower"), (F.col("capitals") != F.col("item_capitals")).alias("news"),
-                                            F.struct(F.col("item_place").alias("place"), (F.col("item_place") + F.size("values")).alias("end"), ((F.col("reading") == OPENERS) | (F.col("item_reading") == OPENERS)).alias("openers"), slots.alias("slots")).alias("window"))
+    both = both.select(*at, "item_tokens", (F.col("capitals") != F.col("item_capitals")).alias("news"),
+                       F.struct(F.col("item_place").alias("place"), (F.col("item_place") + F.size("values")).alias("end"), ((F.col("reading") == OPENERS) | (F.col("item_reading") == OPENERS)).alias("openers"), slots.alias("slots")).alias("window"))
     # One row per pair and alignment; it holds at most the question's own places and slots.
-    runs = both.groupBy("doc_id", "item_id", "item_tokens", "shift", "lower").agg(F.sort_array(F.collect_set("window")).alias("windows"), F.max("news").alias("news"))
+    runs = both.groupBy(*at, "item_tokens").agg(F.sort_array(F.collect_set("window")).alias("windows"), F.max("news").alias("news"))
     # Where capitals agree, the readings with names have judged the place already.
-    runs = runs.where(~F.col("lower") | F.col("news"))
+    runs = runs.where((F.col("kind") != LOWER) | F.col("news"))
     windows, needed = F.col("windows"), F.least(F.lit(RUN), "item_tokens")
-    found = runs.where(_matched(windows) >= needed).select("doc_id", "item_id", "item_tokens", _agreeing(windows).alias("matched_tokens"), F.exists(windows, _differs).alias("changed"))
+    covered = F.flatten(F.transform(windows, lambda w: F.sequence(w["place"], w["end"] - 1)))
+    enough = F.size(F.array_intersect("own", covered)) >= F.least(F.lit(RUN), F.size("own"))
+    runs = runs.where(_matched(windows) >= needed).join(_own_places(asked), ["item_id", "kind"], "left").where(F.col("own").isNull() | enough)
+    found = runs.select("id", "nameless", "item_id", "item_tokens", _agreeing(windows).alias("matched_tokens"), F.exists(windows, _differs).alias("changed"))
     found = found.where(F.col("matched_tokens") >= needed)
-    return found.groupBy("doc_id", "item_id").agg(F.max("matched_tokens").alias("matched_tokens"), F.max_by("item_tokens", "matched_tokens").alias("item_tokens"), F.min_by("changed", -F.col("matched_tokens")).alias("changed"))
+    return found.groupBy("id", "nameless", "item_id").agg(F.max("matched_tokens").alias("matched_tokens"), F.max_by("item_tokens", "matched_tokens").alias("item_tokens"), F.min_by("changed", -F.col("matched_tokens")).alias("changed"))
+
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Questions of ``benchmark`` (``item_id, text``) inside ``docs``.
+
+    Returns ``doc_id, item_id, matched_tokens, item_tokens, changed`` for each
+    pair found; ``changed`` tells that values differ. A find needs RUN template
+    tokens alongside each other, or the whole question if it is shorter, and as
+    many (or all) of the tokens outside wording that questions share. Where
+    fewer than LITERALS words stand besides numbers and names, these must be the
+    question's own; questions of fewer than SHORTEST words are never found.
+
+    Of questions with equal text the smallest ``item_id`` stands for all, see
+    ``equal_questions``. Documents without an id are searched too, each text
+    once; their ``doc_id`` is null. Rows that repeat an id are one document.
+    Null texts match nothing; empty tables give no rows; other columns are not read.
+    """
+    return _found(docs, benchmark).select(F.when(~F.col("nameless"), F.col("id")).alias("doc_id"), "item_id", "matched_tokens", "item_tokens", "changed")
+
+
+def equal_questions(benchmark: DataFrame) -> DataFrame:
+    """``item_id, same_text_as`` for questions whose text a smaller ``item_id`` has too."""
+    least = benchmark.where("item_id is not null and text is not null").groupBy("text").agg(F.min("item_id").alias("same_text_as"))
+    return benchmark.join(least, "text").where("item_id > same_text_as").select("item_id", "same_text_as").distinct()
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no question is found; all columns stay."""
-    found = find_benchmark_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` in which no question is found; all columns stay.
+    Rows without a ``doc_id`` are judged by their text."""
+    found = _found(docs, benchmark).select(F.col("id").alias("found_id"), F.col("nameless").alias("found_nameless")).distinct()
+    own, nameless = _text_key(docs, "doc_id")
+    return docs.join(found, (own == found["found_id"]) & (nameless == found["found_nameless"]), "left_anti")
 
 
 def decontamination_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Benchmark questions in all documents."""
-    return find_benchmark_items(load(spark, tables, "documents"), load(spark, tables, "benchmark"))
+    """Benchmark questions in all documents. Rows without a document name
+    questions that repeat the text of another (``same_text_as``), whose finds are theirs too."""
+    benchmark = load(spark, tables, "benchmark")
+    return find_benchmark_items(load(spark, tables, "documents"), benchmark).unionByName(equal_questions(benchmark), allowMissingColumns=True)
