@@ -49,7 +49,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def host_rates(judged: DataFrame) -> DataFrame:
     """``source, documents, failures, rate`` with the rate shrunk by an
     empirical beta prior; ``judged`` has ``source`` and ``failed``."""
-    hosts = judged.where("source is not null").groupBy("source").agg(F.count("*").alias("documents"), F.count_if("failed").alias("failures"))
+    # As a table its size is known, so that a join with it need not shuffle the documents of a busy host.
+    hosts = written(judged.where("source is not null").groupBy("source").agg(F.count("*").alias("documents"), F.count_if("failed").alias("failures")), "hosts")
     share = F.col("failures") / F.col("documents")
     # Variance between hosts beyond what drawing ``documents`` at random explains.
     m = hosts.agg((F.sum("failures") / F.sum("documents")).alias("mean"), F.var_pop(share).alias("var"), F.avg(1 / F.col("documents")).alias("noise")).first()
