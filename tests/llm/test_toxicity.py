@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
-from tidepool.llm.toxicity import END, Lexicon, fold, learn_lexicon, score_toxicity, toxicity_job, weigh
+from tidepool.llm.toxicity import END, Lexicon, choose, fold, learn_lexicon, score_toxicity, toxicity_job, weigh
 from tidepool.tables import load
 
 
@@ -26,6 +28,30 @@ def test_exceptions_and_heaviest_entry():
     assert weigh(Lexicon({}, exceptions=()).automaton(), ["a"]) == 0
 
 
+def test_matching_equals_a_plain_search():
+    """Made-up entries over random words of few letters."""
+    rng = random.Random(6)
+    word = lambda low=1, high=5: "".join(rng.choices("ab", k=rng.randint(low, high)))
+    for _ in range(500):
+        weights = {word() + rng.choice(("", END)): float(rng.randint(1, 9)) for _ in range(4)}
+        phrase, words = [word(1, 2), word(1, 2)], [word() for _ in range(12)]
+        spared = {i + k for i in range(len(words)) if words[i:i + 2] == phrase for k in (0, 1)}
+        hits = [max((v for e, v in weights.items() if (w + END).startswith(e)), default=0.0) for w in words]
+        expected = sum(h for i, h in enumerate(hits) if i not in spared)
+        assert weigh(Lexicon(weights, exceptions=(" ".join(phrase),)).automaton(), words) == expected
+
+
+def test_rare_but_decisive_words_are_learnt(spark):
+    """Made-up insults, each in few documents, beside thousands of frequent harmless words."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("cdefghklmnoprstuvw", k=7)) for _ in range(8000)]
+    rude = ["zaqqurb", "xibbolq", "jyrrazz"]
+    rows = [(i, " ".join([*rng.sample(words, 60), *([rude[i % 3]] if i % 20 < 3 else [])]), int(i % 20 < 3)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert {e.rstrip(END)[:4] for e in learn_lexicon(df.drop("toxic"), df.drop("text")).weights} == {r[:4] for r in rude}
+    assert choose({"abc": 3.0, "abcd" + END: 2.0, "ab": 1.0, "b": 1.0}) == {"abc": 3.0, "b": 1.0}
+
+
 def test_odd_tables(spark, data_dir):
     schema = "doc_id long, text string, score string, label int"
     docs = spark.createDataFrame([(1, None, "x", 1), (None, "", "x", 1), (3, "grr " * 50_000, "x", 1), (4, "GRR " * 3, "x", 1)], schema)

@@ -23,20 +23,22 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidepool.llm.labels import held_out, training_texts
 from tidepool.llm.near_duplicates import band_keys, shingle_sets, signature
+from tidepool.llm.storage import written
 from tidepool.llm.words import text_slices
 from tidepool.tables import load
 
 TRAINING_DOCUMENTS = 20_000
-CANDIDATES = 5_000
 #: Twice the log-likelihood ratio that an entry's link with toxicity must reach.
 EVIDENCE = 20.0
 BEGINNINGS = (4, 5, 6)
+#: Documents are counted in these parts, so that sums do not depend on their order.
+PARTS = 1 << 20
 
 #: Digits and signs written for letters.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "i", "+": "t"}
@@ -122,26 +124,31 @@ def entries(text: str | None) -> set[str]:
     return {e for w in words if len(w) > 2 for e in (w + END, *(w[:n] for n in BEGINNINGS if len(w) > n))}
 
 
-def _entry_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with each entry, by label: one row per entry and task."""
-    counts = {0: Counter(), 1: Counter()}
-    for batch in batches:
-        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-            counts[label].update(entries(text))
-    every = list(counts[0].keys() | counts[1].keys())
-    for a in range(0, len(every), 50_000):
-        part = every[a:a + 50_000]
-        yield pa.record_batch([pa.array(part), pa.array([counts[1][e] for e in part]), pa.array([counts[0][e] for e in part])], names=["entry", "toxic", "clean"])
+def _entry_counts(weights: dict[int, int]):
+    """Documents with each entry, by label, in PARTS: one row per entry and task.
+    ``weights`` has what each toxic document counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {0: Counter(), 1: Counter()}
+        for batch in batches:
+            for number, text, label in zip(*(batch[c].to_pylist() for c in ("number", "text", "label")), strict=True):
+                part = weights[number] if label else PARTS
+                for e in entries(text):
+                    counts[label][e] += part
+        every = list(counts[0].keys() | counts[1].keys())
+        for a in range(0, len(every), 50_000):
+            part = every[a:a + 50_000]
+            yield pa.record_batch([pa.array(part, pa.string()), *(pa.array([counts[k][e] for e in part], pa.int64()) for k in (1, 0))], names=["entry", "toxic", "clean"])
 
+    return run
 
-def evidence(toxic: np.ndarray, clean: np.ndarray, toxic_all: int, clean_all: int) -> np.ndarray:
+
+def evidence(toxic: Column, clean: Column, toxic_all: float, clean_all: float) -> Column:
     """Twice the log-likelihood ratio of an entry being more frequent in toxic
     documents, 0 where it is not."""
     p, q, n = toxic / max(toxic_all, 1), clean / max(clean_all, 1), (toxic + clean) / max(toxic_all + clean_all, 1)
-    part = lambda k, rate: np.where(k > 0, k * np.log(np.maximum(rate, 1e-300) / np.maximum(n, 1e-300)), 0.0)
-    rest = lambda k, rate: np.where(k > 0, k * np.log(np.maximum(1 - rate, 1e-300) / np.maximum(1 - n, 1e-300)), 0.0)
-    ratio = 2 * (part(toxic, p) + part(clean, q) + rest(toxic_all - toxic, p) + rest(clean_all - clean, q))
-    return np.where(p > q, ratio, 0.0)
+    part = lambda k, rate, every: F.when((k > 0) & (rate > 0) & (every > 0), k * F.log(rate / every)).otherwise(0.0)
+    ratio = 2 * (part(toxic, p, n) + part(clean, q, n) + part(toxic_all - toxic, 1 - p, 1 - n) + part(clean_all - clean, 1 - q, 1 - n))
+    return F.when(p > q, ratio).otherwise(0.0)
 
 
 def copy_weights(bands: list[list[int]]) -> np.ndarray:
@@ -161,24 +168,16 @@ def copy_weights(bands: list[list[int]]) -> np.ndarray:
     return 1 / np.bincount(groups, minlength=1)[groups]
 
 
-def choose(names: list[str], clean: np.ndarray, found: list[list[int]], weights: np.ndarray, clean_all: int) -> dict[str, float]:
-    """The entries with enough evidence, and their log odds.
-
-    ``found`` has the entries (as numbers) of each toxic document, ``weights``
-    what each of these documents counts.
-    """
-    toxic = np.bincount([e for f in found for e in f], np.repeat(weights, [len(f) for f in found]), len(names))
-    total = weights.sum()
-    odds = np.log((toxic + 0.5) / (total + 1)) - np.log((clean + 0.5) / (clean_all + 1))
-    gain = np.where(odds > 2, evidence(toxic, clean, total, clean_all), 0.0)
-    # Of nearly equal entries, a whole word says more than a word beginning.
-    gain *= np.where([n.endswith(END) for n in names], 1.1, 1.0)
+def choose(odds: dict[str, float]) -> dict[str, float]:
+    """Of entries in order of their worth, those that neither begin an earlier
+    one nor are begun by it."""
     out: dict[str, float] = {}
-    for i in np.argsort(-gain, kind="stable").tolist():
-        if gain[i] < EVIDENCE:
-            break
-        if not any(names[i].startswith(e) or e.startswith(names[i]) for e in out):
-            out[names[i]] = float(odds[i])
+    beginnings: set[str] = set()
+    for entry, value in odds.items():
+        own = {entry[:n] for n in range(1, len(entry) + 1)}
+        if entry not in beginnings and own.isdisjoint(out):
+            out[entry] = value
+            beginnings |= own
     return out
 
 
@@ -195,25 +194,30 @@ def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Lexicon:
     """Learn from at most ``most`` labelled documents that are not held out.
 
-    Counts are made on the executors; the driver gets the CANDIDATES entries
-    with most evidence and which toxic documents of the sample hold them.
-    Without toxic labels the lexicon is empty.
+    Counts are made on the executors; the driver gets every entry with enough
+    evidence, and the band keys of the sample's toxic documents. Without toxic
+    labels the lexicon is empty. Null and empty texts count as documents without
+    words; a document whose id repeats counts as often as it occurs.
     """
-    sample = training_texts(docs, labels, "toxic", most)
+    sample = written(training_texts(docs, labels, "toxic", most).withColumn("number", F.monotonically_increasing_id()), "labelled_texts")
     kinds = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
-    counts = sample.mapInArrow(_entry_counts, "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    share = F.col("toxic") / max(kinds.get(1, 0), 1) - F.col("clean") / max(kinds.get(0, 0), 1)
-    top = counts.where("toxic > 2").orderBy(F.desc(share), "entry").limit(CANDIDATES).toPandas()
-    number = {e: i for i, e in enumerate(top["entry"])}
 
-    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[number[e] for e in entries(t) if e in number] for t in batch["text"].to_pylist()]
-            bands = [band_keys(signature(s)) if len(s) else [] for s in shingle_sets(batch["text"], 3)]
-            yield pa.record_batch([pa.array(found, pa.list_(pa.int32())), pa.array(bands, pa.list_(pa.int64()))], names=["found", "bands"])
-
-    rows = sample.where("label = 1").select("text").mapInArrow(held, "found array<int>, bands array<long>").toArrow()
-    weights = choose(list(top["entry"]), top["clean"].to_numpy(), rows["found"].to_pylist(), copy_weights(rows["bands"].to_pylist()), kinds.get(0, 0)) if number else {}
+            keys = [band_keys(signature(s)) if len(s) else [] for s in shingle_sets(batch["text"], 3)]
+            yield pa.record_batch([batch["number"], pa.array(keys, pa.list_(pa.int64()))], names=["number", "bands"])
+
+    rows = sample.where("label = 1").select("number", "text").mapInArrow(bands, "number long, bands array<long>").orderBy("number").toArrow()
+    parts = (copy_weights(rows["bands"].to_pylist()) * PARTS).round().astype(int)
+    counts = sample.mapInArrow(_entry_counts(dict(zip(rows["number"].to_pylist(), parts.tolist(), strict=True))), "entry string, toxic long, clean long")
+    counts = counts.groupBy("entry").agg((F.sum("toxic") / PARTS).alias("toxic"), (F.sum("clean") / PARTS).alias("clean"))
+    toxic_all, clean_all = float(parts.sum() / PARTS), float(kinds.get(0, 0))
+    odds = F.log((F.col("toxic") + 0.5) / (toxic_all + 1)) - F.log((F.col("clean") + 0.5) / (clean_all + 1))
+    # Of nearly equal entries, a whole word says more than a word beginning.
+    worth = evidence(F.col("toxic"), F.col("clean"), toxic_all, clean_all) * F.when(F.col("entry").endswith(END), 1.1).otherwise(1.0)
+    telling = counts.select("entry", odds.alias("odds"), worth.alias("worth")).where((F.col("odds") > 2) & (F.col("worth") >= EVIDENCE)).toPandas()
+    telling = telling.sort_values(["worth", "entry"], ascending=[False, True])
+    weights = choose(dict(zip(telling["entry"], telling["odds"], strict=True)))
     lexicon = Lexicon(weights)
     if weights and kinds.get(0):
         rows = score_toxicity(sample, lexicon, raw=True).select("label", "score").toArrow()
@@ -224,7 +228,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, column: str = "score", raw: bool = False) -> DataFrame:
     """``docs`` with the chance of being toxic, from 0 to 1, in ``column``
     (replaced if there), or with the normalised weight for ``raw``. Null texts
-    score as empty ones."""
+    score as empty ones; repeated rows stay and score alike; an empty table stays
+    empty; texts of any length are read whole."""
     kept = [c for c in docs.columns if c != column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
