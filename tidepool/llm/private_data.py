@@ -20,6 +20,7 @@ import math
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -93,10 +94,50 @@ def base_spans(text: str) -> list[Span]:
 _ANNOUNCED = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth|bearer|credential)s?["']?(?:\s{0,2}[:=]{1,2}>?\s{0,2}|\s(?:is\s)?)["'`]?([^\s"'`]{6,})""", re.I)
 
 
-def proposals(text: str) -> list[Span]:
-    """Everything that could be private beyond the strict finds: runs with a
-    digit, and whatever follows a word that announces a secret."""
-    found = [(*m.span(), kind) for kind, pattern in _PROPOSALS.items() for m in pattern.finditer(text) if _ANY.search(m[0])]
+#: Numbers side by side are also proposed in groups of up to so many parts between spaces.
+GROUPS = 4
+_NUMBERS = re.compile(r"\(?[0-9][0-9()./-]*(?:\x20{1,2}\(?[0-9][0-9()./-]*)*")
+_PART = re.compile(r"[^\x20]*[0-9]")
+_LETTER = re.compile(r"[A-Za-z]")
+
+
+def _number_groups(text: str) -> Iterator[tuple[int, int]]:
+    for run in _NUMBERS.finditer(text):
+        parts = [m.span() for m in _PART.finditer(text, *run.span())]
+        for i, (begin, _) in enumerate(parts):
+            for _, end in parts[i:i + GROUPS]:
+                # 7 to 19 digits, with as many signs at most.
+                if end - begin > 40:
+                    break
+                if 7 <= len(_digits(text[begin:end])) <= 19:
+                    yield begin, end
+
+
+def _key_parts(text: str, begin: int, end: int, base: list[Span]) -> Iterator[tuple[int, int]]:
+    """A run that may be a key, what strict finds leave of it, and its parts between slashes."""
+    yield begin, end
+    edges = [begin]
+    first = bisect_left(base, begin, key=lambda s: s[1])
+    for s, e, _ in base[first:]:
+        if s >= end:
+            break
+        edges += [max(s, edges[-1]), max(e, edges[-1])]
+    edges.append(max(end, edges[-1]))
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
+        for m in re.finditer(r"[^/]{10,}", text[a:b]):
+            own = m[0].lstrip("._~+-")
+            yield a + m.end() - len(own), a + m.end()
+
+
+def proposals(text: str, base: list[Span] | None = None) -> list[Span]:
+    """Everything that could be private beyond the strict finds, as spans that
+    may overlap: runs with digits, their parts, what stands beside a strict
+    find, and whatever follows a word that announces a secret."""
+    base = _merged(base_spans(text) if base is None else base)
+    found = [(*span, "secret") for m in _PROPOSALS["secret"].finditer(text) if _ANY.search(m[0]) for span in _key_parts(text, *m.span(), base)]
+    found = [s for s in found if s[1] - s[0] >= 10 and _ANY.search(text, s[0], s[1]) and _LETTER.search(text, s[0], s[1])]
+    found += [(*m.span(), "number") for m in _PROPOSALS["number"].finditer(text)]
+    found += [(*span, "number") for span in _number_groups(text)]
     announced = [(m.start(1), m.start(1) + len(m[1].rstrip(".,;:)]}")), "secret") for m in _ANNOUNCED.finditer(text)]
     return list(dict.fromkeys(found + [s for s in announced if s[1] - s[0] >= 6]))
 
@@ -108,6 +149,9 @@ _NUMBER_WORDS = re.compile(r"(?:tel|phone|call|mobile|cell|fax|card|visa|iban|ss
 _PASSWORD = re.compile(r"(?:pass(?:word|wd|phrase|code)|pwd|api[_ -]?key)[\"']?\s{0,2}[:=]\W{0,2}\Z|=\W{0,2}\Z", re.I)
 _ASSIGNED = re.compile(r"[:=]\s{0,2}[\"'`]?\Z")
 _HEX = set("0123456789abcdefABCDEF")
+#: Digits that go on beside a span.
+_BEFORE = re.compile(r"([0-9]+)[)./-]{0,2}(\x20?)\Z")
+_AFTER = re.compile(r"(\x20?)[(./-]{0,2}([0-9]+)")
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -119,9 +163,11 @@ def features(text: str, span: Span) -> list[float]:
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(own, own[1:], strict=False))
     entropy = -sum(c / n * math.log2(c / n) for c in map(own.count, set(own)))
     groups = re.findall(r"[0-9]+", own)
+    left, right = _BEFORE.search(before), _AFTER.match(text, end, end + 24)
     return [kind == "secret", n, digits, digits / n, upper / n, lower / n, n - digits - upper - lower, changes / n, entropy, set(own) <= _HEX,
             bool(_SECRET_WORDS.search(before)), bool(_NUMBER_WORDS.search(before)), before[-1:] in ("=", ":", '"', "'"), bool(_ASSIGNED.search(before)), bool(_PASSWORD.search(before)), after in ('"', "'"),
-            len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0), own[:1] == "(", "(" in own, 12 < digits < 20 and luhn(_digits(own))]
+            len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0), own[:1] == "(", "(" in own, 12 < digits < 20 and luhn(_digits(own)),
+            own.count(" "), own.count("/"), len(groups[-1]) if groups else 0, *((len(left[1]), not left[2]) if left else (0, 0)), *((len(right[2]), not right[1]) if right else (0, 0))]
 
 
 def generated_examples(count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -132,6 +178,8 @@ def generated_examples(count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarra
     digits, alnum = string.digits, string.ascii_letters + string.digits
     day = lambda: f"{rng.randint(1990, 2030)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}"
     signs = alnum + "!@#$%&*?^+-_"
+    phone = lambda: f"{some(digits, 3, 3)}-{some(digits, 3, 3)}-{some(digits, 4, 4)}"
+    address = lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4))
     announced = lambda: rng.choice(("password=", "password: ", "pwd: ", "passwd=", "secret=", "api_key=", "token: ", "token=", "auth_key = "))
     private = [
         lambda: (announced(), some(signs, 7, 20)), lambda: (rng.choice(("password=", "password: ", "pwd: ", "secret=", "api_key=", "token=")), word() + word() + word()), lambda: (announced(), f"{word()}{word()}{rng.randint(1, 99)}"),
@@ -141,6 +189,8 @@ def generated_examples(count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarra
         lambda: (rng.choice(("call ", "tel: ", "phone ", "mobile: ")), f"{some(digits, 3, 3)}-{some(digits, 3, 3)}-{some(digits, 4, 4)}"),
         lambda: (rng.choice(("", "call ")), f"({some(digits, 3, 3)}) {some(digits, 3, 3)}-{some(digits, 4, 4)}"),
         lambda: (rng.choice(("ssn ", "account ", "card ")), f"{some(digits, 3, 4)}-{some(digits, 2, 4)}-{some(digits, 4, 4)}"),
+        lambda: (rng.choice((f"{phone()} ", f"{day()} ", f"{address()} ", "", "call ")), phone()), lambda: (rng.choice(("", "tel: ")), phone(), f" {rng.choice((phone, day, address))()}"),
+        lambda: (f"{rng.choice((address(), word() + '.com'))}/{word()}/", some(alnum, 16, 40)),
     ]
     harmless = [
         lambda: (rng.choice(("key: ", "secret: ", "token: ", "keys: ")), some(string.ascii_lowercase, 6, 14)),
@@ -154,14 +204,15 @@ def generated_examples(count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarra
     rows, labels, kinds = [], [], []
     for _ in range(count):
         label = rng.random() < 0.5
-        lead, own = rng.choice(private if label else harmless)()
-        text = f"{word()} {word()} {lead}{own}{'\"' if lead.endswith('\"') else ''} {word()}"
+        lead, own, *rest = rng.choice(private if label else harmless)()
+        text = f"{word()} {word()} {lead}{own}{'\"' if lead.endswith('\"') else ''}{''.join(rest)} {word()}"
         begin = text.index(lead + own) + len(lead)
-        for span in proposals(text):
+        for span in _apart(proposals(text), base_spans(text)):
             if span[0] < begin + len(own) and span[1] > begin:
                 rows.append(features(text, span))
-                # A proposal is right when it covers most of the private string.
-                labels.append(label and 2 * (min(span[1], begin + len(own)) - max(span[0], begin)) > len(own))
+                # A proposal is right when it covers the private string and little else.
+                both = min(span[1], begin + len(own)) - max(span[0], begin)
+                labels.append(label and 10 * both > 8 * (span[1] - span[0] + len(own) - both))
                 kinds.append(span[2])
     return np.array(rows, float), np.array(labels, int), kinds
 
@@ -233,7 +284,7 @@ def private_spans(text: str, model: BoostedTrees) -> list[Span]:
     """Strict finds and selected proposals, by start and then kind. A proposal
     that touches a strict find or a more probable proposal is left out."""
     base = base_spans(text)
-    free, taken = _apart(proposals(text), base), []
+    free, taken = _apart(proposals(text, base), base), []
     if free:
         chance = model.probability(np.array([features(text, p) for p in free], float))
         taken = [free[i] for i in np.argsort(-chance, kind="stable").tolist() if chance[i] >= model.least[free[i][2]]]
@@ -241,23 +292,36 @@ def private_spans(text: str, model: BoostedTrees) -> list[Span]:
     return sorted(base + taken, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def _merged(spans: list[Span]) -> list[Span]:
+    """Spans in order, overlapping ones as one."""
+    out: list[Span] = []
+    for s in sorted(spans):
+        if out and s[0] < out[-1][1]:
+            out[-1] = (out[-1][0], max(s[1], out[-1][1]), s[2])
+        else:
+            out.append(s)
+    return out
+
+
+def _touches(apart: list[Span], span: Span) -> bool:
+    """Whether ``span`` overlaps one of the spans in order that do not overlap."""
+    at = bisect_left(apart, span[1], key=lambda s: s[0])
+    return at > 0 and apart[at - 1][1] > span[0]
+
+
 def _apart(spans: list[Span], others: list[Span]) -> list[Span]:
     """Those of ``spans`` that touch none of ``others``."""
-    covered = set()
-    for s, e, _ in others:
-        covered.update(range(s, e))
-    return [p for p in spans if covered.isdisjoint(range(p[0], p[1]))]
+    others = _merged(others)
+    return [s for s in spans if not _touches(others, s)]
 
 
 def _first_come(spans: list[Span]) -> list[Span]:
-    covered: set[int] = set()
-    out = []
+    """Each span that touches no earlier one that was taken."""
+    taken: list[Span] = []
     for s in spans:
-        own = range(s[0], s[1])
-        if covered.isdisjoint(own):
-            covered.update(own)
-            out.append(s)
-    return out
+        if not _touches(taken, s):
+            taken.insert(bisect_left(taken, s), s)
+    return taken
 
 
 def redact(text: str, spans: list[Span]) -> str:
@@ -283,7 +347,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     model = trained_trees()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(a, b - a) for whole in batches for a, b in text_slices(whole["text"])):
             base, spans = [], []
             for text in batch["text"].to_pylist():
                 base.append(base_spans(text or ""))
