@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidepool.llm.packing import best_fit, crossover, evolve, pack, pack_documents, packed_sequences
+from tidepool.llm.packing import best_fit, crossover, evolve, pack, pack_documents, packed_sequences, replace
 from tidepool.llm.tokens import vocabulary
 from tidepool.tables import load
 
@@ -48,16 +48,40 @@ def test_documents_round_trip_in_few_sequences(spark, data_dir):
     assert {d: [i for _, x in sorted(p.items()) for i in x] for d, p in joined.items()} == ids
 
 
-def test_evolution_finds_a_perfect_packing():
+def full_bins(rng, bins, parts, capacity):
     """Made-up pieces cut from full bins, which best fit alone leaves open."""
-    rng = np.random.default_rng(5)
-    lengths = np.concatenate([np.diff([0, *np.sort(rng.choice(np.arange(20, 980), 2, replace=False)), 1000]) for _ in range(60)])
-    alone = best_fit(lengths, np.full(len(lengths), -1), np.arange(len(lengths)), 1000)
-    for seed in range(3):
+    cuts = (np.sort(rng.choice(np.arange(20, capacity - 20), parts - 1, replace=False)) for _ in range(bins))
+    return rng.permutation(np.concatenate([np.diff([0, *c, capacity]) for c in cuts]))
+
+
+def test_evolution_needs_fewer_sequences_than_best_fit():
+    better = 0
+    for seed in range(6):
+        rng = np.random.default_rng(seed)
+        lengths = full_bins(rng, 60, 4 + seed % 2, 1000)
+        alone = best_fit(lengths, np.full(len(lengths), -1), np.arange(len(lengths)), 1000)
         found = evolve(lengths, [], 1000, seed)
         assert np.bincount(found, lengths).max() <= 1000 and 60 <= found.max() + 1 <= alone.max() + 1
-    child = crossover(lengths, found, alone.copy(), 1000, rng)
-    assert len(child) == len(lengths) and np.bincount(child, lengths).max() <= 1000 and child.min() == 0
+        better += found.max() < alone.max()
+        child = crossover(lengths, found, alone.copy(), 1000, rng)
+        assert len(child) == len(lengths) and np.bincount(child, lengths).max() <= 1000 and child.min() == 0
+    assert better >= 4
+
+
+def test_replacement_fills_bins_and_keeps_every_piece():
+    """Made-up lengths: 5 and 3 take the place of 6 in a bin of 10 with 2 left."""
+    lengths = np.array([2, 6, 5, 3, 9])
+    bin_of = np.array([0, 0, -1, -1, 1])
+    assert replace(lengths, bin_of, 10, np.random.default_rng(0)).tolist() == [1] and bin_of.tolist() == [0, -1, 0, 0, 1]
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        lengths, capacity = rng.integers(1, 20, 30), 20
+        bin_of = best_fit(lengths, np.full(30, -1), np.arange(30), capacity)
+        bin_of[rng.random(30) < 0.3] = -1
+        before = lengths[bin_of >= 0].sum()
+        loose = replace(lengths, bin_of, capacity, rng)
+        assert lengths[bin_of >= 0].sum() >= before and set(loose) == set(np.flatnonzero(bin_of < 0))
+        assert np.bincount(bin_of[bin_of >= 0], lengths[bin_of >= 0]).max() <= capacity
 
 
 def test_many_problems_and_repeated_rows(spark, monkeypatch):

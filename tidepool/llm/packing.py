@@ -3,8 +3,9 @@
 Documents become token pieces of at most one sequence each. Pieces are dealt
 at random into problems of bounded size, and a grouping genetic algorithm
 packs each problem: a solution is a set of bins (sequences); crossover puts
-the well-filled bins of one parent into another, drops the bins that held the
-same pieces, and re-inserts the displaced pieces by best fit. Several islands
+the well-filled bins of one parent into another and drops the bins that held
+the same pieces. Displaced pieces first take the place of others where that
+fills a bin better, and the rest is inserted by best fit. Several islands
 evolve each problem with different random choices, and the best solution of
 each moves on to the next island between epochs. A problem that reaches the
 fewest sequences its tokens allow is finished at once.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,9 @@ CAPACITY = 2048
 PROBLEM_PIECES = 8192
 ISLANDS = 3
 EPOCHS = 2
-GENERATIONS = 12
-POPULATION = 4
+#: Generations that an island goes on without a better solution.
+PATIENCE = 100
+POPULATION = 6
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -107,6 +110,81 @@ def fitness(lengths: np.ndarray, bin_of: np.ndarray, capacity: int) -> float:
     return -len(fill) + float((fill**2).mean())
 
 
+class Loose:
+    """Pieces in no bin, found by length; ``sizes`` has a bit for each length
+    at hand, ``mirrored`` the same from the other end."""
+
+    def __init__(self, lengths: np.ndarray, pieces: np.ndarray, capacity: int):
+        self.capacity, self.by_length = capacity, [[] for _ in range(capacity + 1)]
+        self.sizes = self.mirrored = 0
+        for piece, length in zip(pieces.tolist(), lengths[pieces].tolist(), strict=True):
+            self.put(piece, length)
+
+    def put(self, piece: int, length: int) -> None:
+        self.by_length[length].append(piece)
+        self.sizes |= 1 << length
+        self.mirrored |= 1 << self.capacity - length
+
+    def take(self, length: int) -> int:
+        piece = self.by_length[length].pop()
+        if not self.by_length[length]:
+            self.sizes ^= 1 << length
+            self.mirrored ^= 1 << self.capacity - length
+        return piece
+
+    def filling(self, room: int) -> tuple[int, ...]:
+        """Lengths of one or two pieces that fill ``room`` exactly, else of the longest that fits."""
+        if self.sizes >> room & 1:
+            return (room,)
+        pairs = self.sizes & self.mirrored >> self.capacity - room
+        while pairs:
+            length = (pairs & -pairs).bit_length() - 1
+            if 2 * length != room or len(self.by_length[length]) > 1:
+                return length, room - length
+            pairs ^= 1 << length
+        longest = (self.sizes & (1 << room) - 1).bit_length() - 1
+        return (longest,) if longest > 0 else ()
+
+
+def replace(lengths: np.ndarray, bin_of: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
+    """Let loose pieces (-1 in ``bin_of``, which changes) take the place of up
+    to two others in a bin where that fills it better; returns the loose pieces."""
+    loose = Loose(lengths, np.flatnonzero(bin_of < 0), capacity)
+    placed = np.flatnonzero(bin_of >= 0)
+    fill = np.bincount(bin_of[placed], lengths[placed]).astype(int)
+    open_ = placed[fill[bin_of[placed]] < capacity]
+    open_ = open_[np.argsort(bin_of[open_], kind="stable")]
+    held = np.split(open_, np.flatnonzero(np.diff(bin_of[open_])) + 1) if len(open_) else []
+    for i in rng.permutation(len(held)).tolist():
+        members = held[i].tolist()
+        own, sizes = int(bin_of[members[0]]), lengths[members].tolist()
+        free = capacity - sum(sizes)
+        choices = [(), *((k,) for k in range(len(members)))]
+        # Bins of many short pieces fill well without pairs.
+        if len(members) <= 12:
+            choices += combinations(range(len(members)), 2)
+        gain, best, chosen = 0, (), ()
+        for out in choices:
+            left = sum(sizes[k] for k in out)
+            new = loose.filling(free + left)
+            if sum(new) - left > gain:
+                gain, best, chosen = sum(new) - left, new, out
+                if gain == free:
+                    break
+        if gain:
+            for length in best:
+                bin_of[loose.take(length)] = own
+            for k in chosen:
+                bin_of[members[k]] = -1
+                loose.put(members[k], sizes[k])
+    return np.flatnonzero(bin_of < 0)
+
+
+def mend(lengths: np.ndarray, bin_of: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
+    """Place the loose pieces of ``bin_of``, first in place of others, then by best fit."""
+    return best_fit(lengths, bin_of, replace(lengths, bin_of, capacity, rng), capacity)
+
+
 def crossover(lengths: np.ndarray, giver: np.ndarray, taker: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
     """Whole well-filled bins of ``giver`` put into ``taker``."""
     fill = np.bincount(giver, lengths)
@@ -116,30 +194,36 @@ def crossover(lengths: np.ndarray, giver: np.ndarray, taker: np.ndarray, capacit
     hit[taker[moved]] = True
     child = np.where(hit[taker], -1, taker)
     child[moved] = taker.max() + 1 + giver[moved]
-    return best_fit(lengths, child, np.flatnonzero(child < 0), capacity)
+    return mend(lengths, child, capacity, rng)
+
+
+def mutate(lengths: np.ndarray, bin_of: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
+    """Empty the least filled bin and a few others, and place their pieces anew."""
+    fill = np.bincount(bin_of, lengths)
+    emptied = rng.random(len(fill)) < rng.uniform(0, 6) / len(fill) + 0.3 * (fill < capacity)
+    emptied[fill.argmin()] = True
+    return mend(lengths, np.where(emptied[bin_of], -1, bin_of), capacity, rng)
 
 
 def evolve(lengths: np.ndarray, start: list[np.ndarray], capacity: int, seed: int) -> np.ndarray:
     """The best solution that one island finds from the given ones."""
     rng = np.random.default_rng(seed)
     least = -(-int(lengths.sum()) // capacity)
+    worth = lambda s: fitness(lengths, s, capacity)
     found = [s.copy() for s in start] or [best_fit(lengths, np.full(len(lengths), -1), np.arange(len(lengths)), capacity)]
-    if min(s.max() + 1 for s in found) > least:
-        while len(found) < POPULATION:
-            # A shuffled part of the best solution is packed anew.
-            child = found[0].copy()
-            child[(rng.random(child.max() + 1) < 0.5)[child]] = -1
-            loose = np.flatnonzero(child < 0)
-            head = loose[rng.random(len(loose)) < 0.2]
-            found.append(best_fit(lengths, best_fit(lengths, child, head, capacity), np.setdiff1d(loose, head), capacity))
-        for _ in range(GENERATIONS):
-            found.sort(key=lambda s: -fitness(lengths, s, capacity))
-            if found[0].max() + 1 == least:
-                break
+    found.sort(key=worth, reverse=True)
+    best, idle = worth(found[0]), 0
+    while found[0].max() + 1 > least and idle < PATIENCE:
+        if len(found) < POPULATION:
+            found.append(mutate(lengths, found[0], capacity, rng))
+        else:
             a, b = rng.choice(len(found), 2, replace=False)
-            found[-1:] = [crossover(lengths, found[a], found[b], capacity, rng), crossover(lengths, found[b], found[a], capacity, rng)]
-            found = sorted(found, key=lambda s: -fitness(lengths, s, capacity))[:POPULATION]
-    return max(found, key=lambda s: fitness(lengths, s, capacity))
+            found += [mutate(lengths, crossover(lengths, found[a], found[b], capacity, rng), capacity, rng), mutate(lengths, found[rng.integers(POPULATION)], capacity, rng)]
+        # Of equal solutions one stays, so that the others keep their variety.
+        found = sorted({worth(s): s for s in found}.values(), key=worth, reverse=True)[:POPULATION]
+        idle = 0 if worth(found[0]) > best else idle + 1
+        best = worth(found[0])
+    return found[0]
 
 
 def _epoch(capacity: int):
