@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from tidepool.llm.packing import best_fit, crossover, evolve, pack, pack_documents, packed_sequences, replace
+from tidepool.llm.packing import best_fit, crossover, evolve, fewest_bins, pack, pack_documents, packed_sequences, replace
 from tidepool.llm.tokens import vocabulary
 from tidepool.tables import load
 
@@ -84,6 +84,17 @@ def test_replacement_fills_bins_and_keeps_every_piece():
         assert np.bincount(bin_of[bin_of >= 0], lengths[bin_of >= 0]).max() <= capacity
 
 
+def test_fewest_bins_is_a_bound():
+    """Equals the bound of the plain sum or exceeds it, never a solution."""
+    assert fewest_bins(np.array([6, 6, 6, 1]), 10) == 3 and fewest_bins(np.array([7, 7, 4, 4, 4]), 10) == 4 and fewest_bins(np.array([10, 5, 5]), 10) == 2
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        lengths, capacity = rng.integers(1, 21, 25), 20
+        solved = best_fit(lengths, np.full(25, -1), np.arange(25), capacity).max() + 1
+        assert -(-lengths.sum() // capacity) <= fewest_bins(lengths, capacity) <= solved
+    assert fewest_bins(full_bins(rng, 50, 3, 1000), 1000) == 50
+
+
 def test_many_problems_and_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr("tidepool.llm.packing.PROBLEM_PIECES", 50)
     rows = [(i % 90, 1 + i * 13 % 64) for i in range(90)] * 3

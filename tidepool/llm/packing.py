@@ -8,7 +8,7 @@ the same pieces. Displaced pieces first take the place of others where that
 fills a bin better, and the rest is inserted by best fit. Several islands
 evolve each problem with different random choices, and the best solution of
 each moves on to the next island between epochs. A problem that reaches the
-fewest sequences its tokens allow is finished at once.
+fewest sequences its pieces allow is finished at once.
 """
 
 from __future__ import annotations
@@ -205,10 +205,27 @@ def mutate(lengths: np.ndarray, bin_of: np.ndarray, capacity: int, rng: np.rando
     return mend(lengths, np.where(emptied[bin_of], -1, bin_of), capacity, rng)
 
 
+def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
+    """A number of bins that no solution can go below (Martello and Toth).
+
+    Pieces above half the capacity need a bin each. For each limit ``k``, those
+    above ``capacity - k`` leave no room for pieces of ``k`` or more, so that
+    these must fit beside the others.
+    """
+    count = np.bincount(lengths, minlength=capacity + 1)
+    pieces, total = np.cumsum(count), np.cumsum(count * np.arange(capacity + 1))
+    half, k = capacity // 2, np.arange(capacity // 2 + 1)
+    large = pieces[-1] - pieces[half]
+    beside = pieces[capacity - k] - pieces[half]
+    room = beside * capacity - (total[capacity - k] - total[half])
+    short = total[half] - np.where(k > 0, total[k - 1], 0)
+    return int((large + np.maximum(0, -(-(short - room) // capacity))).max())
+
+
 def evolve(lengths: np.ndarray, start: list[np.ndarray], capacity: int, seed: int) -> np.ndarray:
     """The best solution that one island finds from the given ones."""
     rng = np.random.default_rng(seed)
-    least = -(-int(lengths.sum()) // capacity)
+    least = fewest_bins(lengths, capacity)
     worth = lambda s: fitness(lengths, s, capacity)
     found = [s.copy() for s in start] or [best_fit(lengths, np.full(len(lengths), -1), np.arange(len(lengths)), capacity)]
     found.sort(key=worth, reverse=True)
