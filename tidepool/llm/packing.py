@@ -159,13 +159,12 @@ def replace(lengths: np.ndarray, bin_of: np.ndarray, capacity: int, rng: np.rand
         members = held[i].tolist()
         own, sizes = int(bin_of[members[0]]), lengths[members].tolist()
         free = capacity - sum(sizes)
-        choices = [(), *((k,) for k in range(len(members)))]
+        choices = [((), 0), *(((k,), size) for k, size in enumerate(sizes))]
         # Bins of many short pieces fill well without pairs.
         if len(members) <= 12:
-            choices += combinations(range(len(members)), 2)
+            choices += [((j, k), sizes[j] + sizes[k]) for j, k in combinations(range(len(members)), 2)]
         gain, best, chosen = 0, (), ()
-        for out in choices:
-            left = sum(sizes[k] for k in out)
+        for out, left in choices:
             new = loose.filling(free + left)
             if sum(new) - left > gain:
                 gain, best, chosen = sum(new) - left, new, out
@@ -224,6 +223,13 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
 
 def evolve(lengths: np.ndarray, start: list[np.ndarray], capacity: int, seed: int) -> np.ndarray:
     """The best solution that one island finds from the given ones."""
+    single = lengths + lengths.min() > capacity
+    if single.any() and not single.all():
+        # These leave no room for any other piece, so only the rest is a problem.
+        out = np.zeros(len(lengths), int)
+        out[~single] = evolve(lengths[~single], [np.unique(s[~single], return_inverse=True)[1] for s in start], capacity, seed)
+        out[single] = out.max() + 1 + np.arange(single.sum())
+        return out
     rng = np.random.default_rng(seed)
     least = fewest_bins(lengths, capacity)
     worth = lambda s: fitness(lengths, s, capacity)
