@@ -62,6 +62,21 @@ def test_long_texts_several_tries_and_odd_rows(spark, monkeypatch):
         assert (r.l, r.r) == (counts[r.lang, " ".join(words[:min(cuts)[1]])], counts[r.lang, " ".join(words[min(cuts)[1]:])])
 
 
+def test_texts_are_read_as_often_for_many_phrases_as_for_few(spark, monkeypatch):
+    """Hundreds of frequent phrases, tries of three."""
+    monkeypatch.setattr("tidepool.llm.phrases.TRIE_PHRASES", 3)
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([("en", " ".join(f"w{i}" for i in range(200)))] * 10, "lang string, text string")
+    assert collocations(docs.mapInArrow(noted, docs.schema), 1000).count() == 198
+    assert read.value == 3 * 10
+
+
 def test_nothing_to_find(spark):
     schema = "lang string, text string"
     assert collocations(spark.createDataFrame([], schema), 5).collect() == []

@@ -81,10 +81,11 @@ class PhraseTrie:
         self.check[slot[child]] = slot[parent]
         self.phrase[slot[ends]] = np.arange(self.size)
 
-    def count(self, codes: np.ndarray, follows: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
+    def count(self, codes: np.ndarray, follows: np.ndarray, starts: np.ndarray, words: int, counted: np.ndarray | None = None) -> np.ndarray:
         """Occurrences of each phrase that begin at the places ``starts`` of a
         text with word ``codes``; ``follows`` tells whether a word continues
-        the one before it."""
+        the one before it. Places where a phrase begins are flagged in
+        ``counted``, if given."""
         number = np.searchsorted(self.codes, codes)
         known = self.codes[np.minimum(number, len(self.codes) - 1)] == codes
         at, counts = starts[known[starts]], np.zeros(self.size, np.int64)
@@ -101,4 +102,6 @@ class PhraseTrie:
                 at, state = at[on], slot[on]
             found = self.phrase[state]
             counts += np.bincount(found[found >= 0], minlength=self.size)
+            if counted is not None:
+                counted[at[found >= 0] - word] = True
         return counts

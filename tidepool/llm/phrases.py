@@ -1,16 +1,14 @@
 """Mining collocations: phrases whose words attract each other.
 
 A phrase can only be frequent if its parts are. So words are counted first,
-then candidates of two words are found among pairs of frequent words, and
-those of three among overlapping frequent pairs. The candidates go into tries
-of bounded size, each of which is broadcast; every task runs all places of its
-texts through the trie together and the tasks' counts are added up.
-
-What tells frequent parts from others while candidates are gathered is a
-bitmap of fixed size. A wrong bit only lets a rare phrase through, which the
-next step drops. One more trie, and one more pass over the texts, is needed
-for every ``TRIE_PHRASES`` candidates; raise ``least`` with the corpus to keep
-their number steady.
+then pairs of frequent words, then triples of overlapping frequent pairs: three
+passes over the texts, however many phrases there are. Every task counts the
+phrases that are common in its texts in a trie of bounded size, through which
+it runs all places of a slice together. The counts of the tries and the phrases
+that they do not hold are added up over all tasks.
+
+What tells frequent parts from others is a bitmap of fixed size. A wrong bit
+only lets a rare phrase through, which is dropped once it is counted.
 """
 
 from __future__ import annotations
@@ -30,8 +28,9 @@ from tidepool.llm.words import byte_table, mix, split_words, text_slices
 from tidepool.tables import load
 
 LONGEST = 3
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 FILTER_BITS = 1 << 27
+#: A task's trie holds no more phrases than this; the others are counted without it.
 TRIE_PHRASES = 400_000
 #: First choices are made in this many groups per language, so that no task ranks a whole language.
 RANKING_GROUPS = 64
@@ -110,73 +109,53 @@ def bitmap(frequent: DataFrame) -> np.ndarray:
     return bits
 
 
-def _candidates(parts, words: int, least: int, slice_bytes: int):
+def distinct_phrases(codes: np.ndarray, at: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different phrases of ``words`` words at the places ``at``, filled up with 0, and how often each is there."""
+    columns = [codes[at + k] for k in range(words)]
+    whole = mix(sum((c.view(np.uint64) * np.uint64(2 * k + 3) for k, c in enumerate(columns)), np.zeros(len(at), np.uint64)))
+    _, first, count = np.unique(whole, return_index=True, return_counts=True)
+    return np.stack([c[first] for c in columns] + [np.zeros(len(first), np.int64)] * (LONGEST - words), axis=1), count
+
+
+def _count_phrases(parts, words: int, slice_bytes: int, trie_phrases: int):
     """Phrases of ``words`` words whose parts, one word shorter, are in the
-    bitmap; with each slice's count, but no more than ``least``."""
+    bitmap, with their counts. Those that the first slice of a task repeats go
+    into a trie, which counts them in all later slices; the others are given
+    out with each slice."""
+
+    def rows(phrases: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([*map(pa.array, phrases.T), pa.array(count)], names=["first", "second", "third", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = parts.value
+        bits, trie, counts = parts.value, None, None
         for found, _ in places(batches, slice_bytes):
             codes = found.codes
             bit = filter_bit(codes, 0) if words == 2 else filter_bit(codes[:-1], codes[1:])
             frequent = (bits[bit >> 6] >> (bit & 63) & 1).astype(bool)
             at = found.phrases(words)
             at = at[frequent[at] & frequent[at + 1]]
-            columns = [codes[at + k] for k in range(words)] + [np.zeros(len(at), np.int64)] * (LONGEST - words)
-            whole = mix(sum(c.view(np.uint64) * np.uint64(2 * k + 3) for k, c in enumerate(columns[:words])))
-            _, first, count = np.unique(whole, return_index=True, return_counts=True)
-            yield pa.record_batch([*(pa.array(c[first]) for c in columns), pa.array(np.minimum(count, least))], names=["first", "second", "third", "seen"])
+            if trie:
+                counted = np.zeros(len(codes), bool)
+                counts += trie.count(codes, found.follows, at, words, counted)
+                at = at[~counted[at]]
+            phrases, count = distinct_phrases(codes, at, words)
+            if not trie and (count > 1).any():
+                common = np.argsort(-count, kind="stable")[:min(trie_phrases, np.count_nonzero(count > 1))]
+                trie, counts = PhraseTrie(phrases[common]), count[common]
+                phrases, count = np.delete(phrases, common, axis=0), np.delete(count, common)
+            yield rows(phrases, count)
+        if trie:
+            yield rows(trie.phrases, counts)
 
     return run
 
 
-def candidates(texts: DataFrame, frequent: DataFrame, words: int, least: int, slice_bytes: int) -> DataFrame:
-    """``first, second, third`` of all phrases of ``words`` words that may occur ``least`` times."""
+def count_phrases(texts: DataFrame, frequent: DataFrame, words: int, least: int, slice_bytes: int) -> DataFrame:
+    """``first, second, third, a`` of all phrases of ``words`` words that occur
+    ``least`` times or more; ``frequent`` are those one word shorter."""
     parts = texts.sparkSession.sparkContext.broadcast(bitmap(frequent))
-    found = texts.mapInArrow(_candidates(parts, words, least, slice_bytes), "first long, second long, third long, seen long")
-    return written(found.groupBy("first", "second", "third").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= least).drop("seen"), "phrase_candidates")
-
-
-def trie_of(first: Column | np.ndarray, second: Column | np.ndarray, tries: int) -> Column | np.ndarray:
-    """The trie that holds the phrases which begin with these two words."""
-    if isinstance(first, np.ndarray):
-        return (first ^ second) % tries
-    return F.pmod(first.bitwiseXOR(second), F.lit(tries))
-
-
-def _count_phrases(trie, which: int, tries: int, slice_bytes: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(trie.value.size, np.int64)
-        for found, _ in places(batches, slice_bytes):
-            at = found.phrases(2)
-            at = at[trie_of(found.codes[at], found.codes[at + 1], tries) == which]
-            counts += trie.value.count(found.codes, found.follows, at, LONGEST)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch([*map(pa.array, trie.value.phrases[seen].T), pa.array(counts[seen])], names=["first", "second", "third", "n"])
-
-    return run
-
-
-def count_phrases(texts: DataFrame, wanted: DataFrame, least: int, slice_bytes: int) -> DataFrame:
-    """``first, second, third, a`` of the ``wanted`` phrases that occur ``least`` times or more."""
-    context, codes = texts.sparkSession.sparkContext, ["first", "second", "third"]
-    tries = -(-wanted.count() // TRIE_PHRASES)
-    counted = []
-    for i in range(tries):
-        # Bounded by TRIE_PHRASES, but for the unevenness of a hash.
-        phrases = wanted.where(trie_of(F.col("first"), F.col("second"), tries) == i).toArrow()
-        if not len(phrases):
-            continue
-        trie = context.broadcast(PhraseTrie(np.stack([phrases[c].to_numpy() for c in codes], axis=1)))
-        found = texts.mapInArrow(_count_phrases(trie, i, tries, slice_bytes), "first long, second long, third long, n long")
-        counted.append(written(found.groupBy(*codes).agg(F.sum("n").alias("a")).where(F.col("a") >= least), "phrase_counts"))
-        trie.unpersist()
-    if not counted:
-        return written(wanted.withColumn("a", F.lit(0).cast("long")), "phrase_counts")
-    out = counted[0]
-    for more in counted[1:]:
-        out = out.unionByName(more)
-    return out
+    found = texts.mapInArrow(_count_phrases(parts, words, slice_bytes, TRIE_PHRASES), "first long, second long, third long, n long")
+    return written(found.groupBy("first", "second", "third").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "phrase_counts")
 
 
 def cut_score(a: str, left: str, right: str) -> Column:
@@ -219,9 +198,9 @@ def collocations(docs: DataFrame, top: int, least: int = 10, slice_bytes: int =
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     words = written(texts.mapInArrow(_count_words(slice_bytes), "code long, lang string, word string, n long").groupBy("code", "lang", "word").agg(F.sum("n").alias("n")), "word_counts")
     frequent = written(words.where(F.col("n") >= least), "frequent_words")
-    pairs = candidates(texts, frequent.select(F.col("code").alias("first"), F.lit(0).cast("long").alias("second")), 2, least, slice_bytes)
-    triples = candidates(texts, pairs, 3, least, slice_bytes)
-    phrases = scored_phrases(frequent, count_phrases(texts, written(pairs.unionByName(triples), "phrases"), least, slice_bytes))
+    pairs = count_phrases(texts, frequent.select(F.col("code").alias("first"), F.lit(0).cast("long").alias("second")), 2, least, slice_bytes)
+    triples = count_phrases(texts, pairs, 3, least, slice_bytes)
+    phrases = scored_phrases(frequent, pairs.unionByName(triples))
     order = [F.desc("score"), F.desc("a"), "phrase"]
     group = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_GROUPS)))
     best = phrases.withColumn("rank", F.row_number().over(group.orderBy(*order))).where(F.col("rank") <= top)
