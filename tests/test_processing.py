@@ -51,6 +51,19 @@ def test_groups_go_on_over_micro_batches(spark, tmp_path):
     assert max(r.records for r in got.collect()) == 3
 
 
+def test_small_log_files_share_a_micro_batch(spark, tmp_path, monkeypatch):
+    rows = [("k", "v", "t", 0, i, at(i)) for i in range(12)]
+    for i in range(0, 12, 3):
+        log_df(spark, rows[i:i + 3]).coalesce(1).write.mode("append").parquet(str(tmp_path / "broker_log.parquet"))
+    together = processing.process_in_batches_job(spark, str(tmp_path))
+    monkeypatch.setattr(processing, "BATCH_BYTES", 1)
+    apart = processing.process_in_batches_job(spark, str(tmp_path))
+    batches = [len({f.split("batch_id=")[1].split("/")[0] for f in groups.inputFiles()}) for groups in (together, apart)]
+    assert batches == [1, 4]
+    assert sum(r.records for r in together.collect()) == 12
+    assert sorted(together.collect()) == sorted(apart.collect())
+
+
 def test_processor_chain_keeps_every_click_and_adds_its_fields(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     out = processing.apply_processors_job(spark, tables)

@@ -21,6 +21,9 @@ from tidepool.streaming.state import counted_groups
 from tidepool.streaming.tables import changelog_writer, fan_out_writer, rebuild_table, write_batch
 from tidepool.tables import table_path
 
+#: Bytes of log files in a micro-batch, so that many small files don't each cost one.
+BATCH_BYTES = 128 << 20
+
 
 def topic_batch_writer(path: str, topic: str, key: str):
     """Idempotent per-batch writer of keyed JSON records to a topic folder."""
@@ -95,7 +98,7 @@ def process_in_batches(spark: SparkSession, log: DataFrame, run: str, max_record
 
 def process_in_batches_job(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "process_in_batches")
-    return process_in_batches(spark, stream_log(spark, table_path(tables, "broker_log"), files_per_trigger=1), run)
+    return process_in_batches(spark, stream_log(spark, table_path(tables, "broker_log"), bytes_per_trigger=BATCH_BYTES), run)
 
 
 # ---- processor chain over click events ---------------------------------------------
