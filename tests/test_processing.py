@@ -64,6 +64,16 @@ def test_small_log_files_share_a_micro_batch(spark, tmp_path, monkeypatch):
     assert sorted(together.collect()) == sorted(apart.collect())
 
 
+def test_seen_records_are_kept_on_disk(spark, tmp_path, monkeypatch):
+    log_df(spark, [("k", "v", "t", 0, i, at(i)) for i in range(3)]).write.parquet(str(tmp_path / "broker_log.parquet"))
+    queries, run = [], processing.run_available
+    monkeypatch.setattr(processing, "run_available", lambda query: queries.append(run(query)))
+    settings = dict(spark.conf.getAll)
+    processing.process_in_batches_job(spark, str(tmp_path))
+    assert "rocksdb" in queries[0].recentProgress[0].json
+    assert dict(spark.conf.getAll) == settings
+
+
 def test_processor_chain_keeps_every_click_and_adds_its_fields(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     out = processing.apply_processors_job(spark, tables)

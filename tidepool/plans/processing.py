@@ -16,7 +16,7 @@ from tidepool.plans._run import stream_to_table
 from tidepool.plans.risk import RISK_JOIN_SCHEMA, risk_by_birth_year
 from tidepool.sinks.topics import as_log_records, keyed_json
 from tidepool.sources.log import RECORD_ID, distinct_records, stream_log
-from tidepool.streaming.runner import job_dir, new_run_dir, run_available, start_foreach_batch
+from tidepool.streaming.runner import job_dir, new_run_dir, run_available, start_foreach_batch, state_on_disk
 from tidepool.streaming.state import counted_groups
 from tidepool.streaming.tables import changelog_writer, fan_out_writer, rebuild_table, write_batch
 from tidepool.tables import table_path
@@ -98,7 +98,8 @@ def process_in_batches(spark: SparkSession, log: DataFrame, run: str, max_record
 
 def process_in_batches_job(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "process_in_batches")
-    return process_in_batches(spark, stream_log(spark, table_path(tables, "broker_log"), bytes_per_trigger=BATCH_BYTES), run)
+    with state_on_disk(spark):  # it holds the id of every record
+        return process_in_batches(spark, stream_log(spark, table_path(tables, "broker_log"), bytes_per_trigger=BATCH_BYTES), run)
 
 
 # ---- processor chain over click events ---------------------------------------------
