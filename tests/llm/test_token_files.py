@@ -30,6 +30,18 @@ def test_encoder_gives_the_library_s_ids(name, spark, data_dir):
     assert [x.tolist() for x in ids] == [expected(t) for t in texts]
 
 
+def test_words_of_letters_go_straight_to_the_model(monkeypatch):
+    """Made-up words with each letter of several scripts, inside and at the end."""
+    encoder, expected, searched = TextEncoder(vocabulary("word_bpe_49k.json")), reference("word_bpe_49k.json"), []
+    together = encoder.together
+    monkeypatch.setattr(encoder, "together", lambda words: searched.extend(words) or together(words))
+    text = "Économie straße МИР ΛΌΓΟΣ word a1 x&y"
+    assert encoder.encode(pa.array([text]))[0].tolist() == expected(text)
+    assert sorted(searched) == ["a1", "x&y"]
+    texts = [f"{c} th{c}ing{c} {c}{c}e" for c in map(chr, range(0x21, 0x600))]
+    assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [expected(t) for t in texts]
+
+
 def test_ids_of_every_size_round_trip():
     rng = np.random.default_rng(1)
     for ids in (np.arange(70_000), rng.integers(0, 1 << 32, 999), np.zeros(5, int), rng.zipf(1.3, 10_001) % 50_000, np.zeros(0, int)):

@@ -10,6 +10,7 @@ runs of white space or rare control characters are encoded whole.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import cache
 
 import numpy as np
@@ -27,6 +28,9 @@ UNUSUAL = r"\s\s| $|[\x{02}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{
 SIGN_RUN = r"[^\s\p{L}\p{N}][.,]| [.,]"
 #: Marks a word that follows the one before it without white space.
 JOINED = "\x02"
+#: Letters before this character (Latin, Greek, Cyrillic and Armenian) never combine with
+#: their neighbours, as those of some later scripts do.
+PLAIN_END = 0x590
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -48,9 +52,30 @@ class TextEncoder:
         # A frequent sign that separates words encoded together.
         self.mark = "|" if not self.keeps_space else " |"
         self.mark_id = self.tokenizer.encode(self.mark, add_special_tokens=False).ids[0]
+        # What the model reads for each plain letter.
+        self.letters = {} if self.keeps_space else self.plain_letters()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def plain_letters(self) -> dict[int, str]:
+        """Letters that the vocabulary never splits from others, with what the
+        model reads for them: the bytes of their lower case, each as a character."""
+        letters = {}
+        for code in range(PLAIN_END):
+            # Inside a word and at its end, as some letters change there.
+            word = self.tokenizer.normalizer.normalize_str(2 * f"a{chr(code)}")
+            pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+            half = pieces[0][:len(pieces[0]) // 2]
+            if pieces == [2 * half] and half[0] == "a":
+                letters[code] = half[1:]
+        return letters
+
+    def lettered(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of the words that have only plain letters. They go straight to
+        the model, which saves the search for places to split them."""
+        plain, tokenize = frozenset(map(chr, self.letters)), self.tokenizer.model.tokenize
+        return {w: array("I", [t.id for t in tokenize(w.translate(self.letters))]).tobytes() for w in words if w and plain.issuperset(w)}
+
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
@@ -82,6 +107,9 @@ class TextEncoder:
         if older:
             known.update((w, older[w]) for w in new if w in older)
             new = [w for w in new if w not in known]
+        if self.letters:
+            known.update(self.lettered(new))
+            new = [w for w in new if w not in known]
         # Apart go words with the mark's sign and, where words carry their white space, those without any.
         apart = [w for w in new if "|" in w or (self.keeps_space and w[:1] == JOINED)]
         if apart:
@@ -89,7 +117,7 @@ class TextEncoder:
         plain = [w for w in new if w not in known] if apart else new
         for a in range(0, len(plain), 10_000):
             known.update(zip(plain[a:a + 10_000], self.together(list(map(self.spaced, plain[a:a + 10_000]))), strict=True))
-        return [known[w] for w in words]
+        return [known[w] if i is None else i for w, i in zip(words, ids, strict=True)]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text, with END_ID after the last; a null text is empty."""
@@ -109,7 +137,7 @@ class TextEncoder:
         else:
             split = pc.utf8_split_whitespace(pc.ascii_lower(usual))
         coded = split.values.dictionary_encode()
-        ids = self.words(coded.dictionary.to_pylist())
+        ids = self.words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         flat = np.frombuffer(b"".join(ids), "<u4")
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begin = np.cumsum(size) - size
