@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from tidepool.llm.toxicity import END, Lexicon, choose, fold, learn_lexicon, score_toxicity, toxicity_job, weigh
+from tidepool.llm import toxicity
+from tidepool.llm.toxicity import END, Lexicon, choose, fold, learn_lexicon, score_toxicity, text_weights, toxicity_job, weigh
 from tidepool.tables import load
 
 
@@ -41,6 +43,29 @@ def test_matching_equals_a_plain_search():
         assert weigh(Lexicon(weights, exceptions=(" ".join(phrase),)).automaton(), words) == expected
 
 
+def test_texts_weigh_as_their_words_do():
+    """Made-up texts of odd letters, with made-up entries of which some have no or a negative weight."""
+    rng = random.Random(7)
+    parts = ["A", "a", "b", "İ", "Σ", "ß", "1", "!", "$", "é", "М", ".", "'", "ﬁ", "中", END, "tr", "ASH", "can", "\u00a0", *" " * 8]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(0, 40))).strip() for _ in range(3000))] * 2
+    weights = {"a" + END: 1.0, "ab": -1.0, "tras": 2.0, "i": 3.0, "aa": -2.0, "σ": 1.5, "b" + END: 0.0}
+    for exceptions in ((), ("trash can", "a b", "i")):
+        automaton = Lexicon(weights, exceptions=exceptions).automaton()
+        words = [list(map(fold, (t or "").split())) for t in texts]
+        expected = [weigh(automaton, w) / np.log(np.e + len(w)) if any(weigh(automaton, [x]) > 0 for x in w) else 0.0 for w in words]
+        assert text_weights(automaton, pa.array(texts)).tolist() == expected
+
+
+def test_words_without_an_entry_are_searched_together(monkeypatch):
+    """Made-up words, one of which is listed."""
+    searched = []
+    monkeypatch.setattr(toxicity, "weigh", lambda automaton, words: searched.append(words) or weigh(automaton, words))
+    harmless = [f"{a}{b}{c}" for a in "bcdfg" for b in "aeiou" for c in "klmnp"]
+    found = text_weights(Lexicon({"zaqqurb" + END: 2.0}).automaton(), pa.array([" ".join(harmless), "Zaqqurb, he said"]))
+    assert found[0] == 0 < found[1]
+    assert searched == [["zaqqurb"], ["zaqqurb", "he", "said"]]
+
+
 def test_rare_but_decisive_words_are_learnt(spark):
     """Made-up insults, each in few documents, beside thousands of frequent harmless words."""
     rng = random.Random(8)

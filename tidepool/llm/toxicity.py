op5_toxicity: look up the distinct words of many texts in one search

Symptom: Scoring texts for toxicity took 499 CPU seconds per GB of documents, nearly all of it in Python.
Evidence: 197 of the task seconds over 0.51 GB were spent in the scoring stage. A profile showed every distinct word being folded and searched on its own, although hardly any has a lexicon entry.
Fix: Arrow strips edges and capitals from the distinct words first, so only words with other signs are folded in Python, and one search over all of them finds those with an entry. Scores are the same.
Effect: at 0.6 GB of input CPU 688 -> 378 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3926 -> 1305 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 12.24 GB, longest task 90 -> 28 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 292 -> 241 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -103,14 +103,29 @@ def weigh(automaton: ahocorasick.Automaton, words: list[str]) -> float:
     return sum(w for at, w in hits.items() if not any(a <= at < b for a, b in spared))
 
 
+def listed(automaton: ahocorasick.Automaton, words: list[str]) -> np.ndarray:
+    """Flags those of many folded words that have a weight, in one search."""
+    flags = np.zeros(len(words), bool)
+    if len(automaton):
+        start = np.cumsum([0, *(len(w) + 1 for w in words)])
+        hits = [end - length + 1 for end, (length, weight) in automaton.iter(END + END.join(words) + END) if weight is not None]
+        for i in np.unique(np.searchsorted(start, hits)).tolist():
+            flags[i] = weigh(automaton, [words[i]]) > 0
+    return flags
+
+
 def text_weights(automaton: ahocorasick.Automaton, texts: pa.Array) -> np.ndarray:
     """Weight of each whole text, over the logarithm of its length in words."""
     split = pc.utf8_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-    coded = split.values.dictionary_encode()
-    folded = list(map(fold, coded.dictionary.to_pylist()))
+    raw = split.values.dictionary_encode()
+    # Once edges and capitals are gone, plain words are folded already.
+    coded = pc.ascii_lower(pc.utf8_trim(raw.dictionary, _EDGES)).dictionary_encode()
+    folded = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    for i in np.flatnonzero(~pc.ascii_is_alpha(coded.dictionary).to_numpy(zero_copy_only=False)).tolist():
+        folded[i] = fold(folded[i])
     # Most distinct words have no entry; only texts with one that does are read in full.
-    flagged = np.array([weigh(automaton, [w]) > 0 for w in folded], bool) if len(automaton) else np.zeros(len(folded), bool)
-    codes, first = coded.indices.to_numpy(), np.asarray(split.offsets) - split.offsets[0].as_py()
+    flagged = listed(automaton, folded)
+    codes, first = coded.indices.to_numpy()[raw.indices.to_numpy()], np.asarray(split.offsets) - split.offsets[0].as_py()
     hits = np.concatenate(([0], np.cumsum(flagged[codes])))[first]
     out = np.zeros(len(texts))
     for i in np.flatnonzero(np.diff(hits)).tolist():
