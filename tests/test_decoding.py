@@ -10,6 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.helpers import at, b64, envelope, log_df
+from tidepool.functions import changes
 from tidepool.functions import json as J
 from tidepool.functions.columns import event_time, iso_instant, month_form_utc, slugify
 from tidepool.plans import fleet, logs, risk
@@ -39,6 +40,22 @@ def test_change_event_statuses(spark):
     assert len(out) == 8
 
 
+def test_envelope_and_entity_are_each_parsed_once(spark):
+    log = log_df(spark, [(None, envelope("Customer", CUSTOMER), "redis-server", 0, 1, at(0))])
+    plan = changes.entities(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2
+
+
+def test_records_without_a_readable_entity_yield_none(spark):
+    """Made-up records, some of them broken on purpose; the last comes twice."""
+    values = [None, "", "{not json", "[1, 2]", '{"zSetEntries": null}', '{"zSetEntries": []}', '{"zSetEntries": [{"element": 12}]}',
+              envelope("Customer", raw_elements=["!!"]), envelope("Customer", raw_elements=[b64(b"\xff\xfe")]), envelope("Customer", [1]),
+              envelope("Customer", raw_elements=[b64(b"{broken")]), envelope("Customer", CUSTOMER)]
+    rows = [(None, v, "redis-server", 0, i, at(i)) for i, v in enumerate(values)]
+    found = changes.entities(log_df(spark, [*rows, rows[-1]])).select("offset", J.as_text("e", "email").alias("email")).collect()
+    assert [tuple(r) for r in found] == [(11, "ana@example.org")] * 2
+
+
 def test_customer_birth_years_rules(spark):
     base = dict(CUSTOMER)
     rows = [
