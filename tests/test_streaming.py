@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from unittest.mock import MagicMock
 
+import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.helpers import at, envelope, log_df
 from tidepool.operators.maintenance import decrypt_with_keys, encrypt_by_subject
@@ -18,6 +21,7 @@ from tidepool.plans._run import read_json_topic
 from tidepool.sinks.topics import keyed_json, publish
 from tidepool.sources.log import stream_log
 from tidepool.streaming.runner import run_available, start_foreach_batch, start_to_files
+from tidepool.streaming.state import table_changes
 from tidepool.streaming.tables import changelog_writer, rebuild_table, write_batch
 
 
@@ -279,3 +283,27 @@ def test_text_file_stream_reads_each_file_once(spark):
     run_once()
     got = Counter(tuple(r) for r in spark.read.parquet(f"{out}/t").select("file", "line_no", "value").collect())
     assert got == Counter(lines)
+
+
+def test_only_keys_with_several_writes_are_sorted(monkeypatch):
+    """Made-up writes: offset, partition, row."""
+    writes = MagicMock(schema=StructType().add("key", "string").add("offset", "long").add("partition", "integer").add("value", "string"))
+    writes.select.return_value = writes
+    table_changes(writes, "key", ["offset", "partition"], "value")
+    change = writes.groupBy.return_value.applyInPandasWithState.call_args.args[0]
+    sort, lengths = pd.DataFrame.sort_values, []
+    monkeypatch.setattr(pd.DataFrame, "sort_values", lambda frame, by: lengths.append(len(frame)) or sort(frame, by))
+
+    def changed(old, *rows):
+        state = MagicMock(exists=old is not None, get=old)
+        frame = pd.DataFrame(rows, columns=["offset", "partition", "value"]).astype({"value": object})
+        found = [tuple(r) for f in change(("ann",), iter([frame]), state) for r in f.itertuples(index=False)]
+        return found, state.update.call_args.args[0]
+
+    assert changed(None, (5, 1, "a")) == ([("ann", "a")], (5, 1, "a"))
+    assert changed((5, 1, "a"), (6, 0, None)) == ([("ann", None)], (6, 0, None))
+    assert changed((5, 1, "a"), (5, 1, "a")) == changed((5, 1, "a"), (4, 9, "b")) == ([], (5, 1, "a"))
+    assert changed(None, (3, 0, None)) == ([], (3, 0, None))
+    assert lengths == []
+    assert changed((5, 1, "a"), (7, 2, "c"), (7, 1, "b"), (6, 3, None)) == ([("ann", "c")], (7, 2, "c"))
+    assert lengths == [3]

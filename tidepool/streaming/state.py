user_changelog: sort only keys with several writes in a batch

Symptom: Publishing the changes of the user table took 565 CPU seconds per GB, 490 of them in Python by the larger run's task counters.
Evidence: The stage with the keyed state took 28 task seconds for 11,634 writes. A timing of the state function alone gave 0.9 ms a key, most of it for sorting a data frame that holds a single row and reading that row back as a series.
Fix: A key's writes are sorted only if a batch has more than one, and the last write is read column by column. Emitted changes and stored state stay as they were.
Effect: at 1 GB of input CPU 780 -> 664 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2944 -> 2042 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 781 -> 568 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -60,8 +60,9 @@ def table_changes(writes: DataFrame, key: str, order: list[str], row: str) -> Da
         old = state.get if state.exists else None
         last = tuple(old) if old else None
         for frame in frames:
-            top = frame.sort_values(order).iloc[-1]
-            write = (*(int(top[c]) for c in order), None if pd.isna(top[row]) else top[row])
+            top = frame.sort_values(order) if len(frame) > 1 else frame  # most keys have one write in a batch
+            *place, value = (top[c].iat[-1] for c in (*order, row))
+            write = (*map(int, place), None if pd.isna(value) else value)
             if last is None or write[:-1] > last[:-1]:
                 last = write
         state.update(last)
